@@ -10,6 +10,7 @@ short and lets a failed step be rerun on its own.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ from martline.operators.marts import (
     top_user_actions,
 )
 from martline.operators.staging import STAGE_RECIPES
-from martline.schemas import COLLECTIONS
+from martline.schemas import COLLECTIONS, USER_SESSIONS
 from martline.session import run_folder
-from martline.sources.documents import read_documents
+from martline.sources import jdbc
+from martline.sources.documents import read_documents, read_extended_json, write_documents
 from martline.sources.tables import ParquetStore
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -238,3 +240,26 @@ def first_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     reviews = read_collection(spark, source_dir, "ModerationQueue")
     return dedupe_reviews(reviews.transform(STAGE_RECIPES["ModerationQueue"]))
 
+
+
+def export_session_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the sessions as extended-JSON documents and read them back."""
+    target = run_folder(spark, "session-documents")
+    write_documents(read_collection(spark, source_dir, "UserSessions"), target)
+    return read_extended_json(spark, target, USER_SESSIONS)
+
+
+def jdbc_roundtrip_users(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
+    """Replace ``stage."Users"`` over JDBC with the staged users; read it back split.
+
+    The read runs one task per last hex digit of ``_id``. Without ``url`` an
+    in-memory embedded database of this JVM is used (valid for single-JVM
+    sessions only).
+    """
+    url = url or f"jdbc:derby:memory:martline_{uuid.uuid4().hex[:12]};create=true"
+    users = read_collection(spark, source_dir, "Users").transform(STAGE_RECIPES["Users"])
+    table = jdbc.qualified_name(STAGE, "Users")
+    # Only the never-null key gets a bounded text type, so it can be compared
+    # in the split predicates; the other texts keep the dialect's default.
+    jdbc.write_jdbc(users, url, table, createTableColumnTypes="_id VARCHAR(64)")
+    return jdbc.read_jdbc(spark, url, table, predicates=jdbc.last_char_predicates("_id"))

@@ -59,6 +59,9 @@ def write_csv(
         out.write.mode("overwrite")
         .option("header", str(header).lower())
         .option("timestampFormat", timestamp_format)
+        # Write texts as stored: the writer would otherwise trim them.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .options(**options)
     )
     if compression:
