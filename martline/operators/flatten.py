@@ -13,10 +13,12 @@ def flatten_records(df: DataFrame, json_col: str, schema: T.StructType) -> DataF
     Columns follow ``schema``. A list field is printed as ``[a, b]`` (Spark's
     array-to-text cast), a missing list stays null, and text such as HTML is
     kept as it is. Nested structs are expanded to ``parent_child`` columns.
+    Documents that are not JSON are skipped.
     """
     as_list = F.from_json(F.col(json_col), T.ArrayType(schema))
     as_object = F.from_json(F.col(json_col), schema)
-    records = df.select(
+    # Text that is not JSON at all gives no record.
+    records = df.where(F.get_json_object(F.col(json_col), "$").isNotNull()).select(
         F.explode(F.coalesce(as_list, F.when(as_object.isNotNull(), F.array(as_object)))).alias("r")
     )
     return records.select(*_flat_columns(F.col("r"), schema, ""))
