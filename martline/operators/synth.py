@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -149,21 +150,40 @@ def _sized_for_join(index: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(index) if rows <= BROADCAST_INDEX_ROWS else index
 
 
+@dataclass(frozen=True)
+class ParentIndex:
+    """Distinct parent keys numbered 0..size-1 (``key``, ``_pidx``)."""
+
+    table: DataFrame
+    key: str
+    size: int
+
+    def lookup(self, out: str) -> DataFrame:
+        """``(_pidx, out)``, broadcast when the exact size is small enough."""
+        return _sized_for_join(self.table.select("_pidx", F.col(self.key).alias(out)), self.size)
+
+
+def index_parents(parents: DataFrame, parent_key: str) -> ParentIndex:
+    table, size = dense_index(parents, parent_key, "_pidx")
+    return ParentIndex(table, parent_key, size)
+
+
 def sample_foreign_key(
-    children: DataFrame, parents: DataFrame, parent_key: str, seed: int,
+    children: DataFrame, parents: DataFrame | ParentIndex, parent_key: str, seed: int,
     row_id: str = "row_id", out: str = "parent_id", field: str = "parent",
 ) -> DataFrame:
     """Give each child row a parent drawn uniformly with replacement.
 
     The draw depends on ``(seed, field, row_id)`` only, so the result is the
     same for any partitioning; the join key is uniform, so no task is hot.
+    ``parents`` may be an already built ``ParentIndex`` to share one index
+    among several references.
     """
-    index, m = dense_index(parents, parent_key, "_pidx")
-    if m == 0:
+    index = parents if isinstance(parents, ParentIndex) else index_parents(parents, parent_key)
+    if index.size == 0:
         raise ValueError("no parents to draw from")
-    drawn = children.withColumn("_pidx", F.pmod(draw(seed, field, F.col(row_id)), F.lit(m)))
-    lookup = _sized_for_join(index.select("_pidx", F.col(parent_key).alias(out)), m)
-    return drawn.join(lookup, "_pidx").drop("_pidx")
+    drawn = children.withColumn("_pidx", F.pmod(draw(seed, field, F.col(row_id)), F.lit(index.size)))
+    return drawn.join(index.lookup(out), "_pidx").drop("_pidx")
 
 
 def coprime_step(m: int, seed: int) -> int:
@@ -177,7 +197,7 @@ def coprime_step(m: int, seed: int) -> int:
 
 
 def assign_unique_key(
-    children: DataFrame, n: int, parents: DataFrame, parent_key: str, seed: int,
+    children: DataFrame, n: int, parents: DataFrame | ParentIndex, parent_key: str, seed: int,
     row_id: str = "row_id", out: str = "parent_id",
 ) -> DataFrame:
     """Give each of the ``n`` child rows (ids 0..n-1) a different parent.
@@ -186,15 +206,15 @@ def assign_unique_key(
     to ``m``: a bijection of 0..m-1, so no parent repeats (though it is not a
     uniform shuffle). Fails before producing anything when ``n > m``.
     """
-    index, m = dense_index(parents, parent_key, "_pidx")
+    index = parents if isinstance(parents, ParentIndex) else index_parents(parents, parent_key)
+    m = index.size
     if n > m:
         raise ValueError(f"{n} rows need distinct parents but only {m} exist")
     a, b = coprime_step(m, seed), (seed * 40503 + 11) % max(m, 1)
     pos = F.pmod(
         F.lit(a).cast("decimal(38,0)") * F.col(row_id).cast("decimal(38,0)") + F.lit(b), F.lit(m)
     ).cast("long")
-    lookup = _sized_for_join(index.select("_pidx", F.col(parent_key).alias(out)), m)
-    return children.withColumn("_pidx", pos).join(lookup, "_pidx").drop("_pidx")
+    return children.withColumn("_pidx", pos).join(index.lookup(out), "_pidx").drop("_pidx")
 
 
 def derive_end_time(
@@ -269,14 +289,18 @@ def synthesize_collections(
         draw_int(seed, "stock", 1, 10000).cast("int").alias("stock_quantity"),
         "creation_date",
     )
-    user_ids = users.select(F.col("_id.oid").alias("uid"))
-    product_ids = products.select(F.col("_id.oid").alias("pid"))
+    user_index = index_parents(users.select(F.col("_id.oid").alias("uid")), "uid")
+    product_index = index_parents(products.select(F.col("_id.oid").alias("pid")), "pid")
 
     def with_user(df: DataFrame, field: str, out: str = "user_oid") -> DataFrame:
-        return sample_foreign_key(df.withColumnRenamed("id", "row_id"), user_ids, "uid", seed, field=field, out=out).withColumnRenamed("row_id", "id")
+        return sample_foreign_key(
+            df.withColumnRenamed("id", "row_id"), user_index, "uid", seed, field=field, out=out
+        ).withColumnRenamed("row_id", "id")
 
     def with_product(df: DataFrame, field: str, out: str = "product_oid") -> DataFrame:
-        return sample_foreign_key(df.withColumnRenamed("id", "row_id"), product_ids, "pid", seed, field=field, out=out).withColumnRenamed("row_id", "id")
+        return sample_foreign_key(
+            df.withColumnRenamed("id", "row_id"), product_index, "pid", seed, field=field, out=out
+        ).withColumnRenamed("row_id", "id")
 
     sessions = with_user(_ids(spark, sizes["UserSessions"]), "session_user").withColumn(
         "start_time", random_time(seed, "s_start", y2022, year - 1)
@@ -295,7 +319,7 @@ def synthesize_collections(
 
     n_hist = sizes["ProductPriceHistory"]
     history = assign_unique_key(
-        _ids(spark, n_hist).withColumnRenamed("id", "row_id"), n_hist, product_ids, "pid", seed, out="product_oid"
+        _ids(spark, n_hist).withColumnRenamed("id", "row_id"), n_hist, product_index, "pid", seed, out="product_oid"
     ).withColumnRenamed("row_id", "id")
     first_change = now - F.make_dt_interval(days=F.lit(365))
     changes = F.transform(
@@ -333,7 +357,7 @@ def synthesize_collections(
         "end_date",
     )
 
-    recs = _recommendations(spark, sizes["UserRecommendations"], product_ids, seed, now)
+    recs = _recommendations(spark, sizes["UserRecommendations"], product_index, seed, now)
 
     search = with_user(_ids(spark, sizes["SearchQueries"]), "search_user")
     search = with_product(search, "search_product").join(
@@ -390,10 +414,10 @@ def synthesize_collections(
     }
 
 
-def _recommendations(spark: SparkSession, n: int, product_ids: DataFrame, seed: int, now: Column) -> DataFrame:
+def _recommendations(spark: SparkSession, n: int, products: ParentIndex, seed: int, now: Column) -> DataFrame:
     """Ten distinct products per list: indexes ``start + j * step`` (mod m)
     with ``9 * step < m``, resolved against the product index by one join."""
-    index, m = dense_index(product_ids, "pid", "_pidx")
+    m = products.size
     per_list = min(10, m)
     max_step = max(1, (m - 1) // 9)
     slots = _ids(spark, n).select(
@@ -403,7 +427,7 @@ def _recommendations(spark: SparkSession, n: int, product_ids: DataFrame, seed:
         "id", "slot",
         F.pmod(draw_int(seed, "rec_start", 0, m - 1) + F.col("_j") * draw_int(seed, "rec_step", 1, max_step), F.lit(m)).alias("_pidx"),
     )
-    picked = slots.join(_sized_for_join(index, m), "_pidx")
+    picked = slots.join(products.lookup("pid"), "_pidx")
     lists = picked.groupBy("id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("slot", "pid"))), lambda s: F.struct(s.getField("pid").alias("oid"))).alias("recommended_products")
     )

@@ -9,10 +9,10 @@ writes nine collections as large as the given ones.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martline.operators.synth import (
     assign_unique_key,
@@ -20,21 +20,15 @@ from martline.operators.synth import (
     sample_foreign_key,
     synthesize_collections,
 )
-from martline.plans.warehouse import TABLES, read_collection
+from martline.operators.staging import STAGE_RECIPES
+from martline.plans.warehouse import TABLES, read_collection, run_concurrently
 from martline.schemas import COLLECTIONS
 from martline.session import run_folder
 from martline.sources.tables import ParquetStore
-from martline.operators.staging import STAGE_RECIPES
 
 DEFAULT_SEED = 42
 DEFAULT_AS_OF = datetime(2026, 12, 31)
 
-SYNTH_REPORT = T.StructType([
-    T.StructField("collection", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("dangling_references", T.LongType()),
-])
-
 
 def _parent_ids(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_collection(spark, source_dir, table).select(F.col("_id.oid").alias("parent_key"))
@@ -91,10 +85,7 @@ def dangling_references(collections: dict[str, DataFrame], table: str) -> DataFr
         )
     if not refs:
         return df.sparkSession.range(1).select(F.lit(0).cast("long").alias("dangling_references"))
-    out = refs[0]
-    for r in refs[1:]:
-        out = out.unionByName(r)
-    return out.agg(F.count(F.lit(1)).alias("dangling_references"))
+    return _union(refs).agg(F.count(F.lit(1)).alias("dangling_references"))
 
 
 def synthesize_shop_collections_job(
@@ -102,25 +93,29 @@ def synthesize_shop_collections_job(
 ) -> DataFrame:
     """Generate nine collections as large as the given ones, write them as
     Parquet collections, and report rows and dangling references per collection."""
-    sizes = {t: read_collection(spark, source_dir, t).count() for t in TABLES}
+    sizes = run_concurrently({t: read_collection(spark, source_dir, t).count for t in TABLES})
     store = ParquetStore(spark, run_folder(spark, "synthesized"))
-    for table, df in synthesize_collections(spark, sizes, seed, as_of).items():
-        store.replace("collections", table, df.select(*[f.name for f in COLLECTIONS[table][1].fields]))
+    generated = synthesize_collections(spark, sizes, seed, as_of)
+    run_concurrently({
+        t: partial(_write, store, t, df.select(*[f.name for f in COLLECTIONS[t][1].fields]))
+        for t, df in generated.items()
+    })
     written = {t: store.read("collections", t) for t in TABLES}
-    parts = [
-        dangling_references(written, t).select(
-            F.lit(t).alias("collection"),
-            F.lit(None).cast("long").alias("row_count"),
-            "dangling_references",
-        )
+    rows = [
+        written[t].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("collection"), "row_count")
         for t in TABLES
     ]
-    counts = spark.createDataFrame([(t, written[t].count(), 0) for t in TABLES], SYNTH_REPORT)
+    dangling = [dangling_references(written, t).select(F.lit(t).alias("collection"), "dangling_references") for t in TABLES]
+    return _union(rows).join(_union(dangling), "collection")
+
+
+def _write(store: ParquetStore, table: str, df: DataFrame) -> int:
+    store.replace("collections", table, df)
+    return 0
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (
-        counts.drop("dangling_references")
-        .join(out.drop("row_count"), "collection")
-        .select("collection", "row_count", "dangling_references")
-    )
+    return out

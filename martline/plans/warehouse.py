@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,6 +36,7 @@ from martline.sources.tables import ParquetStore
 Transform = Callable[[DataFrame], DataFrame]
 
 STAGE, CLEANED, MARTS = "stage", "cleaned", "data_marts"
+MAX_CONCURRENT_JOBS = 9
 TABLES = list(COLLECTIONS)
 ACTIONS_MART = "dm_actions_stats"
 SUPPORT_MART = "dm_support_tickets_status"
@@ -72,6 +75,22 @@ def _replace_and_count(store, layer: str, table: str, df: DataFrame) -> int:
     return store.read(layer, table).count()
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent table refreshes as concurrent Spark jobs.
+
+    Each table is its own job; submitting them together lets the scheduler
+    fill the cluster with the tasks of several small tables instead of
+    leaving executors idle while one small table finishes. Results keep the
+    order of ``tasks``; the first failure is raised once all have ended.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_JOBS)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        wait(futures.values())
+    return {name: f.result() for name, f in futures.items()}
+
+
 def replicate_tables(
     spark: SparkSession,
     source_dir: str,
@@ -85,10 +104,13 @@ def replicate_tables(
     written.
     """
     wanted = _requested(names, recipes)
-    return {
-        t: _replace_and_count(store, STAGE, t, read_collection(spark, source_dir, t).transform(recipes[t]))
+    return run_concurrently({
+        t: partial(
+            _replace_and_count, store, STAGE, t,
+            read_collection(spark, source_dir, t).transform(recipes[t]),
+        )
         for t in wanted
-    }
+    })
 
 
 def clean_tables(
@@ -98,19 +120,24 @@ def clean_tables(
 ) -> dict[str, int]:
     """Rebuild the named cleaned tables from the stage layer of ``store``."""
     wanted = _requested(names, rules)
-    return {t: _replace_and_count(store, CLEANED, t, store.read(STAGE, t).transform(rules[t])) for t in wanted}
+    return run_concurrently({
+        t: partial(_replace_and_count, store, CLEANED, t, store.read(STAGE, t).transform(rules[t]))
+        for t in wanted
+    })
 
 
 def refresh_marts(store) -> dict[str, int]:
     """Rebuild both marts from the cleaned layer of ``store``."""
-    return {
-        ACTIONS_MART: _replace_and_count(
-            store, MARTS, ACTIONS_MART, top_user_actions(store.read(CLEANED, "UserSessions"))
+    return run_concurrently({
+        ACTIONS_MART: partial(
+            _replace_and_count, store, MARTS, ACTIONS_MART,
+            top_user_actions(store.read(CLEANED, "UserSessions")),
         ),
-        SUPPORT_MART: _replace_and_count(
-            store, MARTS, SUPPORT_MART, ticket_status_by_month(store.read(CLEANED, "SupportTickets"))
+        SUPPORT_MART: partial(
+            _replace_and_count, store, MARTS, SUPPORT_MART,
+            ticket_status_by_month(store.read(CLEANED, "SupportTickets")),
         ),
-    }
+    })
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, store) -> list[tuple[str, str, int]]:
