@@ -19,6 +19,7 @@ from martline.operators.synth import (
     derive_end_time,
     sample_foreign_key,
     synthesize_collections,
+    synthesize_transactions,
 )
 from martline.operators.staging import STAGE_RECIPES
 from martline.plans.warehouse import TABLES, read_collection, run_concurrently
@@ -57,6 +58,13 @@ def derive_end_time_job(spark: SparkSession, source_dir: str, seed: int = DEFAUL
     )
 
 
+def synthesize_transactions_job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """As many generated transactions as the table holds, ids continuing after its largest."""
+    txs = spark.read.parquet(f"{source_dir.rstrip('/')}/transactions.parquet")
+    stats = txs.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_id").alias("last")).first()
+    return synthesize_transactions(spark, int(stats["n"]), seed, start_id=int(stats["last"] or 0) + 1)
+
+
 # Which id columns of each collection point at users or products.
 REFERENCES = {
     "UserSessions": [("user_id.oid", "Users")],
