@@ -8,6 +8,7 @@ messages and consumed from the topic by the archive and streaming jobs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,7 +25,7 @@ from martline.sources.files import (
     read_text,
     write_csv,
 )
-from martline.sources.topic import message_values, publish_messages, read_topic
+from martline.sources.topic import folder_and_pattern, message_values, publish_messages, read_topic
 from martline.streaming.messages import (
     archive_stream,
     drain_batches,
@@ -109,20 +110,39 @@ def publish_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return message_values(read_topic(spark, TOPIC, topic))
 
 
+def _topic_messages(spark: SparkSession, source_dir: str) -> tuple[str, str | None]:
+    return folder_and_pattern(spark, f"{source_dir.rstrip('/')}/{TOPIC_FILE}")
+
+
 def topic_values_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every non-null value of the payments topic, read once as a batch."""
-    return message_values(read_topic(spark, TOPIC, source_dir, file_pattern=TOPIC_FILE))
+    folder, pattern = _topic_messages(spark, source_dir)
+    return message_values(read_topic(spark, TOPIC, folder, file_pattern=pattern))
 
 
 def _topic_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_message_stream(spark, TOPIC, source_dir, file_pattern=TOPIC_FILE)
+    folder, pattern = _topic_messages(spark, source_dir)
+    return read_message_stream(spark, TOPIC, folder, file_pattern=pattern)
+
+
+def _read_or_empty(spark: SparkSession, read, schema: T.StructType) -> DataFrame:
+    """What a stream wrote, or no rows when it found nothing to process."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
 
 
 def archive_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain the payments topic into a text archive; return its lines."""
     run = run_folder(spark, "archive")
     archive_stream(_topic_stream(spark, source_dir), f"{run}/archive", f"{run}/checkpoint")
-    return read_text(spark, f"{run}/archive")
+    return _read_or_empty(spark, lambda: read_text(spark, f"{run}/archive"), TEXT_LINES)
 
 
 def drain_message_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +154,7 @@ def drain_message_batches(spark: SparkSession, source_dir: str) -> DataFrame:
         append_text(message_values(batch), target)
 
     drain_batches(_topic_stream(spark, source_dir), append, f"{run}/checkpoint")
-    return read_text(spark, target)
+    return _read_or_empty(spark, lambda: read_text(spark, target), TEXT_LINES)
 
 
 def publish_archive_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,12 +167,12 @@ def publish_archive_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
     publish_transactions(read_transactions(spark, source_dir), topic)
     for _ in range(2):
         archive_stream(read_message_stream(spark, TOPIC, topic), archive, checkpoint)
-    return read_text(spark, archive)
+    return _read_or_empty(spark, lambda: read_text(spark, archive), TEXT_LINES)
 
 
 def stream_fraud_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud statistics over the payments topic, computed as a stream."""
     run = run_folder(spark, "stream-fraud")
     write_fraud_stats_stream(_topic_stream(spark, source_dir), f"{run}/stats", f"{run}/checkpoint")
-    return spark.read.schema(FRAUD_STATS).parquet(f"{run}/stats")
+    return _read_or_empty(spark, lambda: spark.read.schema(FRAUD_STATS).parquet(f"{run}/stats"), FRAUD_STATS)
 

@@ -21,6 +21,22 @@ def _is_kafka(options: Mapping[str, str]) -> bool:
     return any(k.startswith("kafka.") for k in options)
 
 
+def folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Where a file-based topic lives: ``(folder, file name pattern)``.
+
+    A topic stored as one Parquet file is read from its folder restricted to
+    that file name (a file stream needs a folder); a topic folder is read
+    whole. Only the path's metadata is looked up.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder, name
+
+
 def publish_messages(df: DataFrame, topic: str, location: str | None = None, **options: str) -> None:
     """Publish the ``value`` column as keyless messages of ``topic``.
 

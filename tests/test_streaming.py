@@ -94,3 +94,23 @@ def test_publish_then_read_back(spark, scratch):
     got = sorted(r[0] for r in message_values(read_topic(spark, TOPIC, f"{scratch}/t")).collect())
     assert got == ["a", "a", "ü"]
     assert read_topic(spark, TOPIC, f"{scratch}/t").where(F.col("key").isNotNull()).count() == 0
+
+
+def test_consumers_on_an_empty_topic(spark, scratch):
+    from martline.plans import payments
+
+    spark.createDataFrame([], TOPIC_MESSAGES).write.parquet(f"{scratch}/t/topic_messages.parquet")
+    assert payments.archive_messages(spark, f"{scratch}/t").count() == 0
+    assert payments.stream_fraud_stats(spark, f"{scratch}/t").count() == 0
+    assert payments.drain_message_batches(spark, f"{scratch}/t").count() == 0
+
+
+def test_topic_stored_as_a_folder(spark, scratch):
+    from martline.plans import payments
+
+    _deliver(spark, f"{scratch}/t/topic_messages.parquet", [_tx(1, 7, 5, True), None, "x"], 0)
+    assert sorted(r[0] for r in payments.archive_messages(spark, f"{scratch}/t").collect()) == sorted(
+        [_tx(1, 7, 5, True), "x"]
+    )
+    assert payments.topic_values_batch(spark, f"{scratch}/t").count() == 2
+    assert [tuple(r) for r in payments.stream_fraud_stats(spark, f"{scratch}/t").collect()] == [(7, 1, 5)]
