@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martline.sources.files import write_csv
 
-def flatten_records(df: DataFrame, json_col: str, schema: T.StructType) -> DataFrame:
+
+def flatten_records(
+    df: DataFrame, json_col: str, schema: T.StructType, path: str | None = None
+) -> DataFrame:
     """JSON text (an object or an array of objects per row) -> one row per record.
 
     Columns follow ``schema``. A list field is printed as ``[a, b]`` (Spark's
     array-to-text cast), a missing list stays null, and text such as HTML is
     kept as it is. Nested structs are expanded to ``parent_child`` columns.
-    Documents that are not JSON are skipped.
+    Documents that are not JSON are skipped. With ``path`` the rows also
+    replace a CSV folder there, header line first.
     """
     as_list = F.from_json(F.col(json_col), T.ArrayType(schema))
     as_object = F.from_json(F.col(json_col), schema)
@@ -21,7 +26,10 @@ def flatten_records(df: DataFrame, json_col: str, schema: T.StructType) -> DataF
     records = df.where(F.get_json_object(F.col(json_col), "$").isNotNull()).select(
         F.explode(F.coalesce(as_list, F.when(as_object.isNotNull(), F.array(as_object)))).alias("r")
     )
-    return records.select(*_flat_columns(F.col("r"), schema, ""))
+    flat = records.select(*_flat_columns(F.col("r"), schema, ""))
+    if path is not None:
+        write_csv(flat, path, header=True)
+    return flat
 
 
 def _flat_columns(parent, schema: T.StructType, prefix: str) -> list:

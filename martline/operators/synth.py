@@ -21,9 +21,11 @@ from martline.functions.draws import draw, draw_int
 from martline.operators.dedupe import keep_first
 from martline.session import shared_root
 
-# Parent-index tables up to this many rows are broadcast to the join; the row
-# count is known exactly when the index is built, so the bound is checked.
-BROADCAST_INDEX_ROWS = 2_000_000
+# Parent-index tables up to this many rows (about 40 MB of ids and indexes)
+# are broadcast to the join; the row count is known exactly when the index is
+# built, so the bound is checked. Larger indexes are joined by a shuffle on the
+# drawn index, which is uniform and so free of hot keys.
+BROADCAST_INDEX_ROWS = 500_000
 
 # ----------------------------------------------------------------- value lists
 # Value domains of the generated documents (the source's lists, verbatim).
@@ -414,6 +416,14 @@ def synthesize_collections(
     }
 
 
+def synthesize_collection(
+    spark: SparkSession, name: str, sizes: Mapping[str, int], seed: int, as_of: datetime
+) -> DataFrame:
+    """One of the nine collections, consistent with the others for the same
+    ``sizes``, ``seed`` and ``as_of`` (its references resolve against them)."""
+    return synthesize_collections(spark, sizes, seed, as_of)[name]
+
+
 def _recommendations(spark: SparkSession, n: int, products: ParentIndex, seed: int, now: Column) -> DataFrame:
     """Ten distinct products per list: indexes ``start + j * step`` (mod m)
     with ``9 * step < m``, resolved against the product index by one join."""

@@ -18,7 +18,7 @@ def check_transactions_contract(spark: SparkSession, source_dir: str) -> DataFra
 def check_users_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column length limits of the staged users: one row per limited column."""
     store = new_store(spark)
-    replicate_tables(spark, source_dir, store, ["Users"])
+    replicate_tables(spark, source_dir, store, ["Users"], count=False)
     return check_contract(store.read(STAGE, "Users"), WAREHOUSE_CONTRACTS["Users"], ("max_length",))
 
 
@@ -28,7 +28,7 @@ def check_stage_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     Output ``(table_name, rule, column, violations)``.
     """
     store = new_store(spark)
-    replicate_tables(spark, source_dir, store)
+    replicate_tables(spark, source_dir, store, count=False)
     parts = [
         check_contract(store.read(STAGE, t), WAREHOUSE_CONTRACTS[t])
         .select(F.lit(t).alias("table_name"), "rule", "column", "violations")

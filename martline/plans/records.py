@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from martline.operators.flatten import flatten_records
-from martline.sources.files import read_csv, write_csv
+from martline.sources.files import read_csv
 
 PET_RECORD = T.StructType([
     T.StructField("name", T.StringType()),
@@ -26,7 +26,7 @@ PET_ROW = T.StructType([
 
 def flatten_pets(documents: DataFrame, json_col: str, output_path: str) -> None:
     """Replace ``output_path`` with one CSV row per pet record, header first."""
-    write_csv(flatten_records(documents, json_col, PET_RECORD), output_path, header=True)
+    flatten_records(documents, json_col, PET_RECORD, output_path)
 
 
 def read_pets_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -77,23 +77,26 @@ REFERENCES = {
 
 
 def dangling_references(collections: dict[str, DataFrame], table: str) -> DataFrame:
-    """References of ``table`` that match no parent id (a one-row count)."""
+    """References of ``table`` that match no parent id (a one-row count).
+
+    References are first counted per distinct id (pre-aggregated map-side),
+    so an id referenced by a large share of the rows is one row in the
+    anti-join with the parents, not a hot join key.
+    """
     df = collections[table]
     refs = [
-        df.select(F.col(path).alias("ref")).join(
-            collections[parent].select(F.col("_id.oid").alias("ref")), "ref", "left_anti"
-        )
-        for path, parent in REFERENCES.get(table, [])
+        (df.select(F.col(path).alias("ref")), parent) for path, parent in REFERENCES.get(table, [])
     ]
     if table == "UserRecommendations":
-        refs.append(
-            df.select(F.explode("recommended_products.oid").alias("ref")).join(
-                collections["Products"].select(F.col("_id.oid").alias("ref")), "ref", "left_anti"
-            )
-        )
+        refs.append((df.select(F.explode("recommended_products.oid").alias("ref")), "Products"))
     if not refs:
         return df.sparkSession.range(1).select(F.lit(0).cast("long").alias("dangling_references"))
-    return _union(refs).agg(F.count(F.lit(1)).alias("dangling_references"))
+    missing = [
+        r.where(F.col("ref").isNotNull()).groupBy("ref").agg(F.count(F.lit(1)).alias("n"))
+        .join(collections[parent].select(F.col("_id.oid").alias("ref")), "ref", "left_anti")
+        for r, parent in refs
+    ]
+    return _union(missing).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dangling_references"))
 
 
 def synthesize_shop_collections_job(

@@ -70,9 +70,10 @@ def read_collection(spark: SparkSession, source_dir: str, table: str, format: st
     return read_documents(spark, collection_path(source_dir, table), COLLECTIONS[table][1], format)
 
 
-def _replace_and_count(store, layer: str, table: str, df: DataFrame) -> int:
+def _replace_and_count(store, layer: str, table: str, df: DataFrame, count: bool = True) -> int:
+    """Replace one table; return the rows it holds afterwards (-1 if not counted)."""
     store.replace(layer, table, df)
-    return store.read(layer, table).count()
+    return store.read(layer, table).count() if count else -1
 
 
 def run_concurrently(tasks: Mapping[str, Callable[[], int]]) -> dict[str, int]:
@@ -97,17 +98,18 @@ def replicate_tables(
     store,
     names: Iterable[str] | None = None,
     recipes: Mapping[str, Transform] = STAGE_RECIPES,
+    count: bool = True,
 ) -> dict[str, int]:
     """Stage the named collections (default all nine) into ``store``.
 
-    Returns rows written per table. Unknown names fail before anything is
-    written.
+    Returns rows written per table (-1 each when ``count`` is off). Unknown
+    names fail before anything is written.
     """
     wanted = _requested(names, recipes)
     return run_concurrently({
         t: partial(
             _replace_and_count, store, STAGE, t,
-            read_collection(spark, source_dir, t).transform(recipes[t]),
+            read_collection(spark, source_dir, t).transform(recipes[t]), count,
         )
         for t in wanted
     })
@@ -117,11 +119,12 @@ def clean_tables(
     store,
     names: Iterable[str] | None = None,
     rules: Mapping[str, Transform] = CLEAN_RULES,
+    count: bool = True,
 ) -> dict[str, int]:
     """Rebuild the named cleaned tables from the stage layer of ``store``."""
     wanted = _requested(names, rules)
     return run_concurrently({
-        t: partial(_replace_and_count, store, CLEANED, t, store.read(STAGE, t).transform(rules[t]))
+        t: partial(_replace_and_count, store, CLEANED, t, store.read(STAGE, t).transform(rules[t]), count)
         for t in wanted
     })
 
@@ -173,7 +176,7 @@ def new_store(spark: SparkSession) -> ParquetStore:
 def _stage_job(table: str) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         store = new_store(spark)
-        replicate_tables(spark, source_dir, store, [table])
+        replicate_tables(spark, source_dir, store, [table], count=False)
         return store.read(STAGE, table)
 
     job.__name__ = f"stage_{table}"
@@ -184,8 +187,8 @@ def _stage_job(table: str) -> Callable[[SparkSession, str], DataFrame]:
 def _clean_job(table: str) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         store = new_store(spark)
-        replicate_tables(spark, source_dir, store, [table])
-        clean_tables(store, [table])
+        replicate_tables(spark, source_dir, store, [table], count=False)
+        clean_tables(store, [table], count=False)
         return store.read(CLEANED, table)
 
     job.__name__ = f"clean_{table}"
@@ -222,7 +225,7 @@ def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, then clean, all nine tables; report rows per cleaned table."""
     store = new_store(spark)
-    replicate_tables(spark, source_dir, store)
+    replicate_tables(spark, source_dir, store, count=False)
     return report(spark, clean_tables(store))
 
 
@@ -235,8 +238,8 @@ def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def dm_actions_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actions mart through stage and cleaned: top three actions per user."""
     store = new_store(spark)
-    replicate_tables(spark, source_dir, store, ["UserSessions"])
-    clean_tables(store, ["UserSessions"])
+    replicate_tables(spark, source_dir, store, ["UserSessions"], count=False)
+    clean_tables(store, ["UserSessions"], count=False)
     store.replace(MARTS, ACTIONS_MART, top_user_actions(store.read(CLEANED, "UserSessions")))
     return store.read(MARTS, ACTIONS_MART)
 
@@ -244,8 +247,8 @@ def dm_actions_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def dm_support_tickets_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Support mart through stage and cleaned: tickets per month and status."""
     store = new_store(spark)
-    replicate_tables(spark, source_dir, store, ["SupportTickets"])
-    clean_tables(store, ["SupportTickets"])
+    replicate_tables(spark, source_dir, store, ["SupportTickets"], count=False)
+    clean_tables(store, ["SupportTickets"], count=False)
     store.replace(MARTS, SUPPORT_MART, ticket_status_by_month(store.read(CLEANED, "SupportTickets")))
     return store.read(MARTS, SUPPORT_MART)
 
