@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from martline.functions.json_text import encode_messages
 from martline.operators.fraud import fraud_stats
 from martline.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
-from martline.session import run_folder
+from martline.session import run_folder, utc_job
 from martline.sources.files import (
     PLAIN_TIME,
     ZONED_OR_PLAIN_TIME,
@@ -67,11 +67,13 @@ def read_fraud_stats_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, FRAUD_STATS, header=True)
 
 
+@utc_job
 def run_fraud_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """The fraud job end to end: headerless gzipped CSV in, statistics CSV out."""
     write_fraud_stats_csv(fraud_stats(read_transactions_csv(spark, input_path)), output_path)
 
 
+@utc_job
 def fraud_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud statistics of the transactions table, written as CSV and read back."""
     out = run_folder(spark, "fraud-stats")
@@ -86,6 +88,7 @@ def export_transactions_csv(df: DataFrame, path: str) -> None:
     write_csv(df.select(*TRANSACTION_COLUMNS), path, header=True, timestamp_format=PLAIN_TIME)
 
 
+@utc_job
 def export_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the transactions table as CSV; return its data lines as ``line``."""
     out = run_folder(spark, "transactions-csv")
@@ -103,6 +106,7 @@ def publish_transactions(df: DataFrame, topic_location: str, **options: str) ->
     publish_messages(encode_transactions(df), TOPIC, topic_location, **options)
 
 
+@utc_job
 def publish_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the transactions table to a new topic; return the topic's values."""
     topic = run_folder(spark, "topic")
@@ -114,6 +118,7 @@ def _topic_messages(spark: SparkSession, source_dir: str) -> tuple[str, str | No
     return folder_and_pattern(spark, f"{source_dir.rstrip('/')}/{TOPIC_FILE}")
 
 
+@utc_job
 def topic_values_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every non-null value of the payments topic, read once as a batch."""
     folder, pattern = _topic_messages(spark, source_dir)
@@ -138,6 +143,7 @@ def _read_or_empty(spark: SparkSession, read, schema: T.StructType) -> DataFrame
 TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
 
 
+@utc_job
 def archive_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain the payments topic into a text archive; return its lines."""
     run = run_folder(spark, "archive")
@@ -145,6 +151,7 @@ def archive_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return _read_or_empty(spark, lambda: read_text(spark, f"{run}/archive"), TEXT_LINES)
 
 
+@utc_job
 def drain_message_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hand each micro-batch of topic values to a text-appending writer."""
     run = run_folder(spark, "drain")
@@ -157,6 +164,7 @@ def drain_message_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return _read_or_empty(spark, lambda: read_text(spark, target), TEXT_LINES)
 
 
+@utc_job
 def publish_archive_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish all transactions to a new topic, archive it twice, return lines.
 
@@ -170,6 +178,7 @@ def publish_archive_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
     return _read_or_empty(spark, lambda: read_text(spark, archive), TEXT_LINES)
 
 
+@utc_job
 def stream_fraud_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud statistics over the payments topic, computed as a stream."""
     run = run_folder(spark, "stream-fraud")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from martline.operators.contracts import TRANSACTIONS_CONTRACT, WAREHOUSE_CONTRACTS, check_contract
 from martline.plans.payments import read_transactions
 from martline.plans.warehouse import STAGE, TABLES, new_store, replicate_tables
+from martline.session import utc_job
 
 
+@utc_job
 def check_transactions_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Types, NOT NULL and primary key of the transactions table: 13 rows."""
     return check_contract(read_transactions(spark, source_dir), TRANSACTIONS_CONTRACT)
 
 
+@utc_job
 def check_users_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column length limits of the staged users: one row per limited column."""
     store = new_store(spark)
@@ -22,6 +25,7 @@ def check_users_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_contract(store.read(STAGE, "Users"), WAREHOUSE_CONTRACTS["Users"], ("max_length",))
 
 
+@utc_job
 def check_stage_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage all nine collections and check each against its declared table.
 

@@ -24,7 +24,7 @@ from martline.operators.synth import (
 from martline.operators.staging import STAGE_RECIPES
 from martline.plans.warehouse import TABLES, read_collection, run_concurrently
 from martline.schemas import COLLECTIONS
-from martline.session import run_folder
+from martline.session import run_folder, utc_job
 from martline.sources.tables import ParquetStore
 
 DEFAULT_SEED = 42
@@ -35,6 +35,7 @@ def _parent_ids(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_collection(spark, source_dir, table).select(F.col("_id.oid").alias("parent_key"))
 
 
+@utc_job
 def sample_foreign_key_job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """One drawn user per session row: ``(row_id, parent_id)``, n = session count."""
     n = read_collection(spark, source_dir, "UserSessions").count()
@@ -42,6 +43,7 @@ def sample_foreign_key_job(spark: SparkSession, source_dir: str, seed: int = DEF
     return sample_foreign_key(children, _parent_ids(spark, source_dir, "Users"), "parent_key", seed)
 
 
+@utc_job
 def assign_unique_key_job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A distinct product per price-history row: ``(row_id, parent_id)``."""
     n = read_collection(spark, source_dir, "ProductPriceHistory").count()
@@ -49,6 +51,7 @@ def assign_unique_key_job(spark: SparkSession, source_dir: str, seed: int = DEFA
     return assign_unique_key(children, n, _parent_ids(spark, source_dir, "Products"), "parent_key", seed)
 
 
+@utc_job
 def derive_end_time_job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Closed tickets end 3-6 whole days after creation: ``(_id, end_date)``."""
     tickets = read_collection(spark, source_dir, "SupportTickets").transform(STAGE_RECIPES["SupportTickets"])
@@ -58,6 +61,7 @@ def derive_end_time_job(spark: SparkSession, source_dir: str, seed: int = DEFAUL
     )
 
 
+@utc_job
 def synthesize_transactions_job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """As many generated transactions as the table holds, ids continuing after its largest."""
     txs = spark.read.parquet(f"{source_dir.rstrip('/')}/transactions.parquet")
@@ -99,6 +103,7 @@ def dangling_references(collections: dict[str, DataFrame], table: str) -> DataFr
     return _union(missing).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dangling_references"))
 
 
+@utc_job
 def synthesize_shop_collections_job(
     spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -28,7 +28,7 @@ from martline.operators.marts import (
 )
 from martline.operators.staging import STAGE_RECIPES
 from martline.schemas import COLLECTIONS, USER_SESSIONS
-from martline.session import run_folder
+from martline.session import run_folder, utc_job
 from martline.sources import jdbc
 from martline.sources.documents import read_documents, read_extended_json, write_documents
 from martline.sources.tables import ParquetStore
@@ -143,6 +143,7 @@ def refresh_marts(store) -> dict[str, int]:
     })
 
 
+@utc_job
 def daily_refresh(spark: SparkSession, source_dir: str, store) -> list[tuple[str, str, int]]:
     """Stage all nine collections, clean them, then rebuild both marts.
 
@@ -174,6 +175,7 @@ def new_store(spark: SparkSession) -> ParquetStore:
 
 
 def _stage_job(table: str) -> Callable[[SparkSession, str], DataFrame]:
+    @utc_job
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         store = new_store(spark)
         replicate_tables(spark, source_dir, store, [table], count=False)
@@ -185,6 +187,7 @@ def _stage_job(table: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _clean_job(table: str) -> Callable[[SparkSession, str], DataFrame]:
+    @utc_job
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         store = new_store(spark)
         replicate_tables(spark, source_dir, store, [table], count=False)
@@ -217,11 +220,13 @@ clean_event_logs = _clean_job("EventLogs")
 clean_moderation_queue = _clean_job("ModerationQueue")
 
 
+@utc_job
 def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage all nine collections; report rows written per table."""
     return report(spark, replicate_tables(spark, source_dir, new_store(spark)))
 
 
+@utc_job
 def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, then clean, all nine tables; report rows per cleaned table."""
     store = new_store(spark)
@@ -229,12 +234,14 @@ def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(spark, clean_tables(store))
 
 
+@utc_job
 def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily entry point; ``(layer, table_name, row_count)`` for 20 tables."""
     rows = daily_refresh(spark, source_dir, new_store(spark))
     return spark.createDataFrame(rows, LAYER_REPORT)
 
 
+@utc_job
 def dm_actions_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actions mart through stage and cleaned: top three actions per user."""
     store = new_store(spark)
@@ -244,6 +251,7 @@ def dm_actions_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(MARTS, ACTIONS_MART)
 
 
+@utc_job
 def dm_support_tickets_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Support mart through stage and cleaned: tickets per month and status."""
     store = new_store(spark)
@@ -253,18 +261,21 @@ def dm_support_tickets_status(spark: SparkSession, source_dir: str) -> DataFrame
     return store.read(MARTS, SUPPORT_MART)
 
 
+@utc_job
 def session_action_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every (user, action) occurrence count over the staged sessions."""
     sessions = read_collection(spark, source_dir, "UserSessions")
     return action_counts(sessions.transform(STAGE_RECIPES["UserSessions"]))
 
 
+@utc_job
 def session_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per action occurrence of the staged sessions."""
     sessions = read_collection(spark, source_dir, "UserSessions")
     return explode_session_actions(sessions.transform(STAGE_RECIPES["UserSessions"]))
 
 
+@utc_job
 def first_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """One review per (user, product): the first stored."""
     reviews = read_collection(spark, source_dir, "ModerationQueue")
@@ -272,6 +283,7 @@ def first_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+@utc_job
 def export_session_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the sessions as extended-JSON documents and read them back."""
     target = run_folder(spark, "session-documents")
@@ -279,6 +291,7 @@ def export_session_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_extended_json(spark, target, USER_SESSIONS)
 
 
+@utc_job
 def jdbc_roundtrip_users(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
     """Replace ``stage."Users"`` over JDBC with the staged users; read it back split.
 

@@ -7,11 +7,16 @@ survives the loss of any one of them, unlike a machine-local temporary folder.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings every job relies on: UTC wall-clock semantics, adaptive execution
 # (coalescing small shuffle partitions and splitting skewed ones at run time)
 # and a disk-backed state store for streaming state that outgrows memory.
@@ -71,3 +76,20 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/martline/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def utc_job(fn: Callable[..., T]) -> Callable[..., T]:
+    """Mark a job entry point ``fn(spark, ...)`` that works in UTC.
+
+    Months, calendar days and the time texts written to CSV and JSON are all
+    defined in UTC, so the job sets the session time zone before it builds
+    any plan (time-zone-aware expressions take the zone when they are
+    resolved).
+    """
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, *args, **kwargs)
+
+    return run

@@ -64,3 +64,17 @@ def test_every_reference_sql_is_used():
     from martline.plans import reference_sql_names
 
     assert {s for _, s in CASES} == set(reference_sql_names())
+
+
+def test_jobs_work_in_utc_whatever_the_session_zone(spark, data_dir):
+    from martline.plans import sensors, warehouse
+
+    source = f"{data_dir}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, sql in [(warehouse.dm_support_tickets_status, "tickets_by_month_status"),
+                         (sensors.daily_mean_temperature, "daily_mean_temperature")]:
+            got = spark_rows(job(spark, source))
+            assert got == duck_rows(duck(source), reference_sql(sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
