@@ -10,6 +10,7 @@ limit, plus an optional primary key. ``check_contract`` reports one
 * ``not_null``: rows where the column is null (every row if it is missing);
 * ``max_length``: values with more characters than the limit (characters,
   not bytes; nulls never violate; for arrays, rows with a longer element);
+* ``json``: non-null texts that do not parse as JSON, for JSON columns;
 * ``primary_key``: non-null keys minus distinct non-null keys.
 
 All column rules are computed in one aggregation pass; the key rule reads
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RULES = ("type", "cast", "not_null", "max_length", "primary_key")
+RULES = ("type", "cast", "not_null", "max_length", "json", "primary_key")
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class ColumnRule:
     dtype: T.DataType | None = None
     not_null: bool = False
     max_length: int | None = None
+    json: bool = False
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,9 @@ def check_contract(
                 if actual is not None else F.lit(0)
             )
             entries.append(("max_length", c.name, hit))
+        if "json" in rules and c.json and isinstance(actual, T.StringType):
+            value = F.col(c.name)
+            entries.append(("json", c.name, F.count_if(value.isNotNull() & F.try_parse_json(value).isNull())))
 
     parts: list[DataFrame] = []
     if entries:
@@ -121,8 +126,10 @@ _S, _TS = T.StringType(), T.TimestampType()
 _TEXT_LIST = T.ArrayType(T.StringType())
 
 
-def _c(name: str, dtype: T.DataType, not_null: bool = False, max_length: int | None = None) -> ColumnRule:
-    return ColumnRule(name, dtype, not_null, max_length)
+def _c(
+    name: str, dtype: T.DataType, not_null: bool = False, max_length: int | None = None, json: bool = False
+) -> ColumnRule:
+    return ColumnRule(name, dtype, not_null, max_length, json)
 
 
 # The warehouse table definitions, column by column: VARCHAR(n) is a string
@@ -145,7 +152,7 @@ WAREHOUSE_CONTRACTS: dict[str, TableContract] = {
         _c("category_id", T.IntegerType(), True), _c("creation_date", _TS, True),
     )),
     "ProductPriceHistory": TableContract((
-        _c("_id", _S, max_length=25), _c("price_changes", _S),
+        _c("_id", _S, max_length=25), _c("price_changes", _S, json=True),
         _c("current_price", T.DecimalType(10, 2), True), _c("currency", _S, True, 3),
     )),
     "SupportTickets": TableContract((
@@ -164,7 +171,7 @@ WAREHOUSE_CONTRACTS: dict[str, TableContract] = {
     )),
     "EventLogs": TableContract((
         _c("_id", _S, max_length=25), _c("timestamp", _TS, True), _c("event_type", _S, True, 50),
-        _c("details", _S),
+        _c("details", _S, json=True),
     )),
     "ModerationQueue": TableContract((
         _c("_id", _S, max_length=25), _c("user_id", _S, True, 25), _c("product_id", _S, True, 25),
