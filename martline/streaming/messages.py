@@ -95,26 +95,39 @@ def decode_transactions(values: DataFrame) -> DataFrame:
     )
 
 
-def fraud_stats_stream(stream: DataFrame) -> DataFrame:
+def fraud_stats_stream(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Streaming fraud statistics over a topic stream of transaction JSON.
 
-    A transaction id delivered in several messages counts once; Spark keeps
-    the ids seen so far in the (disk-backed) state store, partitioned by id.
-    The state grows with the number of distinct transactions, spread over the
-    state partitions (``spark.sql.shuffle.partitions`` at the first run).
+    A transaction id delivered in several messages counts once. By default
+    Spark keeps every id seen so far in the (disk-backed) state store,
+    partitioned by id: exact, with state that grows with the number of
+    distinct transactions. With ``redelivery_horizon`` (such as
+    ``"7 days"``) ids are only remembered that long after the broker time of
+    their message, bounding the state; a redelivery arriving later than the
+    horizon would then count again.
     """
-    values = message_values(stream).where(F.length("value") > 0)
+    values = stream.select(F.col("value").cast("string").alias("value"), "timestamp").where(
+        F.col("value").isNotNull() & (F.length("value") > 0)
+    )
     parsed = values.select(
-        F.from_json(F.col("value"), TRANSACTIONS, {"mode": "PERMISSIVE"}).alias("t"), "value"
+        F.from_json(F.col("value"), TRANSACTIONS, {"mode": "PERMISSIVE"}).alias("t"), "value", "timestamp"
     ).where(F.col("t").isNotNull())
     # A message without an id is recognised as a redelivery by its exact text.
     txs = parsed.select(
-        "t.*", F.when(F.col("t.transaction_id").isNull(), F.col("value")).alias("_same_text")
-    ).dropDuplicates(["transaction_id", "_same_text"])
+        "t.*", "timestamp",
+        F.when(F.col("t.transaction_id").isNull(), F.col("value")).alias("_same_text"),
+    )
+    keys = ["transaction_id", "_same_text"]
+    if redelivery_horizon:
+        txs = txs.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(keys)
+    else:
+        txs = txs.dropDuplicates(keys)
     return fraud_stats(txs)
 
 
-def write_fraud_stats_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
+def write_fraud_stats_stream(
+    stream: DataFrame, path: str, checkpoint: str, redelivery_horizon: str | None = None
+) -> None:
     """Run the streaming fraud statistics until drained; replace ``path``.
 
     Each batch emits the complete result table, which replaces the Parquet
@@ -126,7 +139,7 @@ def write_fraud_stats_stream(stream: DataFrame, path: str, checkpoint: str) -> N
         batch.write.mode("overwrite").parquet(path)
 
     query = (
-        fraud_stats_stream(stream).writeStream.outputMode("complete")
+        fraud_stats_stream(stream, redelivery_horizon).writeStream.outputMode("complete")
         .foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -114,3 +114,13 @@ def test_topic_stored_as_a_folder(spark, scratch):
     )
     assert payments.topic_values_batch(spark, f"{scratch}/t").count() == 2
     assert [tuple(r) for r in payments.stream_fraud_stats(spark, f"{scratch}/t").collect()] == [(7, 1, 5)]
+
+
+def test_stream_fraud_stats_with_bounded_redelivery_state(spark, scratch):
+    topic, out, ck = f"{scratch}/topic", f"{scratch}/stats", f"{scratch}/ck"
+    _deliver(spark, topic, [_tx(1, 7, 100, True), _tx(2, 7, -30, True), _tx(1, 7, 100, True)], 0)
+    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck, redelivery_horizon="1 day")
+    _deliver(spark, topic, [_tx(2, 7, -30, True), _tx(3, 8, 4, True)], 10)
+    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck, redelivery_horizon="1 day")
+    got = {r[0]: (r[1], r[2]) for r in spark.read.parquet(out).collect()}
+    assert got == {7: (2, 70), 8: (1, 4)}
