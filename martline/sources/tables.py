@@ -11,7 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from martline.functions.json_text import nested_to_json
 from martline.sources import jdbc
 
 
@@ -36,15 +38,20 @@ class ParquetStore:
 class JdbcStore:
     """Tables in a relational database, one schema per layer.
 
-    ``options`` are passed to Spark's JDBC source (driver, user, batchsize,
-    fetchsize, ...); reads may be split with ``read_options`` per table.
+    ``options`` are passed to Spark's JDBC source (driver, user, fetchsize,
+    ...). Databases without list columns get lists as JSON text when
+    ``lists_as_json`` is set.
     """
 
     spark: SparkSession
     url: str
     options: dict[str, str] = field(default_factory=dict)
+    lists_as_json: bool = False
 
     def replace(self, layer: str, table: str, df: DataFrame) -> None:
+        if self.lists_as_json:
+            lists = [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
+            df = nested_to_json(df, lists)
         jdbc.write_jdbc(df, self.url, jdbc.qualified_name(layer, table), **self.options)
 
     def read(self, layer: str, table: str) -> DataFrame:

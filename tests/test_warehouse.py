@@ -49,3 +49,19 @@ def test_cleaned_keeps_every_user(spark, data_dir, scratch):
     warehouse.replicate_tables(spark, f"{data_dir}/odd", store, ["Users"])
     counts = warehouse.clean_tables(store, ["Users"])
     assert counts["Users"] == store.read("stage", "Users").count()
+
+
+def test_daily_refresh_into_a_jdbc_database(spark, data_dir, scratch):
+    import uuid
+
+    from martline.sources.tables import JdbcStore
+
+    source = f"{data_dir}/odd"
+    url = f"jdbc:derby:memory:refresh_{uuid.uuid4().hex[:8]};create=true"
+    db = JdbcStore(spark, url, lists_as_json=True)
+    files = _store(spark, scratch)
+    assert warehouse.daily_refresh(spark, source, db) == warehouse.daily_refresh(spark, source, files)
+    for table in (warehouse.ACTIONS_MART, warehouse.SUPPORT_MART):
+        a = sorted(map(tuple, db.read("data_marts", table).collect()), key=str)
+        b = sorted(map(tuple, files.read("data_marts", table).collect()), key=str)
+        assert a == b
