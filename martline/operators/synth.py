@@ -28,7 +28,9 @@ from martline.session import shared_root
 BROADCAST_INDEX_ROWS = 500_000
 
 # ----------------------------------------------------------------- value lists
-# Value domains of the generated documents (the source's lists, verbatim).
+# Value domains of the generated documents: the shop's session actions, phone
+# brands, desktop systems, site pages, ticket statuses and issue types, search
+# filters, server event types, review statuses and payment currencies.
 SESSION_ACTIONS = [
     "view_product_details", "add_to_cart", "remove_from_cart", "apply_discount_code",
     "proceed_to_checkout", "select_shipping_method", "make_payment", "write_product_review",
