@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.operators.contracts import TRANSACTIONS_CONTRACT, WAREHOUSE_CONTRACTS, check_contract
+from martline.operators.staging import STAGE_RECIPES
 from martline.plans.payments import read_transactions
-from martline.plans.warehouse import STAGE, TABLES, new_store, replicate_tables
+from martline.plans.warehouse import STAGE, TABLES, read_collection
 from martline.session import utc_job
 
 
@@ -17,28 +18,41 @@ def check_transactions_contract(spark: SparkSession, source_dir: str) -> DataFra
     return check_contract(read_transactions(spark, source_dir), TRANSACTIONS_CONTRACT)
 
 
+def staged(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A collection as staging shapes it (the stage table's rows, unwritten)."""
+    return read_collection(spark, source_dir, table).transform(STAGE_RECIPES[table])
+
+
 @utc_job
 def check_users_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column length limits of the staged users: one row per limited column."""
-    store = new_store(spark)
-    replicate_tables(spark, source_dir, store, ["Users"], count=False)
-    return check_contract(store.read(STAGE, "Users"), WAREHOUSE_CONTRACTS["Users"], ("max_length",))
+    return check_contract(staged(spark, source_dir, "Users"), WAREHOUSE_CONTRACTS["Users"], ("max_length",))
 
 
-@utc_job
-def check_stage_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage all nine collections and check each against its declared table.
-
-    Output ``(table_name, rule, column, violations)``.
-    """
-    store = new_store(spark)
-    replicate_tables(spark, source_dir, store, count=False)
+def check_layer_contracts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, rule, column, violations)`` for each given warehouse table."""
     parts = [
-        check_contract(store.read(STAGE, t), WAREHOUSE_CONTRACTS[t])
-        .select(F.lit(t).alias("table_name"), "rule", "column", "violations")
-        for t in TABLES
+        check_contract(df, WAREHOUSE_CONTRACTS[t]).select(
+            F.lit(t).alias("table_name"), "rule", "column", "violations"
+        )
+        for t, df in tables.items()
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_store_contracts(store, layer: str = STAGE) -> DataFrame:
+    """Check the nine tables already written to ``layer`` of ``store``."""
+    return check_layer_contracts({t: store.read(layer, t) for t in TABLES})
+
+
+@utc_job
+def check_stage_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check all nine collections, as staged, against their declared tables.
+
+    Output ``(table_name, rule, column, violations)``. The checks read the
+    staging recipes' output directly: one scan per collection, nothing written.
+    """
+    return check_layer_contracts({t: staged(spark, source_dir, t) for t in TABLES})

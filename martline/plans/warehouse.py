@@ -15,7 +15,8 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martline.operators.cleaning import CLEAN_RULES
@@ -71,9 +72,18 @@ def read_collection(spark: SparkSession, source_dir: str, table: str, format: st
 
 
 def _replace_and_count(store, layer: str, table: str, df: DataFrame, count: bool = True) -> int:
-    """Replace one table; return the rows it holds afterwards (-1 if not counted)."""
-    store.replace(layer, table, df)
-    return store.read(layer, table).count() if count else -1
+    """Replace one table; return the rows written (-1 if not counted).
+
+    The count is observed while the table is written, so it costs no second
+    pass. Observed metrics of the final (writing) stage are merged once per
+    partition, so retried or speculative tasks do not count twice.
+    """
+    if not count:
+        store.replace(layer, table, df)
+        return -1
+    rows = Observation()
+    store.replace(layer, table, df.observe(rows, F.count(F.lit(1)).alias("rows")))
+    return int(rows.get["rows"])
 
 
 def run_concurrently(tasks: Mapping[str, Callable[[], int]]) -> dict[str, int]:

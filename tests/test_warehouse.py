@@ -65,3 +65,21 @@ def test_daily_refresh_into_a_jdbc_database(spark, data_dir, scratch):
         a = sorted(map(tuple, db.read("data_marts", table).collect()), key=str)
         b = sorted(map(tuple, files.read("data_marts", table).collect()), key=str)
         assert a == b
+
+
+def test_stage_contracts_same_on_written_and_unwritten_tables(spark, data_dir, scratch):
+    from martline.plans import quality
+
+    source = f"{data_dir}/odd"
+    store = _store(spark, scratch)
+    warehouse.replicate_tables(spark, source, store)
+    written = sorted(map(tuple, quality.check_store_contracts(store).collect()))
+    direct = sorted(map(tuple, quality.check_stage_contracts(spark, source).collect()))
+    assert written == direct
+    rules = {(t, r, c) for t, r, c, _ in direct}
+    assert ("Products", "type", "category_id") in rules
+    assert ("UserRecommendations", "not_null", "user_id") in rules
+    assert ("EventLogs", "json", "details") in rules
+    violations = {(t, r, c): v for t, r, c, v in direct}
+    assert violations[("UserSessions", "type", "actions")] == 1
+    assert violations[("EventLogs", "json", "details")] == 0
