@@ -23,20 +23,51 @@ def read_documents(
     source: str,
     schema: T.StructType,
     format: str = "parquet",
+    ids_as_text: bool = False,
     **options: str,
 ) -> DataFrame:
     """Scan a whole collection with a declared schema (no sampling).
 
     ``format`` is ``parquet`` for exported collections, ``extended-json`` for
     extended-JSON folders, or any Spark source name (such as the document
-    store's connector) that accepts a schema and ``options``.
+    store's connector) that accepts a schema and ``options``. Sources that
+    deliver object ids as plain hex text (``ids_as_text``) are read with text
+    ids and given back with ``struct<oid>`` ids like every other source.
     """
     if format == "extended-json":
         return read_extended_json(spark, source, schema)
-    reader = spark.read.schema(schema).options(**options)
+    read_schema = _text_ids(schema) if ids_as_text else schema
+    reader = spark.read.schema(read_schema).options(**options)
     if format == "parquet":
-        return reader.parquet(source)
-    return reader.format(format).load(source) if source else reader.format(format).load()
+        df = reader.parquet(source)
+    else:
+        df = reader.format(format).load(source) if source else reader.format(format).load()
+    if ids_as_text:
+        df = df.select(*[_wrap_ids(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    return df
+
+
+def _text_ids(dtype: T.DataType) -> T.DataType:
+    if _is_oid(dtype):
+        return T.StringType()
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_text_ids(dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _text_ids(f.dataType)) for f in dtype.fields])
+    return dtype
+
+
+def _wrap_ids(col: Column, dtype: T.DataType) -> Column:
+    if _is_oid(dtype):
+        return F.when(col.isNotNull(), F.struct(col.alias("oid")))
+    if isinstance(dtype, T.ArrayType) and _text_ids(dtype) != dtype:
+        return F.transform(col, lambda x: _wrap_ids(x, dtype.elementType))
+    if isinstance(dtype, T.StructType) and _text_ids(dtype) != dtype:
+        return F.when(
+            col.isNotNull(),
+            F.struct(*[_wrap_ids(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]),
+        )
+    return col
 
 
 def _is_oid(dtype: T.DataType) -> bool:

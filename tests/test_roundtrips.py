@@ -63,3 +63,32 @@ def test_jdbc_split_read_gives_each_row_once(spark, data_dir):
     assert back.rdd.getNumPartitions() == 17
     staged = warehouse.read_collection(spark, source, "Users").transform(warehouse.STAGE_RECIPES["Users"])
     assert spark_rows(back) == spark_rows(staged)
+
+
+def test_text_ids_are_normalized_to_oid_structs(spark, scratch):
+    import datetime as dt
+
+    from martline.schemas import EVENT_LOGS, USER_RECOMMENDATIONS
+    from martline.sources.documents import read_documents
+
+    when = dt.datetime(2026, 3, 1, 12)
+    events_text = spark.createDataFrame(
+        [("e1", when, "x", ("u1", "d")), ("e2", None, None, (None, "d")), ("e3", when, "y", None)],
+        "_id string, timestamp timestamp, event_type string, details struct<user:string,description:string>",
+    )
+    events_text.write.parquet(f"{scratch}/events")
+    got = {r["_id"]["oid"]: r["details"] for r in read_documents(spark, f"{scratch}/events", EVENT_LOGS, ids_as_text=True).collect()}
+    assert got["e1"]["user"]["oid"] == "u1" and got["e1"]["description"] == "d"
+    assert got["e2"]["user"] is None and got["e2"]["description"] == "d"
+    assert got["e3"] is None
+
+    recs_text = spark.createDataFrame(
+        [("r1", ["p1", None, "p2"], when), ("r2", None, when), ("r3", [], None)],
+        "_id string, recommended_products array<string>, last_updated timestamp",
+    )
+    recs_text.write.parquet(f"{scratch}/recs")
+    back = read_documents(spark, f"{scratch}/recs", USER_RECOMMENDATIONS, ids_as_text=True)
+    assert back.schema == USER_RECOMMENDATIONS
+    got = {r["_id"]["oid"]: r["recommended_products"] for r in back.collect()}
+    assert [None if x is None else x["oid"] for x in got["r1"]] == ["p1", None, "p2"]
+    assert got["r2"] is None and got["r3"] == []
