@@ -20,12 +20,10 @@ def flatten_records(
     Documents that are not JSON are skipped. With ``path`` the rows also
     replace a CSV folder there, header line first.
     """
-    as_list = F.from_json(F.col(json_col), T.ArrayType(schema))
-    as_object = F.from_json(F.col(json_col), schema)
-    # Text that is not JSON at all gives no record.
-    records = df.where(F.get_json_object(F.col(json_col), "$").isNotNull()).select(
-        F.explode(F.coalesce(as_list, F.when(as_object.isNotNull(), F.array(as_object)))).alias("r")
-    )
+    # One parse per document: with a list-of-records schema Spark reads an
+    # array root as it is and a single object root as a one-record list, and
+    # gives null (no records) for text that is not JSON.
+    records = df.select(F.explode(F.from_json(F.col(json_col), T.ArrayType(schema))).alias("r"))
     flat = records.select(*_flat_columns(F.col("r"), schema, ""))
     if path is not None:
         write_csv(flat, path, header=True)

@@ -15,6 +15,14 @@ def filter_flagged(df: DataFrame, flag: str) -> DataFrame:
     return df.where(F.col(flag))
 
 
+def sender_totals(fraudulent: DataFrame) -> DataFrame:
+    """Count and signed sum of ``amount`` per ``user_id`` of already-kept rows."""
+    return fraudulent.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("fraud_transactions_sent"),
+        F.sum("amount").cast("long").alias("total_fraud_amount_sent"),
+    )
+
+
 def fraud_stats(transactions: DataFrame) -> DataFrame:
     """``(user_id, fraud_transactions_sent, total_fraud_amount_sent)``.
 
@@ -24,11 +32,4 @@ def fraud_stats(transactions: DataFrame) -> DataFrame:
     when every amount of the user is null. Users without fraud have no row,
     and a null user id is one group.
     """
-    return (
-        filter_flagged(transactions, "is_fraud")
-        .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("fraud_transactions_sent"),
-            F.sum("amount").cast("long").alias("total_fraud_amount_sent"),
-        )
-    )
+    return sender_totals(filter_flagged(transactions, "is_fraud"))

@@ -12,8 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martline.operators.fraud import fraud_stats
+from martline.operators.fraud import filter_flagged, sender_totals
 from martline.schemas import TOPIC_MESSAGES, TRANSACTIONS
 from martline.sources.topic import message_values
 
@@ -80,49 +81,62 @@ def archive_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def decode_transactions(values: DataFrame) -> DataFrame:
+_CORRUPT = "_corrupt_record"
+_TRANSACTION_JSON = T.StructType(TRANSACTIONS.fields + [T.StructField(_CORRUPT, T.StringType())])
+_JSON_READ = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+
+
+def decode_transactions(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """JSON message values -> transaction rows; undecodable values skipped.
 
     Null, empty and unparseable (e.g. cut-off) values give no row; a missing
-    field is null.
+    field, or one whose value has the wrong type, is null. Columns named in
+    ``keep`` are carried along. Each value is
+    parsed once: the parse sits inside a generator, so later filters on its
+    fields are not pushed below it (which would parse every value again).
     """
-    parsed = F.from_json(F.col("value"), TRANSACTIONS, {"mode": "PERMISSIVE"})
-    return (
-        values.where(F.length("value") > 0)
-        .select(parsed.alias("t"))
-        .where(F.col("t").isNotNull())
-        .select("t.*")
+    decoded = values.where(F.length("value") > 0).select(
+        F.inline(F.array(F.struct(
+            F.from_json(F.col("value"), _TRANSACTION_JSON, _JSON_READ).alias("t"), *keep
+        )))
+    )
+    fields = [F.col(f"t.{f.name}") for f in TRANSACTIONS.fields]
+    # Text that is not a JSON object reads as corrupt with no field set; a
+    # field of the wrong type only nulls that field.
+    readable = F.col(f"t.{_CORRUPT}").isNull() | F.greatest(*[c.isNotNull() for c in fields])
+    return decoded.where(F.col("t").isNotNull() & readable).select(
+        *[c.alias(f.name) for c, f in zip(fields, TRANSACTIONS.fields)], *keep
     )
 
 
 def fraud_stats_stream(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Streaming fraud statistics over a topic stream of transaction JSON.
 
-    A transaction id delivered in several messages counts once. By default
-    Spark keeps every id seen so far in the (disk-backed) state store,
+    A transaction id delivered in several messages counts once. Redeliveries
+    repeat the same value, so only fraudulent transactions need to be
+    remembered: the flag is applied before de-duplication, which keeps the
+    state (and the shuffle in front of it) to the fraudulent share. By
+    default Spark keeps every such id in the (disk-backed) state store,
     partitioned by id: exact, with state that grows with the number of
-    distinct transactions. With ``redelivery_horizon`` (such as
+    distinct fraudulent transactions. With ``redelivery_horizon`` (such as
     ``"7 days"``) ids are only remembered that long after the broker time of
     their message, bounding the state; a redelivery arriving later than the
     horizon would then count again.
     """
     values = stream.select(F.col("value").cast("string").alias("value"), "timestamp").where(
-        F.col("value").isNotNull() & (F.length("value") > 0)
+        F.col("value").isNotNull()
     )
-    parsed = values.select(
-        F.from_json(F.col("value"), TRANSACTIONS, {"mode": "PERMISSIVE"}).alias("t"), "value", "timestamp"
-    ).where(F.col("t").isNotNull())
-    # A message without an id is recognised as a redelivery by its exact text.
-    txs = parsed.select(
-        "t.*", "timestamp",
-        F.when(F.col("t.transaction_id").isNull(), F.col("value")).alias("_same_text"),
+    frauds = filter_flagged(decode_transactions(values, ("value", "timestamp")), "is_fraud").select(
+        "transaction_id", "user_id", "amount", "timestamp",
+        # A message without an id is recognised as a redelivery by its exact text.
+        F.when(F.col("transaction_id").isNull(), F.col("value")).alias("_same_text"),
     )
     keys = ["transaction_id", "_same_text"]
     if redelivery_horizon:
-        txs = txs.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(keys)
+        frauds = frauds.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(keys)
     else:
-        txs = txs.dropDuplicates(keys)
-    return fraud_stats(txs)
+        frauds = frauds.dropDuplicates(keys)
+    return sender_totals(frauds)
 
 
 def write_fraud_stats_stream(

@@ -73,3 +73,20 @@ def test_daily_mean_is_partially_aggregated(spark, data_dir):
     readings = sensors.read_readings(spark, f"{data_dir}/sf0.001")
     p = plan(daily_mean(readings))
     assert "partial_avg" in p and "ReadSchema: struct<noted_date:timestamp,temp:int>" in p
+
+
+def test_message_json_is_parsed_once(spark):
+    from martline.operators.fraud import filter_flagged
+    from martline.streaming.messages import decode_transactions
+
+    values = spark.createDataFrame([('{"transaction_id":1,"is_fraud":true}',)], "value string")
+    p = plan(filter_flagged(decode_transactions(values), "is_fraud").where("user_id is null"))
+    assert p.count("from_json(") == 1
+
+
+def test_records_are_parsed_once(spark):
+    from martline.operators.flatten import flatten_records
+    from martline.plans.records import PET_RECORD
+
+    docs = spark.createDataFrame([('{"name":"A"}',)], "doc string")
+    assert plan(flatten_records(docs, "doc", PET_RECORD)).count("from_json(") == 1

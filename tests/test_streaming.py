@@ -124,3 +124,18 @@ def test_stream_fraud_stats_with_bounded_redelivery_state(spark, scratch):
     write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck, redelivery_horizon="1 day")
     got = {r[0]: (r[1], r[2]) for r in spark.read.parquet(out).collect()}
     assert got == {7: (2, 70), 8: (1, 4)}
+
+
+def test_decode_skips_undecodable_values(spark):
+    # Values made up for the test: cut-off, non-object and empty JSON texts.
+    values = spark.createDataFrame(
+        [(_tx(1, 2, 3, True),), ('{"transaction_id":4,"us',), ("[1,2]",), ('"text"',), ("",), ("{}",),
+         ('{"transaction_id":5,"amount":"x","is_fraud":true}',)],
+        "value string",
+    )
+    got = sorted((tuple(r) for r in decode_transactions(values).collect()), key=str)
+    assert (1, 7, 3, "USD", None, True) not in got
+    assert (1, 2, 3, "USD", None, True) in got
+    assert (None, None, None, None, None, None) in got
+    assert (5, None, None, None, None, True) in got
+    assert len(got) == 3
