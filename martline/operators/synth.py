@@ -168,10 +168,21 @@ class ParentIndex:
 
 
 def index_parents(parents: DataFrame, parent_key: str) -> ParentIndex:
+    """Index an arbitrary parent table (sorted distinct keys, checkpointed)."""
     table, size = dense_index(parents, parent_key, "_pidx")
     return ParentIndex(table, parent_key, size)
 
 
+def numbered_parents(parents: DataFrame, row_number: str, parent_key: str, size: int) -> ParentIndex:
+    """Index parents that already carry a dense row number 0..size-1.
+
+    Generated tables are numbered by ``spark.range``, so their numbers are a
+    ready-made, partition-independent index: no sort or checkpoint needed.
+    """
+    table = parents.select(F.col(row_number).cast("long").alias("_pidx"), F.col(parent_key))
+    return ParentIndex(table, parent_key, size)
+
+
 def sample_foreign_key(
     children: DataFrame, parents: DataFrame | ParentIndex, parent_key: str, seed: int,
     row_id: str = "row_id", out: str = "parent_id", field: str = "parent",
@@ -276,6 +287,7 @@ def synthesize_collections(
         (draw_int(seed, "fmt", 0, 3) + 1).cast("int"),
     )
     users = users.select(
+        "id",
         _oid("Users", _stored(seed, "u_st", F.col("registration_date"))).alias("_id"),
         "first_name", "last_name",
         F.lower(F.concat_ws("", F.col("first_name"), F.lit("."), F.col("last_name"), F.lit("@"), pick(MAIL_DOMAINS, seed, "dom"))).alias("email"),
@@ -287,14 +299,20 @@ def synthesize_collections(
         "id",
         random_time(seed, "created", F.lit(datetime(2023, 1, 1)).cast("timestamp"), 160 * 86400).alias("creation_date"),
     ).select(
+        "id",
         _oid("Products", _stored(seed, "p_st", F.col("creation_date"))).alias("_id"),
         F.initcap(F.concat(pick(SYLLABLES, seed, "pn1"), pick(SYLLABLES, seed, "pn2"))).alias("name"),
         words(seed, "pdesc", 500, 80).alias("description"),
         draw_int(seed, "stock", 1, 10000).cast("int").alias("stock_quantity"),
         "creation_date",
     )
-    user_index = index_parents(users.select(F.col("_id.oid").alias("uid")), "uid")
-    product_index = index_parents(products.select(F.col("_id.oid").alias("pid")), "pid")
+    user_index = numbered_parents(
+        users.select("id", F.col("_id.oid").alias("uid")), "id", "uid", sizes["Users"]
+    )
+    product_index = numbered_parents(
+        products.select("id", F.col("_id.oid").alias("pid")), "id", "pid", sizes["Products"]
+    )
+    users, products = users.drop("id"), products.drop("id")
 
     def with_user(df: DataFrame, field: str, out: str = "user_oid") -> DataFrame:
         return sample_foreign_key(
