@@ -25,8 +25,3 @@ def draw_int(seed: int, field: str, lo: int | Column, hi: int | Column, *keys: s
     lo_c = F.lit(lo) if isinstance(lo, int) else lo
     hi_c = F.lit(hi) if isinstance(hi, int) else hi
     return (lo_c + F.pmod(draw(seed, field, *keys), (hi_c - lo_c + 1).cast("long"))).cast("long")
-
-
-def draw_unit(seed: int, field: str, *keys: str | Column) -> Column:
-    """A double in ``[0, 1)``."""
-    return F.pmod(draw(seed, field, *keys), F.lit(1 << 53)).cast("double") / float(1 << 53)

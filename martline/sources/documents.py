@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martline.functions.ids import wrap_id
 from martline.schemas import OID
 
 # Extended-JSON time text: UTC, microseconds, numeric offset (Z for UTC).
@@ -59,7 +60,7 @@ def _text_ids(dtype: T.DataType) -> T.DataType:
 
 def _wrap_ids(col: Column, dtype: T.DataType) -> Column:
     if _is_oid(dtype):
-        return F.when(col.isNotNull(), F.struct(col.alias("oid")))
+        return wrap_id(col)
     if isinstance(dtype, T.ArrayType) and _text_ids(dtype) != dtype:
         return F.transform(col, lambda x: _wrap_ids(x, dtype.elementType))
     if isinstance(dtype, T.StructType) and _text_ids(dtype) != dtype:
