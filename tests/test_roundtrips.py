@@ -92,3 +92,26 @@ def test_text_ids_are_normalized_to_oid_structs(spark, scratch):
     got = {r["_id"]["oid"]: r["recommended_products"] for r in back.collect()}
     assert [None if x is None else x["oid"] for x in got["r1"]] == ["p1", None, "p2"]
     assert got["r2"] is None and got["r3"] == []
+
+
+def test_jdbc_numeric_and_suffix_splits_read_each_row_once(spark, data_dir):
+    import uuid
+
+    from martline.plans import payments
+    from martline.sources import jdbc
+
+    url = f"jdbc:derby:memory:splits_{uuid.uuid4().hex[:8]};create=true"
+    txs = payments.read_transactions(spark, f"{data_dir}/odd").repartition(6)
+    table = jdbc.qualified_name("stage", "Transactions")
+    jdbc.write_jdbc(txs, url, table, max_connections=2)
+    by_range = jdbc.read_jdbc(spark, url, table, partition_column="transaction_id",
+                              lower_bound=0, upper_bound=10**11, num_partitions=5)
+    assert by_range.rdd.getNumPartitions() == 5
+    assert spark_rows(by_range) == spark_rows(txs)
+
+    users = warehouse.read_collection(spark, f"{data_dir}/odd", "Users").transform(warehouse.STAGE_RECIPES["Users"])
+    users_table = jdbc.qualified_name("stage", "Users")
+    jdbc.write_jdbc(users, url, users_table, createTableColumnTypes="_id VARCHAR(64)")
+    by_suffix = jdbc.read_jdbc(spark, url, users_table, predicates=jdbc.last_char_predicates("_id", width=2))
+    assert by_suffix.rdd.getNumPartitions() == 257
+    assert spark_rows(by_suffix) == spark_rows(users)
