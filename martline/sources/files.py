@@ -29,7 +29,11 @@ def read_csv(
     header: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Typed CSV: declared schema, permissive parsing, optional header line."""
+    """Typed CSV: declared schema, permissive parsing, optional header line.
+
+    Empty fields read as null; a quoted empty text (``""``) does too, since
+    the reader's null marker is the empty string.
+    """
     return (
         spark.read.schema(schema)
         .option("header", str(header).lower())

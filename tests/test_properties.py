@@ -91,3 +91,21 @@ def test_keep_first_matches_python(spark, rows):
     for row in data:
         first.setdefault((row[1], row[2]), row)
     assert got == sorted(first.values())
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet='ab ,"\\\'x;|é€', max_size=6)), min_size=1, max_size=12))
+def test_csv_round_trip_keeps_texts(spark, currencies):
+    import datetime as dt
+
+    from martline.plans.payments import read_transactions_csv
+    from martline.session import run_folder
+    from martline.sources.files import ZONED_TIME, write_csv
+
+    rows = [(i, i, -i, c, dt.datetime(2025, 1, 1, 0, 0, i % 60), i % 2 == 0) for i, c in enumerate(currencies)]
+    df = spark.createDataFrame(rows, TRANSACTIONS)
+    path = run_folder(spark, "csv-prop")
+    write_csv(df, path, header=False, timestamp_format=ZONED_TIME, compression="gzip")
+    back = {r[0]: r[3] for r in read_transactions_csv(spark, path).collect()}
+    # Commas, quotes, padding and non-ASCII survive; an empty text reads back as null.
+    assert back == {i: (None if c == "" else c) for i, c in enumerate(currencies)}
