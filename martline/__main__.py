@@ -1,6 +1,6 @@
 """Command-line entry point for scheduled runs.
 
-    spark-submit --py-files martline.zip -m martline daily-refresh SOURCE WAREHOUSE
+    spark-submit --py-files martline.zip martline/__main__.py daily-refresh SOURCE WAREHOUSE
     python -m martline fraud-job INPUT_CSV OUTPUT_CSV
     python -m martline archive TOPIC_FOLDER ARCHIVE CHECKPOINT
     python -m martline fraud-stream TOPIC_FOLDER OUTPUT CHECKPOINT [--horizon "7 days"]
