@@ -117,3 +117,30 @@ def test_transactions_generator(spark):
     assert [r["transaction_id"] for r in sorted(rows, key=lambda r: r[0])] == list(range(10, 510))
     assert all(100 <= abs(r["amount"]) <= 10009 and 100 <= r["user_id"] <= 10000 for r in rows)
     assert 0.35 < sum(r["is_fraud"] for r in rows) / 500 < 0.65
+
+
+def test_synthesized_collections_run_through_the_warehouse(spark, scratch):
+    from martline.plans import quality, warehouse
+    from martline.schemas import COLLECTIONS
+    from martline.sources.tables import ParquetStore
+
+    source = f"{scratch}/collections"
+    for table, df in synthesize_collections(spark, SIZES, 8, dt.datetime(2026, 12, 31)).items():
+        stem, schema = COLLECTIONS[table]
+        df.select(*[f.name for f in schema.fields]).write.parquet(f"{source}/{stem}.parquet")
+    store = ParquetStore(spark, f"{scratch}/warehouse")
+    report = {(layer, t): n for layer, t, n in warehouse.daily_refresh(spark, source, store)}
+    assert report[("stage", "Users")] == report[("cleaned", "Users")] == SIZES["Users"]
+    assert report[("data_marts", "dm_actions_stats")] > 0
+    marts = store.read("data_marts", "dm_actions_stats").collect()
+    assert all(1 <= r["rank"] <= 3 for r in marts)
+
+    found = {(t, r, c): v for t, r, c, v in quality.check_store_contracts(store).collect()}
+    # Columns the declared tables require but the documents never carry.
+    absent = {("Products", "category_id"), ("UserRecommendations", "user_id")}
+    for (table, rule, column), v in found.items():
+        if rule == "not_null" and (table, column) not in absent:
+            assert v == 0, (table, column)
+        if rule == "max_length" and column in ("_id", "user_id", "product_id", "currency"):
+            assert v == 0, (table, column)
+    assert found[("Products", "not_null", "category_id")] == SIZES["Products"]
