@@ -98,6 +98,10 @@ def stage_user_recommendations(df: DataFrame) -> DataFrame:
     return stage_table(df, STAGE_SPECS["UserRecommendations"])
 
 
+# The same recipe under the shorter name used for the recommendations table.
+stage_recommendations = stage_user_recommendations
+
+
 def stage_search_queries(df: DataFrame) -> DataFrame:
     """Search queries: ids unwrapped; filters as JSON array text."""
     return stage_table(df, STAGE_SPECS["SearchQueries"])
