@@ -158,9 +158,9 @@ def drain_message_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     target = f"{run}/out"
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        append_text(message_values(batch), target)
+        append_text(batch, target)
 
-    drain_batches(_topic_stream(spark, source_dir), append, f"{run}/checkpoint")
+    drain_batches(message_values(_topic_stream(spark, source_dir)), append, f"{run}/checkpoint")
     return _read_or_empty(spark, lambda: read_text(spark, target), TEXT_LINES)
 
 
