@@ -58,10 +58,22 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    Raises when none is configured: writing job state to a machine-local
-    folder would not survive the loss of an executor.
+    Raises when none is configured on a cluster: writing job state to a
+    machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (remote sessions) expose the
+        # setting through the session conf only.
+        sc = None
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for job output"
+            )
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()

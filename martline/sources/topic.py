@@ -9,6 +9,7 @@ consume the same way.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,16 @@ def folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None]
     that file name (a file stream needs a folder); a topic folder is read
     whole. Only the path's metadata is looked up.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_folder = fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    except Exception:
+        # Without a local JVM gateway only local paths can be inspected.
+        local = path[len("file:"):] if path.startswith("file:") else path
+        is_folder = os.path.isdir(local)
+    if is_folder:
         return path, None
     folder, _, name = path.rstrip("/").rpartition("/")
     return folder, name
