@@ -10,6 +10,7 @@ from martline.operators.staging import STAGE_RECIPES
 from martline.plans.payments import read_transactions
 from martline.plans.warehouse import STAGE, TABLES, read_collection
 from martline.session import utc_job
+from martline.sources.tables import TableStore
 
 
 @utc_job
@@ -43,7 +44,7 @@ def check_layer_contracts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_store_contracts(store, layer: str = STAGE) -> DataFrame:
+def check_store_contracts(store: TableStore, layer: str = STAGE) -> DataFrame:
     """Check the nine tables already written to ``layer`` of ``store``."""
     return check_layer_contracts({t: store.read(layer, t) for t in TABLES})
 

@@ -32,7 +32,7 @@ from martline.schemas import COLLECTIONS, USER_SESSIONS
 from martline.session import run_folder, utc_job
 from martline.sources import jdbc
 from martline.sources.documents import read_documents, read_extended_json, write_documents
-from martline.sources.tables import ParquetStore
+from martline.sources.tables import ParquetStore, TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -71,7 +71,7 @@ def read_collection(spark: SparkSession, source_dir: str, table: str, format: st
     return read_documents(spark, collection_path(source_dir, table), COLLECTIONS[table][1], format)
 
 
-def _replace_and_count(store, layer: str, table: str, df: DataFrame, count: bool = True) -> int:
+def _replace_and_count(store: TableStore, layer: str, table: str, df: DataFrame, count: bool = True) -> int:
     """Replace one table; return the rows written (-1 if not counted).
 
     The count is observed while the table is written, so it costs no second
@@ -105,7 +105,7 @@ def run_concurrently(tasks: Mapping[str, Callable[[], int]]) -> dict[str, int]:
 def replicate_tables(
     spark: SparkSession,
     source_dir: str,
-    store,
+    store: TableStore,
     names: Iterable[str] | None = None,
     recipes: Mapping[str, Transform] = STAGE_RECIPES,
     count: bool = True,
@@ -126,7 +126,7 @@ def replicate_tables(
 
 
 def clean_tables(
-    store,
+    store: TableStore,
     names: Iterable[str] | None = None,
     rules: Mapping[str, Transform] = CLEAN_RULES,
     count: bool = True,
@@ -139,7 +139,7 @@ def clean_tables(
     })
 
 
-def refresh_marts(store) -> dict[str, int]:
+def refresh_marts(store: TableStore) -> dict[str, int]:
     """Rebuild both marts from the cleaned layer of ``store``."""
     return run_concurrently({
         ACTIONS_MART: partial(
@@ -154,7 +154,7 @@ def refresh_marts(store) -> dict[str, int]:
 
 
 @utc_job
-def daily_refresh(spark: SparkSession, source_dir: str, store) -> list[tuple[str, str, int]]:
+def daily_refresh(spark: SparkSession, source_dir: str, store: TableStore) -> list[tuple[str, str, int]]:
     """Stage all nine collections, clean them, then rebuild both marts.
 
     Strictly in that order; an exception in a step stops the later ones.

@@ -9,6 +9,7 @@ reads what the previous step wrote, which also cuts the lineage between steps.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +18,14 @@ from martline.functions.json_text import nested_to_json
 from martline.sources import jdbc
 
 
+class TableStore(Protocol):
+    """Where the warehouse layers live: replace a table whole, read it back."""
+
+    def replace(self, layer: str, table: str, df: DataFrame) -> None: ...
+
+    def read(self, layer: str, table: str) -> DataFrame: ...
+
+
 @dataclass
 class ParquetStore:
     """Tables as Parquet folders below ``root`` (a shared file system path)."""
