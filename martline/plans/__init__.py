@@ -2,8 +2,8 @@
 
 ``warehouse`` holds the layered shop-warehouse loads; ``payments`` the fraud
 job, CSV exchange, topic publishing and consuming; ``sensors`` the
-temperature reports; ``quality`` the table contracts; ``synthesis`` the
-load-test generators. Each job with the signature ``(spark, source_dir)``
+temperature reports; ``quality`` the table contracts; ``records`` the
+flattening of nested records to CSV; ``synthesis`` the load-test generators. Each job with the signature ``(spark, source_dir)``
 reads the input tables ``<source_dir>/<name>.parquet``, writes below the
 session's shared checkpoint folder and returns what it wrote, read back.
 """
@@ -23,4 +23,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of all reference SQL files, without the ``.sql`` suffix."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
