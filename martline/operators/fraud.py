@@ -33,3 +33,20 @@ def fraud_stats(transactions: DataFrame) -> DataFrame:
     and a null user id is one group.
     """
     return sender_totals(filter_flagged(transactions, "is_fraud"))
+
+
+def fraud_stats_by_currency(transactions: DataFrame) -> DataFrame:
+    """``(user_id, currency, fraud_transactions_sent, total_fraud_amount_sent)``.
+
+    As ``fraud_stats`` but with one row per sender and currency, so each
+    total is a signed sum in a single currency. Null users and null
+    currencies each form their own group.
+    """
+    return (
+        filter_flagged(transactions, "is_fraud")
+        .groupBy("user_id", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("fraud_transactions_sent"),
+            F.sum("amount").cast("long").alias("total_fraud_amount_sent"),
+        )
+    )

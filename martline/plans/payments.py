@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from martline.functions.json_text import encode_messages
-from martline.operators.fraud import fraud_stats
+from martline.operators.fraud import fraud_stats, fraud_stats_by_currency
 from martline.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from martline.session import run_folder, utc_job
 from martline.sources.files import (
@@ -88,6 +88,12 @@ def export_transactions_csv(df: DataFrame, path: str) -> None:
     write_csv(df.select(*TRANSACTION_COLUMNS), path, header=True, timestamp_format=PLAIN_TIME)
 
 
+@utc_job
+def fraud_stats_by_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sender and currency: count and signed total of fraudulent transactions."""
+    return fraud_stats_by_currency(read_transactions(spark, source_dir))
+
+
 @utc_job
 def export_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the transactions table as CSV; return its data lines as ``line``."""

@@ -36,6 +36,7 @@ CASES = [
     (warehouse.export_session_documents, "session_documents"),
     (warehouse.jdbc_roundtrip_users, "staged_users"),
     (payments.fraud_stats_job, "fraud_stats"),
+    (payments.fraud_stats_by_currency_job, "fraud_stats_by_currency"),
     (payments.export_transactions_job, "transaction_csv_lines"),
     (payments.publish_transactions_job, "transaction_messages"),
     (payments.publish_archive_roundtrip, "transaction_messages"),
