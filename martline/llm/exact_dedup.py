@@ -19,8 +19,12 @@ from pyspark.sql.types import StructType
 from martline.llm.tables import SPACES, placed, saved, text_of, with_likely, without_places
 from martline.session import run_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keeps state on disk. Stores are many and small, so they reserve no space ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Bytes of digests that one micro-batch takes.
 BATCH_BYTES = 10 << 30
@@ -50,8 +54,9 @@ def _digest_state(spark: SparkSession, source: str, schema: StructType, batch_by
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={number}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (
             entries.writeStream.outputMode("update").foreachBatch(keep)
@@ -59,7 +64,8 @@ def _digest_state(spark: SparkSession, source: str, schema: StructType, batch_by
             .trigger(availableNow=True).start().awaitTermination()
         )
     finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # Counts only grow, so an entry's newest version has the largest.
     return (
         spark.read.schema(entries.schema).option("recursiveFileLookup", "true").parquet(out)
