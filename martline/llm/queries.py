@@ -6,16 +6,27 @@ Every function takes ``(spark, source_dir)`` and reads
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import exact_dedup, simhash
+from martline.llm import exact_dedup, mixing, packing, quality_rules, simhash, token_counts
+
+
+#: Sources weigh 5, 2 and 1 in turn and share half as many words again as there are.
+CORPUS_MIX = mixing.Mix(weights=(5, 2, 1), share=1.5, max_epochs=2)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each document: which document stands for its text, and how many share it."""
     found = exact_dedup.find_copies(_table(spark, source_dir, "documents"))
@@ -30,3 +41,34 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
         _table(spark, source_dir, "documents"), shingle_words=3, max_distance=3
     )
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds 4,096 tokens."""
+    return token_counts.count_tokens(
+        _table(spark, source_dir, "documents"), _vocabulary("piece_bpe_32k.model"), limit=4096
+    )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, source_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into sequences of 2,048 tokens; token ids as a checksum."""
+    packed = packing.pack(docs, _vocabulary("byte_bpe_50k.json"), end_id=1, size=2048)
+    return packed.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of each document and whether the rules keep it."""
+    return quality_rules.judge(_table(spark, source_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that each document gives to the mix of sources."""
+    return mixing.plan_mix(_table(spark, source_dir, "documents"), CORPUS_MIX)
