@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import exact_dedup, mixing, packing, quality_rules, simhash, token_counts
+from martline.llm import exact_dedup, mixing, packing, quality_rules, simhash, token_counts, toxicity
 
 
 #: Sources weigh 5, 2 and 1 in turn and share half as many words again as there are.
@@ -72,3 +72,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that each document gives to the mix of sources."""
     return mixing.plan_mix(_table(spark, source_dir, "documents"), CORPUS_MIX)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity.score(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
