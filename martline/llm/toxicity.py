@@ -26,7 +26,7 @@ from martline.llm.tables import saved, text_of
 WORDS = re.compile(r"[^\W_]+")
 
 #: A ratio is firm from what a word gets that this many documents of one class
-#: contain, and none of the other.
+#: contain, and none of the other, where about as many would be expected.
 FIRM_DOCUMENTS = 5
 
 #: One in so many sampled documents sets the scale of scores, not the counts.
@@ -119,7 +119,10 @@ def _ratios(sample: DataFrame) -> dict[str, float]:
 
     firm = [math.log(1 + 2 * (1 - off[c][2] / FIRM_DOCUMENTS) / share[1 - c]) for c in (0, 1)]
     ratio = F.log(likelihood(1) / likelihood(0))
-    found = counts.select("word", ratio.alias("ratio")).where((F.col("ratio") >= firm[1]) | (F.col("ratio") <= -firm[0]))
+    expected = [F.col(f"c{c}") / totals[c] * totals[1 - c] >= FIRM_DOCUMENTS for c in (0, 1)]
+    found = counts.where((ratio >= firm[1]) & expected[1] | (ratio <= -firm[0]) & expected[0]).select(
+        "word", ratio.alias("ratio")
+    )
     return {r.word: r.ratio for r in found.toLocalIterator()}
 
 
@@ -128,12 +131,10 @@ def _scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     if not len(values) or toxic.min() == toxic.max():
         return 1.0, -1.0
     x, beta = np.column_stack([values, np.ones(len(values))]), np.zeros(2)
-    # Both classes weigh the same, whatever their share of the sample.
-    weight = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (weight * (p - toxic)) + 0.1 * beta
-        beta -= np.linalg.solve((x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        slope = x.T @ (p - toxic) + 0.1 * beta
+        beta -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
     return float(beta[0]), float(beta[1])
 
 
@@ -143,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int) -> Model:
     ratios = _ratios(sample.where("part != 0"))
     rows = sample.where("part = 0").select("toxic", _evidence(ratios)("text").alias("value")).collect()
     slope, offset = _scale(np.array([r.value for r in rows]), np.array([r.toxic == 1 for r in rows]))
-    return Model(ratios, slope, offset)
+    return Model(_ratios(sample), slope, offset)
 
 
 def score(
