@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import exact_dedup, mixing, packing, quality_rules, simhash, token_counts, toxicity
+from martline.llm import exact_dedup, mixing, packing, quality_rules, secrets, simhash, token_counts, toxicity
 
 
 #: Sources weigh 5, 2 and 1 in turn and share half as many words again as there are.
@@ -77,3 +77,11 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled ones."""
     return toxicity.score(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in each document: counts and places."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("known", 256).alias("base_sha256"), "spans"
+    )
