@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import exact_dedup, mixing, packing, quality_rules, secrets, simhash, token_counts, toxicity
+from martline.llm import exact_dedup, mixing, packing, page_text, quality_rules, secrets, simhash, token_counts, toxicity
 
 
 #: Sources weigh 5, 2 and 1 in turn and share half as many words again as there are.
@@ -85,3 +85,8 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("known", 256).alias("base_sha256"), "spans"
     )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_text(_table(spark, source_dir, "pages"))
