@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import exact_dedup, mixing, packing, page_text, quality_rules, secrets, simhash, token_counts, toxicity
+from martline.llm import exact_dedup, licenses, mixing, packing, page_text, quality_rules, secrets, simhash, token_counts, toxicity
 
 
 #: Sources weigh 5, 2 and 1 in turn and share half as many words again as there are.
@@ -90,3 +90,14 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of each web page."""
     return page_text.extract_text(_table(spark, source_dir, "pages"))
+
+
+def license_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document: the licence families it states, and in which lines."""
+    found = licenses.find_licenses(_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", F.size("licenses").cast("long").alias("n_statements"),
+        F.array_join(F.array_distinct("licenses.family"), ",").alias("families"),
+        F.array_join(F.col("licenses.paragraph").cast("array<string>"), ",").alias("lines"),
+        F.array_min("licenses.probability").alias("lowest_probability"),
+    )
