@@ -3,7 +3,7 @@
     spark-submit --py-files martline.zip martline/__main__.py daily-refresh SOURCE WAREHOUSE
     python -m martline fraud-job INPUT_CSV OUTPUT_CSV
     python -m martline archive TOPIC_FOLDER ARCHIVE CHECKPOINT
-    python -m martline fraud-stream TOPIC_FOLDER OUTPUT CHECKPOINT [--horizon "7 days"]
+    python -m martline fraud-stream TOPIC_FOLDER OUTPUT CHECKPOINT
     python -m martline temperature SOURCE OUTPUT_FOLDER
 
 ``--kafka KEY=VALUE`` options (repeatable) make the topic commands read from a
@@ -19,12 +19,17 @@ import sys
 from martline.session import build_session
 
 
+def _options(pairs: list[str]) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
 def _kafka_options(pairs: list[str]) -> dict[str, str]:
-    opts = {}
-    for pair in pairs:
-        key, _, value = pair.partition("=")
-        opts[key if key.startswith("kafka.") else f"kafka.{key}"] = value
-    return opts
+    """Client settings, whose names have a dot, get Spark's prefix; source options
+    such as ``maxOffsetsPerTrigger`` stay as they are."""
+    return {
+        f"kafka.{key}" if "." in key and not key.startswith("kafka.") else key: value
+        for key, value in _options(pairs).items()
+    }
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,7 +38,11 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("daily-refresh", help="stage, clean and rebuild both marts")
     p.add_argument("source", help="folder with the nine collection exports")
-    p.add_argument("warehouse", help="root folder of the stage / cleaned / data_marts tables")
+    p.add_argument("warehouse", help="root folder of the stage / cleaned / data_marts tables, or a jdbc: URL")
+    p.add_argument("--tables", nargs="+", default=None, help="refresh only these collections and their marts")
+    p.add_argument("--format", default="parquet", help="parquet, extended-json or a Spark source name")
+    p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of the source")
+    p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="option of the database")
 
     p = sub.add_parser("fraud-job", help="per-user fraud statistics from transaction CSV")
     p.add_argument("input")
@@ -47,8 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("checkpoint")
         p.add_argument("--topic", default="payments")
         p.add_argument("--kafka", action="append", default=[], metavar="KEY=VALUE")
-        if name == "fraud-stream":
-            p.add_argument("--horizon", default=None, help="bound on redelivery delay, e.g. '7 days'")
+        p.add_argument("--files-per-batch", type=int, default=None, help="files of a topic folder in one batch")
 
     p = sub.add_parser("temperature", help="hottest and coldest days as CSV files")
     p.add_argument("source")
@@ -58,10 +66,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"martline-{args.command}")
 
     if args.command == "daily-refresh":
-        from martline.plans.warehouse import daily_refresh
-        from martline.sources.tables import ParquetStore
-
-        rows = daily_refresh(spark, args.source, ParquetStore(spark, args.warehouse))
+        from martline.plans.warehouse import DocumentSource, daily_refresh
+        from martline.sources.tables import JdbcStore, ParquetStore
+
+        store = ParquetStore(spark, args.warehouse)
+        if args.warehouse.startswith("jdbc:"):
+            store = JdbcStore(spark, args.warehouse, _options(args.jdbc_option), lists_as_json=True)
+        source = DocumentSource(args.source, args.format, _options(args.option))
+        rows = daily_refresh(spark, source, store, args.tables)
         print(json.dumps([{"layer": a, "table_name": b, "row_count": c} for a, b, c in rows]))
     elif args.command == "fraud-job":
         from martline.plans.payments import run_fraud_job
@@ -73,11 +85,11 @@ def main(argv: list[str] | None = None) -> int:
 
         kafka = _kafka_options(args.kafka)
         folder, pattern = (None, None) if kafka else folder_and_pattern(spark, args.topic_folder)
-        stream = read_message_stream(spark, args.topic, folder, file_pattern=pattern, **kafka)
+        stream = read_message_stream(spark, args.topic, folder, file_pattern=pattern, max_files_per_trigger=args.files_per_batch, **kafka)
         if args.command == "archive":
             archive_stream(stream, args.output, args.checkpoint)
         else:
-            write_fraud_stats_stream(stream, args.output, args.checkpoint, args.horizon)
+            write_fraud_stats_stream(stream, args.output, args.checkpoint)
     elif args.command == "temperature":
         from martline.operators.temperature import coldest_days, daily_mean, hottest_days
         from martline.plans.sensors import read_readings, write_day_report

@@ -26,6 +26,7 @@ from martline.sources.files import (
     write_csv,
 )
 from martline.sources.topic import folder_and_pattern, message_values, publish_messages, read_topic
+from martline.sources.versions import current_version
 from martline.streaming.messages import (
     archive_stream,
     drain_batches,
@@ -34,6 +35,10 @@ from martline.streaming.messages import (
 )
 
 TOPIC = "payments"
+
+# Files of a topic folder that one micro-batch takes. A run drains the topic in
+# as many batches as that needs, and repeats at most one of them after a failure.
+FILES_PER_BATCH = 16
 TOPIC_FILE = "topic_messages.parquet"
 TRANSACTIONS_HEADER = ",".join(TRANSACTION_COLUMNS)
 
@@ -131,9 +136,11 @@ def topic_values_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return message_values(read_topic(spark, TOPIC, folder, file_pattern=pattern))
 
 
-def _topic_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def _topic_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
     folder, pattern = _topic_messages(spark, source_dir)
-    return read_message_stream(spark, TOPIC, folder, file_pattern=pattern)
+    return read_message_stream(
+        spark, TOPIC, folder, file_pattern=pattern, max_files_per_trigger=files_per_batch
+    )
 
 
 def _read_or_empty(spark: SparkSession, read, schema: T.StructType) -> DataFrame:
@@ -150,15 +157,19 @@ TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
 
 
 @utc_job
-def archive_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+def archive_messages(
+    spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Drain the payments topic into a text archive; return its lines."""
     run = run_folder(spark, "archive")
-    archive_stream(_topic_stream(spark, source_dir), f"{run}/archive", f"{run}/checkpoint")
+    archive_stream(_topic_stream(spark, source_dir, files_per_batch), f"{run}/archive", f"{run}/checkpoint")
     return _read_or_empty(spark, lambda: read_text(spark, f"{run}/archive"), TEXT_LINES)
 
 
 @utc_job
-def drain_message_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+def drain_message_batches(
+    spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Hand each micro-batch of topic values to a text-appending writer."""
     run = run_folder(spark, "drain")
     target = f"{run}/out"
@@ -166,7 +177,7 @@ def drain_message_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     def append(batch: DataFrame, _batch_id: int) -> None:
         append_text(batch, target)
 
-    drain_batches(message_values(_topic_stream(spark, source_dir)), append, f"{run}/checkpoint")
+    drain_batches(message_values(_topic_stream(spark, source_dir, files_per_batch)), append, f"{run}/checkpoint")
     return _read_or_empty(spark, lambda: read_text(spark, target), TEXT_LINES)
 
 
@@ -185,9 +196,12 @@ def publish_archive_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 @utc_job
-def stream_fraud_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fraud_stats(
+    spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Fraud statistics over the payments topic, computed as a stream."""
     run = run_folder(spark, "stream-fraud")
-    write_fraud_stats_stream(_topic_stream(spark, source_dir), f"{run}/stats", f"{run}/checkpoint")
-    return _read_or_empty(spark, lambda: spark.read.schema(FRAUD_STATS).parquet(f"{run}/stats"), FRAUD_STATS)
+    write_fraud_stats_stream(_topic_stream(spark, source_dir, files_per_batch), f"{run}/stats", f"{run}/checkpoint")
+    version = current_version(spark, f"{run}/stats")
+    return spark.read.schema(FRAUD_STATS).parquet(version) if version else spark.createDataFrame([], FRAUD_STATS)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martline.operators.contracts import TRANSACTIONS_CONTRACT, WAREHOUSE_CONTRACTS, check_contract
 from martline.operators.staging import STAGE_RECIPES
-from martline.plans.payments import read_transactions
 from martline.plans.warehouse import STAGE, TABLES, read_collection
 from martline.session import utc_job
 from martline.sources.tables import TableStore
@@ -15,8 +14,13 @@ from martline.sources.tables import TableStore
 
 @utc_job
 def check_transactions_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Types, NOT NULL and primary key of the transactions table: 13 rows."""
-    return check_contract(read_transactions(spark, source_dir), TRANSACTIONS_CONTRACT)
+    """Types, NOT NULL and primary key of the transactions table: 13 rows.
+
+    The table is read as its files store it, so that a column with another type
+    or a missing one shows.
+    """
+    stored = spark.read.parquet(f"{source_dir.rstrip('/')}/transactions.parquet")
+    return check_contract(stored, TRANSACTIONS_CONTRACT, ("type", "not_null", "primary_key"))
 
 
 def staged(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

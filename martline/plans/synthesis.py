@@ -36,17 +36,21 @@ def _parent_ids(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 @utc_job
-def sample_foreign_key_job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One drawn user per session row: ``(row_id, parent_id)``, n = session count."""
-    n = read_collection(spark, source_dir, "UserSessions").count()
+def sample_foreign_key_job(
+    spark: SparkSession, source_dir: str, n: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One drawn user per session row: ``(row_id, parent_id)``; ``n`` rows, as many as sessions by default."""
+    n = read_collection(spark, source_dir, "UserSessions").count() if n is None else n
     children = spark.range(0, n).withColumnRenamed("id", "row_id")
     return sample_foreign_key(children, _parent_ids(spark, source_dir, "Users"), "parent_key", seed)
 
 
 @utc_job
-def assign_unique_key_job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A distinct product per price-history row: ``(row_id, parent_id)``."""
-    n = read_collection(spark, source_dir, "ProductPriceHistory").count()
+def assign_unique_key_job(
+    spark: SparkSession, source_dir: str, n: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A distinct product per row: ``(row_id, parent_id)``; by default as many as price histories."""
+    n = read_collection(spark, source_dir, "ProductPriceHistory").count() if n is None else n
     children = spark.range(0, n).withColumnRenamed("id", "row_id")
     return assign_unique_key(children, n, _parent_ids(spark, source_dir, "Products"), "parent_key", seed)
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
-from functools import partial
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from martline.schemas import COLLECTIONS, USER_SESSIONS
 from martline.session import run_folder, utc_job
 from martline.sources import jdbc
 from martline.sources.documents import read_documents, read_extended_json, write_documents
-from martline.sources.tables import ParquetStore, TableStore
+from martline.sources.tables import JdbcStore, ParquetStore, TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -62,13 +63,32 @@ def _requested(names: Iterable[str] | None, known: Mapping[str, object]) -> list
     return wanted
 
 
-def collection_path(source_dir: str, table: str) -> str:
-    return f"{source_dir.rstrip('/')}/{COLLECTIONS[table][0]}.parquet"
+@dataclass(frozen=True)
+class DocumentSource:
+    """Where the nine collections come from.
 
+    ``parquet`` exports are ``<location>/<name>.parquet``, ``extended-json``
+    folders ``<location>/<name>``. Any other format is a Spark source, such as
+    the document store's connector, which gets the name as ``collection``.
+    """
+
+    location: str
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        name, schema = COLLECTIONS[table]
+        folder = self.location.rstrip("/")
+        if self.format == "parquet":
+            return read_documents(spark, f"{folder}/{name}.parquet", schema, **self.options)
+        if self.format == "extended-json":
+            return read_documents(spark, f"{folder}/{name}", schema, self.format)
+        return read_documents(spark, folder, schema, self.format, **{"collection": name, **self.options})
 
-def read_collection(spark: SparkSession, source_dir: str, table: str, format: str = "parquet") -> DataFrame:
-    """One raw collection, read whole with its declared schema."""
-    return read_documents(spark, collection_path(source_dir, table), COLLECTIONS[table][1], format)
+
+def read_collection(spark: SparkSession, source: str | DocumentSource, table: str) -> DataFrame:
+    """One raw collection, read whole with its declared schema; a plain path means Parquet."""
+    return (source if isinstance(source, DocumentSource) else DocumentSource(source)).read(spark, table)
 
 
 def _replace_and_count(store: TableStore, layer: str, table: str, df: DataFrame, count: bool = True) -> int:
@@ -104,7 +124,7 @@ def run_concurrently(tasks: Mapping[str, Callable[[], int]]) -> dict[str, int]:
 
 def replicate_tables(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DocumentSource,
     store: TableStore,
     names: Iterable[str] | None = None,
     recipes: Mapping[str, Transform] = STAGE_RECIPES,
@@ -119,7 +139,7 @@ def replicate_tables(
     return run_concurrently({
         t: partial(
             _replace_and_count, store, STAGE, t,
-            read_collection(spark, source_dir, t).transform(recipes[t]), count,
+            read_collection(spark, source, t).transform(recipes[t]), count,
         )
         for t in wanted
     })
@@ -139,30 +159,36 @@ def clean_tables(
     })
 
 
-def refresh_marts(store: TableStore) -> dict[str, int]:
-    """Rebuild both marts from the cleaned layer of ``store``."""
+# Each mart: the cleaned table it reads, and how it is built.
+MART_RECIPES: dict[str, tuple[str, Transform]] = {
+    ACTIONS_MART: ("UserSessions", top_user_actions),
+    SUPPORT_MART: ("SupportTickets", ticket_status_by_month),
+}
+
+
+def refresh_marts(store: TableStore, names: Iterable[str] | None = None) -> dict[str, int]:
+    """Rebuild the marts of the named cleaned tables (default all) in ``store``."""
+    wanted = set(_requested(names, CLEAN_RULES))
     return run_concurrently({
-        ACTIONS_MART: partial(
-            _replace_and_count, store, MARTS, ACTIONS_MART,
-            top_user_actions(store.read(CLEANED, "UserSessions")),
-        ),
-        SUPPORT_MART: partial(
-            _replace_and_count, store, MARTS, SUPPORT_MART,
-            ticket_status_by_month(store.read(CLEANED, "SupportTickets")),
-        ),
+        mart: partial(_replace_and_count, store, MARTS, mart, store.read(CLEANED, table).transform(build))
+        for mart, (table, build) in MART_RECIPES.items() if table in wanted
     })
 
 
 @utc_job
-def daily_refresh(spark: SparkSession, source_dir: str, store: TableStore) -> list[tuple[str, str, int]]:
-    """Stage all nine collections, clean them, then rebuild both marts.
+def daily_refresh(
+    spark: SparkSession, source: str | DocumentSource, store: TableStore, names: Iterable[str] | None = None
+) -> list[tuple[str, str, int]]:
+    """Stage the named collections (default all), clean them, rebuild their marts.
 
     Strictly in that order; an exception in a step stops the later ones.
-    Returns ``(layer, table_name, row_count)`` for the 20 tables written.
+    Returns ``(layer, table_name, row_count)`` for the tables written, 20 for
+    all nine collections. Unknown names fail before anything is written.
     """
-    staged = replicate_tables(spark, source_dir, store)
-    cleaned = clean_tables(store)
-    marts = refresh_marts(store)
+    wanted = _requested(names, STAGE_RECIPES)
+    staged = replicate_tables(spark, source, store, wanted)
+    cleaned = clean_tables(store, wanted)
+    marts = refresh_marts(store, wanted)
     return (
         [(STAGE, t, n) for t, n in staged.items()]
         + [(CLEANED, t, n) for t, n in cleaned.items()]
@@ -231,17 +257,17 @@ clean_moderation_queue = _clean_job("ModerationQueue")
 
 
 @utc_job
-def replicate_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage all nine collections; report rows written per table."""
-    return report(spark, replicate_tables(spark, source_dir, new_store(spark)))
+def replicate_all(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Stage the named collections (default all); report rows written per table."""
+    return report(spark, replicate_tables(spark, source_dir, new_store(spark), names))
 
 
 @utc_job
-def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage, then clean, all nine tables; report rows per cleaned table."""
-    store = new_store(spark)
-    replicate_tables(spark, source_dir, store, count=False)
-    return report(spark, clean_tables(store))
+def clean_all(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Stage, then clean, the named tables (default all); report rows per cleaned table."""
+    store, wanted = new_store(spark), _requested(names, STAGE_RECIPES)
+    replicate_tables(spark, source_dir, store, wanted, count=False)
+    return report(spark, clean_tables(store, wanted))
 
 
 @utc_job
@@ -251,6 +277,36 @@ def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, LAYER_REPORT)
 
 
+@utc_job
+def warehouse_refresh_jdbc(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
+    """The daily refresh into a relational database; rows each table holds there.
+
+    Without ``url`` an in-memory embedded database of this JVM is used (valid
+    for single-JVM sessions only). Lists are stored as JSON text.
+    """
+    store = JdbcStore(spark, url or _embedded_database(), lists_as_json=True)
+    written = daily_refresh(spark, source_dir, store)
+    rows = [
+        jdbc.read_jdbc(spark, store.url, jdbc.qualified_name(layer, table)).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count")
+        for layer, table, _ in written
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _embedded_database() -> str:
+    return f"jdbc:derby:memory:martline_{uuid.uuid4().hex[:12]};create=true"
+
+
+@utc_job
+def refresh_from_documents(
+    spark: SparkSession, source_dir: str, names: Iterable[str] | None = None
+) -> DataFrame:
+    """The refresh from extended-JSON folders, for all or only the named collections."""
+    rows = daily_refresh(spark, DocumentSource(source_dir, "extended-json"), new_store(spark), names)
+    return spark.createDataFrame(rows, LAYER_REPORT)
+
+
 @utc_job
 def dm_actions_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actions mart through stage and cleaned: top three actions per user."""
@@ -271,18 +327,22 @@ def dm_support_tickets_status(spark: SparkSession, source_dir: str) -> DataFrame
     return store.read(MARTS, SUPPORT_MART)
 
 
+def _sessions_with_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions with plain ids, their actions still a list rather than JSON text."""
+    sessions = read_collection(spark, source_dir, "UserSessions")
+    return sessions.select(F.col("_id.oid").alias("_id"), F.col("user_id.oid").alias("user_id"), "actions")
+
+
 @utc_job
 def session_action_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every (user, action) occurrence count over the staged sessions."""
-    sessions = read_collection(spark, source_dir, "UserSessions")
-    return action_counts(sessions.transform(STAGE_RECIPES["UserSessions"]))
+    return action_counts(_sessions_with_lists(spark, source_dir))
 
 
 @utc_job
 def session_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per action occurrence of the staged sessions."""
-    sessions = read_collection(spark, source_dir, "UserSessions")
-    return explode_session_actions(sessions.transform(STAGE_RECIPES["UserSessions"]))
+    return explode_session_actions(_sessions_with_lists(spark, source_dir))
 
 
 @utc_job
@@ -305,14 +365,15 @@ def export_session_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def jdbc_roundtrip_users(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
     """Replace ``stage."Users"`` over JDBC with the staged users; read it back split.
 
-    The read runs one task per last hex digit of ``_id``. Without ``url`` an
+    The read runs one task per range of ``_id``. Without ``url`` an
     in-memory embedded database of this JVM is used (valid for single-JVM
     sessions only).
     """
-    url = url or f"jdbc:derby:memory:martline_{uuid.uuid4().hex[:12]};create=true"
+    url = url or _embedded_database()
     users = read_collection(spark, source_dir, "Users").transform(STAGE_RECIPES["Users"])
     table = jdbc.qualified_name(STAGE, "Users")
     # Only the never-null key gets a bounded text type, so it can be compared
     # in the split predicates; the other texts keep the dialect's default.
     jdbc.write_jdbc(users, url, table, createTableColumnTypes="_id VARCHAR(64)")
-    return jdbc.read_jdbc(spark, url, table, predicates=jdbc.last_char_predicates("_id"))
+    ranges = jdbc.key_ranges(jdbc.read_jdbc(spark, url, table), "_id", splits=16)
+    return jdbc.read_jdbc(spark, url, table, predicates=ranges)

@@ -103,12 +103,16 @@ def utc_job(fn: Callable[..., T]) -> Callable[..., T]:
     Months, calendar days and the time texts written to CSV and JSON are all
     defined in UTC, so the job sets the session time zone before it builds
     any plan (time-zone-aware expressions take the zone when they are
-    resolved).
+    resolved), and gives the caller's zone back afterwards.
     """
 
     @functools.wraps(fn)
     def run(spark: SparkSession, *args, **kwargs):
+        before = spark.conf.get("spark.sql.session.timeZone")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        return fn(spark, *args, **kwargs)
+        try:
+            return fn(spark, *args, **kwargs)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
 
     return run

@@ -40,6 +40,9 @@ def read_documents(
     read_schema = _text_ids(schema) if ids_as_text else schema
     reader = spark.read.schema(read_schema).options(**options)
     if format == "parquet":
+        missing = set(schema.names) - set(spark.read.options(**options).parquet(source).columns)
+        if missing:
+            raise ValueError(f"{source} lacks the declared column(s) {sorted(missing)}")
         df = reader.parquet(source)
     else:
         df = reader.format(format).load(source) if source else reader.format(format).load()
@@ -140,5 +143,5 @@ def write_documents(df: DataFrame, target: str, format: str = "extended-json", *
 def read_extended_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read extended-JSON documents back into ``schema`` (ids as oid structs)."""
     raw_schema = T.StructType([T.StructField(f.name, _extended_type(f.dataType)) for f in schema.fields])
-    raw = spark.read.schema(raw_schema).option("mode", "PERMISSIVE").json(path)
+    raw = spark.read.schema(raw_schema).option("mode", "PERMISSIVE").option("timeZone", "UTC").json(path)
     return raw.select(*[_from_extended(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])

@@ -20,6 +20,13 @@ ZONED_OR_PLAIN_TIME = "yyyy-MM-dd HH:mm:ss[ Z z]"
 PLAIN_TIME = "yyyy-MM-dd HH:mm:ss"
 ZONED_TIME = "yyyy-MM-dd HH:mm:ss Z z"
 
+# Ends each record of a text folder: still one line each for values without line
+# breaks, and told apart from a line break inside a value.
+TEXT_END = "\x1e\n"
+
+# What the reader turns a quoted empty text into, to tell it from a null.
+_EMPTY = "\x1eempty\x1e"
+
 
 def read_csv(
     spark: SparkSession,
@@ -27,21 +34,35 @@ def read_csv(
     schema: T.StructType,
     timestamp_format: str = ZONED_OR_PLAIN_TIME,
     header: bool = False,
+    multi_line: bool = True,
+    line_end: str | None = "\n",
     **options: str,
 ) -> DataFrame:
     """Typed CSV: declared schema, permissive parsing, optional header line.
 
-    Empty fields read as null; a quoted empty text (``""``) does too, since
-    the reader's null marker is the empty string.
+    Empty fields read as null, quoted ones (``""``) as empty text. Quoted texts
+    may hold line breaks; files are then read by one task each, as gzipped ones
+    are anyway. Very large plain files without such texts are split when
+    ``multi_line`` is off. Lines end with ``line_end``; None finds out how, but
+    then a lone ``\\r`` inside a text may read as ``\\n``.
     """
-    return (
+    if line_end:
+        options = {"lineSep": line_end, **options}
+    rows = (
         spark.read.schema(schema)
         .option("header", str(header).lower())
         .option("timestampFormat", timestamp_format)
+        .option("timeZone", "UTC")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", str(multi_line).lower())
+        .option("emptyValue", _EMPTY)
         .options(**options)
         .csv(path)
     )
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[
+        F.when(rows[n] == _EMPTY, "").otherwise(rows[n]).alias(n) if n in texts else rows[n] for n in schema.names
+    ])
 
 
 def write_csv(
@@ -63,6 +84,7 @@ def write_csv(
         out.write.mode("overwrite")
         .option("header", str(header).lower())
         .option("timestampFormat", timestamp_format)
+        .option("timeZone", "UTC")
         # Write texts as stored: the writer would otherwise trim them.
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -82,10 +104,10 @@ def csv_data_lines(spark: SparkSession, path: str, header_line: str | None = Non
 
 
 def append_text(df: DataFrame, path: str, column: str = "value") -> None:
-    """Append one line per value of the single text ``column``."""
-    df.select(column).write.mode("append").text(path)
+    """Append one record per value of the single text ``column``."""
+    df.select(column).write.mode("append").option("lineSep", TEXT_END).text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text folder as ``value``."""
-    return spark.read.text(path)
+    """The records of a text folder, as ``append_text`` ends them, as ``value``."""
+    return spark.read.option("lineSep", TEXT_END).text(path)

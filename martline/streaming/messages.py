@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from martline.operators.fraud import filter_flagged, sender_totals
 from martline.schemas import TOPIC_MESSAGES, TRANSACTIONS
+from martline.sources.files import TEXT_END
 from martline.sources.topic import message_values
+from martline.sources.versions import replace_table
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -65,7 +67,9 @@ def drain_batches(stream: DataFrame, fn: BatchWriter, checkpoint: str) -> None:
 
 
 def archive_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """The consumer job: one text line per non-null message value, appended.
+    """The consumer job: one text record per non-null message value, appended.
+
+    Records end as ``read_text`` expects, so line breaks inside values survive.
 
     The file sink records each committed batch in its metadata log, so files
     of a batch that failed midway are never read as part of the archive and a
@@ -73,7 +77,7 @@ def archive_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
     """
     query = (
         message_values(stream)
-        .writeStream.format("text")
+        .writeStream.format("text").option("lineSep", TEXT_END)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(path)
@@ -109,51 +113,38 @@ def decode_transactions(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def fraud_stats_stream(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def fraud_stats_stream(stream: DataFrame) -> DataFrame:
     """Streaming fraud statistics over a topic stream of transaction JSON.
 
     A transaction id delivered in several messages counts once. Redeliveries
     repeat the same value, so only fraudulent transactions need to be
     remembered: the flag is applied before de-duplication, which keeps the
-    state (and the shuffle in front of it) to the fraudulent share. By
-    default Spark keeps every such id in the (disk-backed) state store,
-    partitioned by id: exact, with state that grows with the number of
-    distinct fraudulent transactions. With ``redelivery_horizon`` (such as
-    ``"7 days"``) ids are only remembered that long after the broker time of
-    their message, bounding the state; a redelivery arriving later than the
-    horizon would then count again.
+    state (and the shuffle in front of it) to the fraudulent share. Every such
+    id stays in the (disk-backed) state store, partitioned by id, so a message
+    counts however late it comes.
     """
-    values = stream.select(F.col("value").cast("string").alias("value"), "timestamp").where(
-        F.col("value").isNotNull()
-    )
-    frauds = filter_flagged(decode_transactions(values, ("value", "timestamp")), "is_fraud").select(
-        "transaction_id", "user_id", "amount", "timestamp",
+    values = message_values(stream)
+    frauds = filter_flagged(decode_transactions(values, ("value",)), "is_fraud").select(
+        "transaction_id", "user_id", "amount",
         # A message without an id is recognised as a redelivery by its exact text.
         F.when(F.col("transaction_id").isNull(), F.col("value")).alias("_same_text"),
     )
-    keys = ["transaction_id", "_same_text"]
-    if redelivery_horizon:
-        frauds = frauds.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(keys)
-    else:
-        frauds = frauds.dropDuplicates(keys)
-    return sender_totals(frauds)
+    return sender_totals(frauds.dropDuplicates(["transaction_id", "_same_text"]))
 
 
-def write_fraud_stats_stream(
-    stream: DataFrame, path: str, checkpoint: str, redelivery_horizon: str | None = None
-) -> None:
-    """Run the streaming fraud statistics until drained; replace ``path``.
+def write_fraud_stats_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Run the streaming fraud statistics until drained; replace the table at ``path``.
 
-    Each batch emits the complete result table, which replaces the Parquet
-    folder at ``path``; re-running a batch after a failure rewrites the same
+    Each batch emits the complete result table as a new version, which
+    ``sources.versions.read_table`` reads once it is complete; re-running a batch after a failure rewrites the same
     rows, and the state restored from the checkpoint keeps a restart from
     counting any transaction twice.
     """
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_table(batch, path)
 
     query = (
-        fraud_stats_stream(stream, redelivery_horizon).writeStream.outputMode("complete")
+        fraud_stats_stream(stream).writeStream.outputMode("complete")
         .foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

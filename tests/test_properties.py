@@ -94,7 +94,7 @@ def test_keep_first_matches_python(spark, rows):
 
 
 @SETTINGS
-@given(st.lists(st.one_of(st.none(), st.text(alphabet='ab ,"\\\'x;|é€', max_size=6)), min_size=1, max_size=12))
+@given(st.lists(st.one_of(st.none(), st.text(alphabet='ab ,"\\\'x;|é€\n\r', max_size=6)), min_size=1, max_size=12))
 def test_csv_round_trip_keeps_texts(spark, currencies):
     import datetime as dt
 
@@ -107,5 +107,5 @@ def test_csv_round_trip_keeps_texts(spark, currencies):
     path = run_folder(spark, "csv-prop")
     write_csv(df, path, header=False, timestamp_format=ZONED_TIME, compression="gzip")
     back = {r[0]: r[3] for r in read_transactions_csv(spark, path).collect()}
-    # Commas, quotes, padding and non-ASCII survive; an empty text reads back as null.
-    assert back == {i: (None if c == "" else c) for i, c in enumerate(currencies)}
+    # Commas, quotes, padding, line breaks, non-ASCII and empty texts survive.
+    assert back == dict(enumerate(currencies))

@@ -60,7 +60,7 @@ def test_session_documents_round_trip(spark, data_dir):
 def test_jdbc_split_read_gives_each_row_once(spark, data_dir):
     source = f"{data_dir}/odd"
     back = warehouse.jdbc_roundtrip_users(spark, source)
-    assert back.rdd.getNumPartitions() == 17
+    assert back.rdd.getNumPartitions() == 16
     staged = warehouse.read_collection(spark, source, "Users").transform(warehouse.STAGE_RECIPES["Users"])
     assert spark_rows(back) == spark_rows(staged)
 
@@ -94,11 +94,12 @@ def test_text_ids_are_normalized_to_oid_structs(spark, scratch):
     assert got["r2"] is None and got["r3"] == []
 
 
-def test_jdbc_numeric_and_suffix_splits_read_each_row_once(spark, data_dir):
+def test_jdbc_numeric_and_key_splits_read_each_row_once(spark, data_dir):
     import uuid
 
     from martline.plans import payments
     from martline.sources import jdbc
+    from martline.sources.tables import JdbcStore
 
     url = f"jdbc:derby:memory:splits_{uuid.uuid4().hex[:8]};create=true"
     txs = payments.read_transactions(spark, f"{data_dir}/odd").repartition(6)
@@ -110,8 +111,9 @@ def test_jdbc_numeric_and_suffix_splits_read_each_row_once(spark, data_dir):
     assert spark_rows(by_range) == spark_rows(txs)
 
     users = warehouse.read_collection(spark, f"{data_dir}/odd", "Users").transform(warehouse.STAGE_RECIPES["Users"])
-    users_table = jdbc.qualified_name("stage", "Users")
-    jdbc.write_jdbc(users, url, users_table, createTableColumnTypes="_id VARCHAR(64)")
-    by_suffix = jdbc.read_jdbc(spark, url, users_table, predicates=jdbc.last_char_predicates("_id", width=2))
-    assert by_suffix.rdd.getNumPartitions() == 257
-    assert spark_rows(by_suffix) == spark_rows(users)
+    store = JdbcStore(spark, url)
+    for _ in range(2):  # the second time it replaces a table
+        store.replace("stage", "Users", users)
+    back = store.read("stage", "Users")
+    assert back.rdd.getNumPartitions() == 16
+    assert spark_rows(back) == spark_rows(users)

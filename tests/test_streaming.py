@@ -16,14 +16,15 @@ from martline.streaming.messages import (
     write_fraud_stats_stream,
 )
 from martline.sources.files import append_text, read_text
+from martline.sources.versions import read_table
 from martline.sources.topic import message_values, publish_messages, read_topic
 
 TOPIC = "payments"
 
 
-def _deliver(spark, location, values, first_offset):
+def _deliver(spark, location, values, first_offset, day=1):
     rows = [
-        (None, None if v is None else v.encode(), TOPIC, 0, first_offset + i, dt.datetime(2026, 1, 1), 0)
+        (None, None if v is None else v.encode(), TOPIC, 0, first_offset + i, dt.datetime(2026, 1, day), 0)
         for i, v in enumerate(values)
     ]
     spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(location)
@@ -79,7 +80,7 @@ def test_stream_fraud_stats_restart_counts_each_transaction_once(spark, scratch)
     # Redelivery of id 1, a new fraud row and a fraud row without an amount.
     _deliver(spark, topic, [_tx(1, 7, 100, True), _tx(5, 8, 9, True), _tx(6, 9, None, True)], 10)
     write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck)
-    got = {r[0]: (r[1], r[2]) for r in spark.read.parquet(out).collect()}
+    got = {r[0]: (r[1], r[2]) for r in read_table(spark, out).collect()}
     assert got == {7: (2, 70), 8: (1, 9), 9: (1, None)}
 
     batch = fraud_stats(
@@ -116,14 +117,34 @@ def test_topic_stored_as_a_folder(spark, scratch):
     assert [tuple(r) for r in payments.stream_fraud_stats(spark, f"{scratch}/t").collect()] == [(7, 1, 5)]
 
 
-def test_stream_fraud_stats_with_bounded_redelivery_state(spark, scratch):
+def test_late_frauds_count_after_a_restart(spark, scratch):
     topic, out, ck = f"{scratch}/topic", f"{scratch}/stats", f"{scratch}/ck"
-    _deliver(spark, topic, [_tx(1, 7, 100, True), _tx(2, 7, -30, True), _tx(1, 7, 100, True)], 0)
-    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck, redelivery_horizon="1 day")
-    _deliver(spark, topic, [_tx(2, 7, -30, True), _tx(3, 8, 4, True)], 10)
-    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck, redelivery_horizon="1 day")
-    got = {r[0]: (r[1], r[2]) for r in spark.read.parquet(out).collect()}
-    assert got == {7: (2, 70), 8: (1, 4)}
+    _deliver(spark, topic, [_tx(1, 7, 100, True)], 0, day=10)
+    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck)
+    # New transactions, one of them with a much older broker time.
+    _deliver(spark, topic, [_tx(2, 7, -30, True)], 10, day=2)
+    _deliver(spark, topic, [_tx(3, 8, 4, True)], 20, day=11)
+    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck)
+    assert {r[0]: (r[1], r[2]) for r in read_table(spark, out).collect()} == {7: (2, 70), 8: (1, 4)}
+
+
+def test_values_with_line_breaks_stay_whole(spark, scratch):
+    from martline.plans import payments
+
+    values = ["a\nb", "c\rd\r\n", "\n", "", "plain"]
+    _deliver(spark, f"{scratch}/t/topic_messages.parquet", [*values, None], 0)
+    for job in (payments.archive_messages, payments.drain_message_batches):
+        assert sorted(r[0] for r in job(spark, f"{scratch}/t").collect()) == sorted(values)
+
+
+def test_many_files_are_drained_in_several_batches(spark, scratch):
+    topic = f"{scratch}/topic"
+    for i in range(12):
+        _deliver(spark, topic, [str(i)], i)
+    seen = []
+    stream = read_message_stream(spark, TOPIC, topic, max_files_per_trigger=5)
+    drain_batches(stream, lambda batch, _: seen.append(batch.count()), f"{scratch}/ck")
+    assert seen == [5, 5, 2]
 
 
 def test_decode_skips_undecodable_values(spark):

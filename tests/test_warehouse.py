@@ -83,3 +83,60 @@ def test_stage_contracts_same_on_written_and_unwritten_tables(spark, data_dir, s
     violations = {(t, r, c): v for t, r, c, v in direct}
     assert violations[("UserSessions", "type", "actions")] == 1
     assert violations[("EventLogs", "json", "details")] == 0
+
+
+def test_failed_refresh_keeps_the_old_table_and_stops_later_steps(spark, data_dir, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    store, source = _store(spark, scratch), f"{data_dir}/sf0.001"
+    warehouse.daily_refresh(spark, source, store)
+    tables = [("stage", "Users"), ("cleaned", "Users"), ("data_marts", warehouse.ACTIONS_MART)]
+    before = {t: (store.read(*t).count(), store.read(*t).inputFiles()) for t in tables}
+    broken = lambda df: df.select(F.raise_error(F.lit("made to fail")).cast("string").alias("_id"))
+    monkeypatch.setitem(warehouse.STAGE_RECIPES, "Users", broken)
+    with pytest.raises(Exception, match="made to fail"):
+        warehouse.daily_refresh(spark, source, store)
+    assert {t: (store.read(*t).count(), store.read(*t).inputFiles()) for t in tables} == before
+
+
+def test_refresh_from_documents_gives_the_same_tables(spark, data_dir, scratch):
+    from martline.sources.documents import write_documents
+
+    source = f"{data_dir}/odd"
+    for table, (name, _) in warehouse.COLLECTIONS.items():
+        write_documents(warehouse.read_collection(spark, source, table), f"{scratch}/documents/{name}")
+    documents = warehouse.DocumentSource(f"{scratch}/documents", "extended-json")
+    one, two = _store(spark, f"{scratch}/one"), _store(spark, f"{scratch}/two")
+    written = warehouse.daily_refresh(spark, source, one)
+    assert warehouse.daily_refresh(spark, documents, two) == written and len(written) == 20
+    for layer, table, _ in written:
+        a, b = ({str(r) for r in s.read(layer, table).collect()} for s in (one, two))
+        assert a == b
+
+
+def test_missing_column_is_reported(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/shop_users.parquet")
+    with pytest.raises(ValueError, match="lacks the declared column"):
+        warehouse.read_collection(spark, scratch, "Users")
+
+
+def test_jobs_leave_the_time_zone_alone(spark, data_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warehouse.session_actions(spark, f"{data_dir}/sf0.001")
+        assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_transactions_contract_sees_stored_types(spark, scratch):
+    from martline.plans.quality import check_transactions_contract
+
+    # No currency, user_id as int and amount as text.
+    spark.sql("""
+        SELECT 1L AS transaction_id, 2 AS user_id, 'x' AS amount, current_timestamp() AS transaction_date, true AS is_fraud
+    """).write.parquet(f"{scratch}/transactions.parquet")
+    rows = {(r.rule, r.column): r.violations for r in check_transactions_contract(spark, scratch).collect()}
+    assert len(rows) == 13
+    assert {c for (rule, c), n in rows.items() if rule == "type" and n} == {"currency", "user_id", "amount"}
+    assert {c for (rule, c), n in rows.items() if rule == "not_null" and n} == {"currency"}
