@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martline.functions.json_text import encode_messages
@@ -26,7 +27,7 @@ from martline.sources.files import (
     write_csv,
 )
 from martline.sources.topic import folder_and_pattern, message_values, publish_messages, read_topic
-from martline.sources.versions import current_version
+from martline.sources.versions import current_version, read_table, replace_table
 from martline.streaming.messages import (
     archive_stream,
     drain_batches,
@@ -156,6 +157,45 @@ def _read_or_empty(spark: SparkSession, read, schema: T.StructType) -> DataFrame
 TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
 
 
+def loaded_transactions(transactions: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per transaction id from the table and the topic, and unreadable messages.
+
+    The table's row wins over messages; of those the latest wins, by time,
+    partition and offset. Messages without a readable id are returned apart, as
+    ``(partition, offset, value)``; null values are skipped.
+    """
+    values = messages.where("value IS NOT NULL").select(
+        F.col("value").cast("string").alias("value"), "timestamp", "partition", "offset"
+    )
+    parsed = values.withColumn("t", F.from_json("value", TRANSACTIONS, {"mode": "PERMISSIVE"}))
+    unreadable = parsed.where("t.transaction_id IS NULL").select("partition", "offset", "value")
+    source = ("from_table", "timestamp", "partition", "offset")
+    stored = transactions.select(
+        F.struct(*TRANSACTION_COLUMNS).alias("t"), F.lit(True).alias("from_table"),
+        F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+    )
+    sent = parsed.where("t.transaction_id IS NOT NULL").select("t", F.lit(False).alias("from_table"), *source[1:])
+    winner = F.max(F.struct(*source, "t")).alias("last")
+    rows = stored.unionByName(sent).groupBy(F.col("t.transaction_id").alias("id")).agg(winner)
+    return rows.select("last.t.*"), unreadable
+
+
+@utc_job
+def load_transactions_table(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the transactions table from exported rows and the topic together.
+
+    Replaces the tables ``transactions`` and ``unreadable_messages`` below
+    ``root`` (a new folder by default) and returns the first.
+    """
+    root = root or run_folder(spark, "payments")
+    folder, pattern = _topic_messages(spark, source_dir)
+    messages = read_topic(spark, TOPIC, folder, file_pattern=pattern)
+    loaded, unreadable = loaded_transactions(read_transactions(spark, source_dir), messages)
+    replace_table(unreadable, f"{root}/unreadable_messages")
+    replace_table(loaded, f"{root}/transactions")
+    return read_table(spark, f"{root}/transactions")
+
+
 @utc_job
 def archive_messages(
     spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +63,50 @@ def check_stage_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     staging recipes' output directly: one scan per collection, nothing written.
     """
     return check_layer_contracts({t: staged(spark, source_dir, t) for t in TABLES})
+
+
+# Each reference of the staged tables: table, column, the ids in it, and the
+# table that they point at.
+REFERENCES = [
+    *[(t, "user_id", "user_id", "Users") for t in ("UserSessions", "SupportTickets", "SearchQueries", "ModerationQueue")],
+    ("EventLogs", "details.user_id", "get_json_object(details, '$.user_id')", "Users"),
+    *[(t, "product_id", "product_id", "Products") for t in ("ProductPriceHistory", "ModerationQueue")],
+    ("UserRecommendations", "recommended_products", "explode(recommended_products)", "Products"),
+]
+
+
+def reference_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each reference: ids in it, and how many of them exist nowhere.
+
+    Ids are counted before the join, so one that many rows name is one row in
+    it. Nulls are no ids.
+    """
+    counted = reduce(DataFrame.unionByName, [
+        tables[table].select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.lit(parent).alias("referenced_table"), F.expr(ids).alias("id"),
+        )
+        for table, column, ids, parent in REFERENCES
+    ]).where("id IS NOT NULL").groupBy("table_name", "column_name", "referenced_table", "id").count()
+    known = reduce(DataFrame.unionByName, [
+        tables[parent].select(F.lit(parent).alias("referenced_table"), F.col("_id").alias("id")).distinct()
+        for parent in ("Users", "Products")
+    ]).withColumn("exists", F.lit(True))
+    # Every reference has a row, also one without any ids.
+    none = counted.sparkSession.createDataFrame(
+        [(t, c, p, 0, 0) for t, c, _, p in REFERENCES],
+        "table_name string, column_name string, referenced_table string, reference_count long, orphan_count long",
+    )
+    found = counted.join(known, ["referenced_table", "id"], "left").select(
+        "table_name", "column_name", "referenced_table", F.col("count").alias("reference_count"),
+        F.when(F.col("exists").isNull(), F.col("count")).otherwise(0).alias("orphan_count"),
+    )
+    return found.unionByName(none).groupBy("table_name", "column_name", "referenced_table").agg(
+        F.sum("reference_count").alias("reference_count"), F.sum("orphan_count").alias("orphan_count")
+    )
+
+
+@utc_job
+def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User and product ids of the staged tables that point at nothing: eight rows."""
+    return reference_counts({t: staged(spark, source_dir, t) for t in TABLES})

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martline.operators.cleaning import CLEAN_RULES
+from martline.operators.customer_marts import ACTIVITIES, price_periods, product_stats, support_backlog, user_activity
 from martline.operators.dedupe import dedupe_reviews
 from martline.operators.marts import (
     action_counts,
@@ -353,6 +354,36 @@ def first_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def _mart_job(mart: str, tables: Iterable[str], build: Callable[[dict[str, DataFrame]], DataFrame]):
+    """A job that stages and cleans ``tables``, then replaces one mart built from them."""
+    @utc_job
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        store, names = new_store(spark), list(tables)
+        replicate_tables(spark, source_dir, store, names, count=False)
+        clean_tables(store, names, count=False)
+        store.replace(MARTS, mart, build({t: store.read(CLEANED, t) for t in names}))
+        return store.read(MARTS, mart)
+
+    job.__name__ = mart
+    job.__doc__ = build.__doc__
+    return job
+
+
+dm_user_activity = _mart_job("dm_user_activity", ["Users", *ACTIVITIES], user_activity)
+dm_product_stats = _mart_job(
+    "dm_product_stats", ["Products", "ProductPriceHistory", "ModerationQueue", "UserRecommendations"], product_stats
+)
+dm_support_backlog = _mart_job(
+    "dm_support_backlog", ["SupportTickets"], lambda tables: support_backlog(tables["SupportTickets"])
+)
+
+
+@utc_job
+def product_price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each product had which price."""
+    return price_periods(read_collection(spark, source_dir, "ProductPriceHistory"))
+
+
 @utc_job
 def export_session_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the sessions as extended-JSON documents and read them back."""

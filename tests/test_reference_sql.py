@@ -33,6 +33,13 @@ CASES = [
     (warehouse.session_actions, "session_actions"),
     (warehouse.dm_support_tickets_status, "tickets_by_month_status"),
     (warehouse.first_reviews, "first_reviews"),
+    (warehouse.dm_user_activity, "user_activity"),
+    (warehouse.dm_product_stats, "product_stats"),
+    (warehouse.dm_support_backlog, "support_backlog"),
+    (warehouse.product_price_periods, "price_periods"),
+    (warehouse.warehouse_refresh_jdbc, "daily_refresh_report"),
+    (quality.check_references, "reference_counts"),
+    (payments.load_transactions_table, "loaded_transactions"),
     (warehouse.export_session_documents, "session_documents"),
     (warehouse.jdbc_roundtrip_users, "staged_users"),
     (payments.fraud_stats_job, "fraud_stats"),
