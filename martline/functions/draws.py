@@ -21,7 +21,10 @@ def draw(seed: int, field: str, *keys: str | Column) -> Column:
 
 
 def draw_int(seed: int, field: str, lo: int | Column, hi: int | Column, *keys: str | Column) -> Column:
-    """An integer in ``[lo, hi]`` (inclusive), uniform up to 2^-64 bias."""
+    """An integer in ``[lo, hi]`` (inclusive), uniform up to 2^-64 bias.
+
+    Drawn for each ``id`` unless other keys are given.
+    """
     lo_c = F.lit(lo) if isinstance(lo, int) else lo
     hi_c = F.lit(hi) if isinstance(hi, int) else hi
-    return (lo_c + F.pmod(draw(seed, field, *keys), (hi_c - lo_c + 1).cast("long"))).cast("long")
+    return (lo_c + F.pmod(draw(seed, field, *(keys or ("id",))), (hi_c - lo_c + 1).cast("long"))).cast("long")

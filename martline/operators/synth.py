@@ -3,15 +3,15 @@
 Rows are numbered by ``spark.range`` and every random choice is a hash draw
 of ``(seed, field, row id)`` (``martline.functions.draws``), so the output
 depends only on the sizes, the seed and ``as_of``, never on partitioning.
-References between collections are drawn as dense parent indexes and
-resolved by equi-joins against an indexed copy of the parent ids.
+References are drawn as row numbers of the parent. A generated parent's id
+follows from its row number, so references between generated collections are
+computed in place; only those to a given parent table need a join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +21,6 @@ from martline.functions.draws import draw, draw_int
 from martline.operators.dedupe import keep_first
 from martline.session import shared_root
 
-# Parent-index tables up to this many rows (about 40 MB of ids and indexes)
-# are broadcast to the join; the row count is known exactly when the index is
-# built, so the bound is checked. Larger indexes are joined by a shuffle on the
-# drawn index, which is uniform and so free of hot keys.
-BROADCAST_INDEX_ROWS = 500_000
-
 # ----------------------------------------------------------------- value lists
 # Value domains of the generated documents: the shop's session actions, phone
 # brands, desktop systems, site pages, ticket statuses and issue types, search
@@ -150,55 +144,25 @@ def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> tuple[DataFr
     return tagged.select(F.col(key), (offset + local).cast("long").alias(index_col)), total
 
 
-def _sized_for_join(index: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(index) if rows <= BROADCAST_INDEX_ROWS else index
-
-
-@dataclass(frozen=True)
-class ParentIndex:
-    """Distinct parent keys numbered 0..size-1 (``key``, ``_pidx``)."""
-
-    table: DataFrame
-    key: str
-    size: int
-
-    def lookup(self, out: str) -> DataFrame:
-        """``(_pidx, out)``, broadcast when the exact size is small enough."""
-        return _sized_for_join(self.table.select("_pidx", F.col(self.key).alias(out)), self.size)
-
-
-def index_parents(parents: DataFrame, parent_key: str) -> ParentIndex:
-    """Index an arbitrary parent table (sorted distinct keys, checkpointed)."""
-    table, size = dense_index(parents, parent_key, "_pidx")
-    return ParentIndex(table, parent_key, size)
-
-
-def numbered_parents(parents: DataFrame, row_number: str, parent_key: str, size: int) -> ParentIndex:
-    """Index parents that already carry a dense row number 0..size-1.
-
-    Generated tables are numbered by ``spark.range``, so their numbers are a
-    ready-made, partition-independent index: no sort or checkpoint needed.
-    """
-    table = parents.select(F.col(row_number).cast("long").alias("_pidx"), F.col(parent_key))
-    return ParentIndex(table, parent_key, size)
+def parent_number(seed: int, field: str, size: int, key: str | Column = "id") -> Column:
+    """The row number of a parent out of ``size``, drawn uniformly with replacement."""
+    if size == 0:
+        raise ValueError("no parents to draw from")
+    return F.pmod(draw(seed, field, key), F.lit(size))
 
 
 def sample_foreign_key(
-    children: DataFrame, parents: DataFrame | ParentIndex, parent_key: str, seed: int,
+    children: DataFrame, parents: DataFrame, parent_key: str, seed: int,
     row_id: str = "row_id", out: str = "parent_id", field: str = "parent",
 ) -> DataFrame:
     """Give each child row a parent drawn uniformly with replacement.
 
     The draw depends on ``(seed, field, row_id)`` only, so the result is the
     same for any partitioning; the join key is uniform, so no task is hot.
-    ``parents`` may be an already built ``ParentIndex`` to share one index
-    among several references.
     """
-    index = parents if isinstance(parents, ParentIndex) else index_parents(parents, parent_key)
-    if index.size == 0:
-        raise ValueError("no parents to draw from")
-    drawn = children.withColumn("_pidx", F.pmod(draw(seed, field, F.col(row_id)), F.lit(index.size)))
-    return drawn.join(index.lookup(out), "_pidx").drop("_pidx")
+    index, size = dense_index(parents, parent_key, "_pidx")
+    drawn = children.withColumn("_pidx", parent_number(seed, field, size, row_id))
+    return drawn.join(index.withColumnRenamed(parent_key, out), "_pidx").drop("_pidx")
 
 
 def coprime_step(m: int, seed: int) -> int:
@@ -211,25 +175,30 @@ def coprime_step(m: int, seed: int) -> int:
     return a
 
 
+def unique_number(seed: int, n: int, size: int, key: str | Column = "id") -> Column:
+    """A different parent number out of ``size`` for each of the row ids 0..n-1.
+
+    Row i gets ``(a * i + b) mod size`` with ``a`` coprime to ``size``: a
+    bijection, so no parent repeats (though it is not a uniform shuffle).
+    """
+    if n > size:
+        raise ValueError(f"{n} rows need distinct parents but only {size} exist")
+    a, b = coprime_step(size, seed), (seed * 40503 + 11) % max(size, 1)
+    row = (F.col(key) if isinstance(key, str) else key).cast("decimal(38,0)")
+    return F.pmod(F.lit(a).cast("decimal(38,0)") * row + F.lit(b), F.lit(max(size, 1))).cast("long")
+
+
 def assign_unique_key(
-    children: DataFrame, n: int, parents: DataFrame | ParentIndex, parent_key: str, seed: int,
+    children: DataFrame, n: int, parents: DataFrame, parent_key: str, seed: int,
     row_id: str = "row_id", out: str = "parent_id",
 ) -> DataFrame:
     """Give each of the ``n`` child rows (ids 0..n-1) a different parent.
 
-    Row i gets the parent at index ``(a * i + b) mod m`` with ``a`` coprime
-    to ``m``: a bijection of 0..m-1, so no parent repeats (though it is not a
-    uniform shuffle). Fails before producing anything when ``n > m``.
+    Fails before producing anything when there are too few parents.
     """
-    index = parents if isinstance(parents, ParentIndex) else index_parents(parents, parent_key)
-    m = index.size
-    if n > m:
-        raise ValueError(f"{n} rows need distinct parents but only {m} exist")
-    a, b = coprime_step(m, seed), (seed * 40503 + 11) % max(m, 1)
-    pos = F.pmod(
-        F.lit(a).cast("decimal(38,0)") * F.col(row_id).cast("decimal(38,0)") + F.lit(b), F.lit(m)
-    ).cast("long")
-    return children.withColumn("_pidx", pos).join(index.lookup(out), "_pidx").drop("_pidx")
+    index, size = dense_index(parents, parent_key, "_pidx")
+    numbered = children.withColumn("_pidx", unique_number(seed, n, size, row_id))
+    return numbered.join(index.withColumnRenamed(parent_key, out), "_pidx").drop("_pidx")
 
 
 def derive_end_time(
@@ -251,9 +220,34 @@ def _oid(collection: str, created: Column) -> Column:
     return F.struct(object_id(collection, created).alias("oid"))
 
 
-def _stored(seed: int, field: str, event: Column) -> Column:
+def _stored(seed: int, field: str, event: Column, key: str | Column = "id") -> Column:
     """When a document was stored: minutes after its event."""
-    return event + F.make_dt_interval(mins=draw_int(seed, field, 0, 30).cast("int"))
+    return event + F.make_dt_interval(mins=draw_int(seed, field, 0, 30, key).cast("int"))
+
+
+_YEAR = 365 * 86400
+
+
+def registration(seed: int, number: str | Column = "id") -> Column:
+    """When the user of that row number registered."""
+    return random_time(seed, "registration", F.lit(datetime(2022, 1, 1)).cast("timestamp"), _YEAR - 1, number)
+
+
+def user_id(seed: int, number: str | Column = "id") -> Column:
+    return object_id("Users", _stored(seed, "u_st", registration(seed, number), number), number)
+
+
+def creation(seed: int, number: str | Column = "id") -> Column:
+    """When the product of that row number was created."""
+    return random_time(seed, "created", F.lit(datetime(2023, 1, 1)).cast("timestamp"), 160 * 86400, number)
+
+
+def product_id(seed: int, number: str | Column = "id") -> Column:
+    return object_id("Products", _stored(seed, "p_st", creation(seed, number), number), number)
+
+
+def product_name(seed: int, number: str | Column = "id") -> Column:
+    return F.initcap(F.concat(pick(SYLLABLES, seed, "pn1", number), pick(SYLLABLES, seed, "pn2", number)))
 
 
 def synthesize_collections(
@@ -262,18 +256,16 @@ def synthesize_collections(
     """The nine linked collections with the document store's schemas.
 
     ``sizes`` gives the number of documents per collection (reviews before
-    de-duplication). Users, products and their ids are generated first;
-    every reference is drawn from them, price histories take distinct
-    products and repeated (user, product) reviews keep the first generated.
+    de-duplication). Every reference is drawn from the generated users and
+    products, price histories take distinct products and repeated (user,
+    product) reviews keep the first generated.
     """
     now = F.lit(as_of).cast("timestamp")
     y2022 = F.lit(datetime(2022, 1, 1)).cast("timestamp")
-    y2023 = F.lit(datetime(2023, 1, 1)).cast("timestamp")
-    year = 365 * 86400
 
     users = _ids(spark, sizes["Users"]).select(
         "id",
-        random_time(seed, "registration", y2022, year - 1).alias("registration_date"),
+        registration(seed).alias("registration_date"),
         F.initcap(F.concat(pick(SYLLABLES, seed, "fn1"), pick(SYLLABLES, seed, "fn2"))).alias("first_name"),
         F.initcap(F.concat(pick(SYLLABLES, seed, "ln1"), pick(SYLLABLES, seed, "ln2"), pick(SYLLABLES, seed, "ln3"))).alias("last_name"),
     )
@@ -287,8 +279,7 @@ def synthesize_collections(
         (draw_int(seed, "fmt", 0, 3) + 1).cast("int"),
     )
     users = users.select(
-        "id",
-        _oid("Users", _stored(seed, "u_st", F.col("registration_date"))).alias("_id"),
+        F.struct(user_id(seed).alias("oid")).alias("_id"),
         "first_name", "last_name",
         F.lower(F.concat_ws("", F.col("first_name"), F.lit("."), F.col("last_name"), F.lit("@"), pick(MAIL_DOMAINS, seed, "dom"))).alias("email"),
         F.concat(F.lit("1"), F.left(phone_number, draw_int(seed, "cut", 12, 16).cast("int"))).alias("phone"),
@@ -296,36 +287,18 @@ def synthesize_collections(
     )
 
     products = _ids(spark, sizes["Products"]).select(
-        "id",
-        random_time(seed, "created", F.lit(datetime(2023, 1, 1)).cast("timestamp"), 160 * 86400).alias("creation_date"),
-    ).select(
-        "id",
-        _oid("Products", _stored(seed, "p_st", F.col("creation_date"))).alias("_id"),
-        F.initcap(F.concat(pick(SYLLABLES, seed, "pn1"), pick(SYLLABLES, seed, "pn2"))).alias("name"),
+        F.struct(product_id(seed).alias("oid")).alias("_id"),
+        product_name(seed).alias("name"),
         words(seed, "pdesc", 500, 80).alias("description"),
         draw_int(seed, "stock", 1, 10000).cast("int").alias("stock_quantity"),
-        "creation_date",
-    )
-    user_index = numbered_parents(
-        users.select("id", F.col("_id.oid").alias("uid")), "id", "uid", sizes["Users"]
+        creation(seed).alias("creation_date"),
     )
-    product_index = numbered_parents(
-        products.select("id", F.col("_id.oid").alias("pid")), "id", "pid", sizes["Products"]
-    )
-    users, products = users.drop("id"), products.drop("id")
-
-    def with_user(df: DataFrame, field: str, out: str = "user_oid") -> DataFrame:
-        return sample_foreign_key(
-            df.withColumnRenamed("id", "row_id"), user_index, "uid", seed, field=field, out=out
-        ).withColumnRenamed("row_id", "id")
 
-    def with_product(df: DataFrame, field: str, out: str = "product_oid") -> DataFrame:
-        return sample_foreign_key(
-            df.withColumnRenamed("id", "row_id"), product_index, "pid", seed, field=field, out=out
-        ).withColumnRenamed("row_id", "id")
+    def with_user(df: DataFrame, field: str) -> DataFrame:
+        return df.withColumn("user_oid", user_id(seed, parent_number(seed, field, sizes["Users"])))
 
     sessions = with_user(_ids(spark, sizes["UserSessions"]), "session_user").withColumn(
-        "start_time", random_time(seed, "s_start", y2022, year - 1)
+        "start_time", random_time(seed, "s_start", y2022, _YEAR - 1)
     )
     sessions = sessions.select(
         _oid("UserSessions", _stored(seed, "s_st", F.col("start_time"))).alias("_id"),
@@ -340,9 +313,9 @@ def synthesize_collections(
     )
 
     n_hist = sizes["ProductPriceHistory"]
-    history = assign_unique_key(
-        _ids(spark, n_hist).withColumnRenamed("id", "row_id"), n_hist, product_index, "pid", seed, out="product_oid"
-    ).withColumnRenamed("row_id", "id")
+    history = _ids(spark, n_hist).withColumn(
+        "product_oid", product_id(seed, unique_number(seed, n_hist, sizes["Products"]))
+    )
     first_change = now - F.make_dt_interval(days=F.lit(365))
     changes = F.transform(
         F.sequence(F.lit(1), draw_int(seed, "n_changes", 4, 19).cast("int")),
@@ -379,18 +352,15 @@ def synthesize_collections(
         "end_date",
     )
 
-    recs = _recommendations(spark, sizes["UserRecommendations"], product_index, seed, now)
+    recs = _recommendations(spark, sizes["UserRecommendations"], sizes["Products"], seed, now)
 
     search = with_user(_ids(spark, sizes["SearchQueries"]), "search_user")
-    search = with_product(search, "search_product").join(
-        _sized_for_join(products.select(F.col("_id.oid").alias("product_oid"), F.col("name").alias("_pname")), sizes["Products"]),
-        "product_oid",
-    )
+    searched = product_name(seed, parent_number(seed, "search_product", sizes["Products"]))
     searched_at = random_time(seed, "q_at", now - F.make_dt_interval(days=F.lit(180)), 180 * 86400)
     search = search.select(
         _oid("SearchQueries", searched_at).alias("_id"),
         F.struct(F.col("user_oid").alias("oid")).alias("user_id"),
-        F.concat(words(seed, "qtext", 20, 4), F.left(F.col("_pname"), F.lit(10))).alias("query_text"),
+        F.concat(words(seed, "qtext", 20, 4), F.left(searched, F.lit(10))).alias("query_text"),
         draw_int(seed, "resp_ms", 30, 3000).cast("int").alias("timestamp"),
         sample_subset(SEARCH_FILTERS, 2, 2, seed, "filters").alias("filters"),
         draw_int(seed, "results", 5, max(sizes["Products"], 5)).cast("int").alias("results_count"),
@@ -406,8 +376,8 @@ def synthesize_collections(
         F.struct(F.struct(F.col("user_oid").alias("oid")).alias("user"), words(seed, "edesc", 30, 5).alias("description")).alias("details"),
     )
 
-    reviews = with_product(with_user(_ids(spark, sizes["ModerationQueue"]), "review_user"), "review_product")
-    reviews = reviews.withColumns({
+    reviews = with_user(_ids(spark, sizes["ModerationQueue"]), "review_user").withColumns({
+        "product_oid": product_id(seed, parent_number(seed, "review_product", sizes["Products"])),
         "moderation_status": pick(REVIEW_STATUSES, seed, "r_status"),
         "submitted_at": now - F.make_dt_interval(days=F.lit(180)) + F.make_dt_interval(days=draw_int(seed, "r_day", 1, 180).cast("int")),
     })
@@ -444,23 +414,15 @@ def synthesize_collection(
     return synthesize_collections(spark, sizes, seed, as_of)[name]
 
 
-def _recommendations(spark: SparkSession, n: int, products: ParentIndex, seed: int, now: Column) -> DataFrame:
-    """Ten distinct products per list: indexes ``start + j * step`` (mod m)
-    with ``9 * step < m``, resolved against the product index by one join."""
-    m = products.size
-    per_list = min(10, m)
-    max_step = max(1, (m - 1) // 9)
-    slots = _ids(spark, n).select(
-        "id",
-        F.posexplode(F.sequence(F.lit(0), F.lit(per_list - 1))).alias("slot", "_j"),
-    ).select(
-        "id", "slot",
-        F.pmod(draw_int(seed, "rec_start", 0, m - 1) + F.col("_j") * draw_int(seed, "rec_step", 1, max_step), F.lit(m)).alias("_pidx"),
-    )
-    picked = slots.join(products.lookup("pid"), "_pidx")
-    lists = picked.groupBy("id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("slot", "pid"))), lambda s: F.struct(s.getField("pid").alias("oid"))).alias("recommended_products")
-    )
+def _recommendations(spark: SparkSession, n: int, products: int, seed: int, now: Column) -> DataFrame:
+    """Ten distinct products per list: row numbers ``start + j * step`` (mod
+    ``products``) with ``9 * step`` below it."""
+    start = draw_int(seed, "rec_start", 0, products - 1)
+    step = draw_int(seed, "rec_step", 1, max(1, (products - 1) // 9))
+    lists = _ids(spark, n).withColumn("recommended_products", F.transform(
+        F.sequence(F.lit(0), F.lit(min(10, products) - 1)),
+        lambda j: F.struct(product_id(seed, F.pmod(start + j * step, F.lit(products))).alias("oid")),
+    ))
     updated = now - F.make_dt_interval(days=F.lit(180)) + F.make_dt_interval(days=draw_int(seed, "rec_day", 1, 15).cast("int"))
     return lists.select(
         _oid("UserRecommendations", _stored(seed, "rec_st", updated)).alias("_id"),

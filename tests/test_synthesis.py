@@ -144,3 +144,47 @@ def test_synthesized_collections_run_through_the_warehouse(spark, scratch):
         if rule == "max_length" and column in ("_id", "user_id", "product_id", "currency"):
             assert v == 0, (table, column)
     assert found[("Products", "not_null", "category_id")] == SIZES["Products"]
+
+
+def test_generated_references_need_no_join(spark):
+    for name, df in synthesize_collections(spark, SIZES, 5, dt.datetime(2026, 12, 31)).items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan, name
+
+
+def test_rows_are_drawn_one_by_one(spark):
+    cols = synthesize_collections(spark, SIZES, 5, dt.datetime(2026, 12, 31))
+    distinct = lambda table, column: cols[table].select(column).distinct().count()
+    assert distinct("Users", "phone") == 40
+    assert distinct("UserRecommendations", "recommended_products") > 10
+    assert distinct("SearchQueries", "timestamp") > 40
+
+
+def test_jobs_on_given_parents(spark, data_dir):
+    from martline.plans import synthesis
+
+    source = f"{data_dir}/sf0.001"
+    users = {r[0] for r in spark.read.parquet(f"{source}/shop_users.parquet").select("_id.oid").collect()}
+    rows = synthesis.sample_foreign_key_job(spark, source, n=500).collect()
+    assert sorted(r.row_id for r in rows) == list(range(500)) and {r.parent_id for r in rows} <= users
+    assert len({r.parent_id for r in rows}) > 100
+    unique = synthesis.assign_unique_key_job(spark, source, n=15).collect()
+    assert len({r.parent_id for r in unique}) == len(unique) == 15
+    tickets = spark.read.parquet(f"{source}/support_tickets.parquet")
+    ends = synthesis.derive_end_time_job(spark, source)
+    assert ends.count() == tickets.count()
+    assert ends.where("end_date IS NOT NULL").count() == tickets.where("status = 'Closed' AND created_at IS NOT NULL").count()
+    made = synthesis.synthesize_transactions_job(spark, source)
+    given = spark.read.parquet(f"{source}/transactions.parquet")
+    assert made.count() == given.count()
+    assert made.agg({"transaction_id": "min"}).first()[0] == given.agg({"transaction_id": "max"}).first()[0] + 1
+
+
+def test_generated_collections_as_large_as_the_given_ones(spark, data_dir):
+    from martline.plans import synthesis, warehouse
+
+    source = f"{data_dir}/sf0.001"
+    rows = {r.collection: r for r in synthesis.synthesize_shop_collections_job(spark, source).collect()}
+    assert len(rows) == 9 and all(r.dangling_references == 0 for r in rows.values())
+    for table in set(rows) - {"ModerationQueue"}:
+        assert rows[table].row_count == warehouse.read_collection(spark, source, table).count()
