@@ -7,6 +7,7 @@ Every function takes ``(spark, source_dir)`` and reads
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from martline.llm import exact_dedup, licenses, mixing, packing, page_text, quality_rules, secrets, simhash, token_counts, toxicity
 
 
+#: DuckDB SQL that states the rows of ``exact_copies``.
+EXACT_COPIES_SQL = (Path(__file__).parent / "exact_copies.sql").read_text()
+
 #: Sources weigh 5, 2 and 1 in turn and share half as many words again as there are.
 CORPUS_MIX = mixing.Mix(weights=(5, 2, 1), share=1.5, max_epochs=2)
 
