@@ -7,12 +7,15 @@ survives the loss of any one of them, unlike a machine-local temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -88,13 +91,39 @@ def shared_root(spark: SparkSession) -> str:
         # A single-machine session has no shared file system to name; a
         # private folder of this process stands in for it.
         root = tempfile.mkdtemp(prefix="martline-")
+        _folders.append(root)
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+#: Folders for working tables that this process named, removed when it ends.
+_folders: list[str] = []
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared root for one run of one job."""
-    return f"{shared_root(spark)}/martline/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder below the shared root for one run of one job.
+
+    It holds working tables, which results are read from, and goes when the
+    process ends.
+    """
+    path = f"{shared_root(spark)}/martline/{purpose}-{uuid.uuid4().hex[:12]}"
+    _folders.append(path)
+    return path
+
+
+@atexit.register
+def _remove_working_tables() -> None:
+    gateway = SparkContext._gateway
+    if gateway is None:
+        return
+    try:
+        context = SparkContext._active_spark_context
+        conf = context._jsc.hadoopConfiguration() if context else gateway.jvm.org.apache.hadoop.conf.Configuration()
+        for path in reversed(_folders):
+            folder = gateway.jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+    except (Py4JError, OSError):
+        pass  # the JVM ended first
 
 
 def utc_job(fn: Callable[..., T]) -> Callable[..., T]:

@@ -6,21 +6,16 @@ import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-TABLES = [
-    "shop_users", "user_sessions", "shop_products", "price_history", "support_tickets",
-    "user_recommendations", "search_queries", "event_logs", "moderation_queue",
-    "transactions", "topic_messages", "sensor_readings",
-]
-
-
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """A database with a view of each table in the folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    for table in sorted(Path(source_dir).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     return con
 
 
