@@ -14,6 +14,11 @@ def oid_text(column: str | Column) -> Column:
     return col.getField("oid")
 
 
+def oid_texts(column: str | Column) -> Column:
+    """The hex texts inside an array of id structs; order, length and nulls kept."""
+    return F.transform(F.col(column) if isinstance(column, str) else column, oid_text)
+
+
 def unwrap_ids(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Replace each id struct column by its hex text, keeping column order."""
     return df.withColumns({c: oid_text(c) for c in cols})
@@ -21,7 +26,7 @@ def unwrap_ids(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def unwrap_id_array(df: DataFrame, column: str) -> DataFrame:
     """Array of id structs -> array of hex texts; order, length and nulls kept."""
-    return df.withColumn(column, F.transform(F.col(column), lambda x: x.getField("oid")))
+    return df.withColumn(column, oid_texts(column))
 
 
 def wrap_id(column: str | Column) -> Column:

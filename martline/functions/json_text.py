@@ -26,15 +26,18 @@ def nested_to_json(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: json_text(c) for c in cols})
 
 
+def renamed_struct(fields: Mapping[str, str]) -> Column:
+    """A struct of nested values; ``fields`` maps each new name to a dotted path."""
+    return F.struct(*[F.col(path).alias(name) for name, path in fields.items()])
+
+
 def reshape_struct(df: DataFrame, column: str, fields: Mapping[str, str]) -> DataFrame:
     """Rebuild ``column`` as a struct of renamed nested paths.
 
     ``fields`` maps each new field name to a dotted path; the result is a
     struct even where the source is null, with null fields in that case.
     """
-    return df.withColumn(
-        column, F.struct(*[F.col(path).alias(name) for name, path in fields.items()])
-    )
+    return df.withColumn(column, renamed_struct(fields))
 
 
 def encode_messages(df: DataFrame, cols: Iterable[str], alias: str = "value") -> DataFrame:

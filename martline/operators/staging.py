@@ -13,8 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.functions.ids import oid_text
-from martline.functions.json_text import json_text
+from martline.functions.ids import oid_text, oid_texts
+from martline.functions.json_text import json_text, renamed_struct
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,9 @@ def _column_expr(name: str, spec: StageSpec) -> Column:
     if name in spec.ids:
         expr = oid_text(name)
     elif name in spec.id_arrays:
-        expr = F.transform(F.col(name), lambda x: x.getField("oid"))
+        expr = oid_texts(name)
     elif name in spec.rebuild:
-        expr = F.struct(*[F.col(p).alias(n) for n, p in spec.rebuild[name].items()])
+        expr = renamed_struct(spec.rebuild[name])
     else:
         expr = F.col(name)
     if name in spec.as_json:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.contracts import TRANSACTIONS_CONTRACT, WAREHOUSE_CONTRACTS, check_contract
+from martline.operators.contracts import RULES, TRANSACTIONS_CONTRACT, WAREHOUSE_CONTRACTS, check_contract
 from martline.operators.staging import STAGE_RECIPES
 from martline.plans.warehouse import STAGE, TABLES, read_collection
 from martline.session import utc_job
@@ -36,10 +37,10 @@ def check_users_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_contract(staged(spark, source_dir, "Users"), WAREHOUSE_CONTRACTS["Users"], ("max_length",))
 
 
-def check_layer_contracts(tables: dict[str, DataFrame]) -> DataFrame:
+def check_layer_contracts(tables: dict[str, DataFrame], rules: Sequence[str] = RULES) -> DataFrame:
     """``(table_name, rule, column, violations)`` for each given warehouse table."""
     parts = [
-        check_contract(df, WAREHOUSE_CONTRACTS[t]).select(
+        check_contract(df, WAREHOUSE_CONTRACTS[t], rules).select(
             F.lit(t).alias("table_name"), "rule", "column", "violations"
         )
         for t, df in tables.items()
@@ -59,10 +60,13 @@ def check_store_contracts(store: TableStore, layer: str = STAGE) -> DataFrame:
 def check_stage_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check all nine collections, as staged, against their declared tables.
 
-    Output ``(table_name, rule, column, violations)``. The checks read the
+    Output ``(table_name, rule, column, violations)``. JSON texts are not parsed,
+    since staging has only just made them. The checks read the
     staging recipes' output directly: one scan per collection, nothing written.
     """
-    return check_layer_contracts({t: staged(spark, source_dir, t) for t in TABLES})
+    return check_layer_contracts(
+        {t: staged(spark, source_dir, t) for t in TABLES}, [r for r in RULES if r != "json"]
+    )
 
 
 # Each reference of the staged tables: table, column, the ids in it, and the

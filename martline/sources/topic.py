@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +45,24 @@ def folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None]
     return folder, name
 
 
+def _next_offset(spark: SparkSession, location: str) -> int:
+    """One more than the largest offset in a topic folder; 0 if there is none yet."""
+    try:
+        last = spark.read.schema(TOPIC_MESSAGES).parquet(location).agg(F.max("offset")).first()[0]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def publish_messages(df: DataFrame, topic: str, location: str | None = None, **options: str) -> None:
     """Publish the ``value`` column as keyless messages of ``topic``.
 
     ``options`` starting with ``kafka.`` (servers, security protocol, SASL
     settings) send to a broker; otherwise messages are appended to the topic
-    folder ``location``.
+    folder ``location``, with offsets behind those it holds. A folder takes one
+    publisher at a time.
     """
     value = F.col("value").cast("binary").alias("value")
     if _is_kafka(options):
@@ -66,7 +79,7 @@ def publish_messages(df: DataFrame, topic: str, location: str | None = None, **o
             value,
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.monotonically_increasing_id() + _next_offset(df.sparkSession, location)).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )

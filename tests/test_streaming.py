@@ -97,6 +97,14 @@ def test_publish_then_read_back(spark, scratch):
     assert read_topic(spark, TOPIC, f"{scratch}/t").where(F.col("key").isNotNull()).count() == 0
 
 
+def test_second_publish_continues_the_offsets(spark, scratch):
+    df = spark.createDataFrame([(str(i),) for i in range(9)], "value string").repartition(3)
+    for _ in range(2):
+        publish_messages(df, TOPIC, f"{scratch}/t")
+    topic = read_topic(spark, TOPIC, f"{scratch}/t")
+    assert topic.count() == topic.select("partition", "offset").distinct().count() == 18
+
+
 def test_consumers_on_an_empty_topic(spark, scratch):
     from martline.plans import payments
 
