@@ -65,6 +65,9 @@ COLLECTION_TAGS = {
 
 
 def _lit_array(values: Sequence[object]) -> Column:
+    """A constant array; of texts as a single literal, which is much quicker to plan."""
+    if values and all(isinstance(v, str) for v in values):
+        return F.split(F.lit("\x1f".join(values)), "\x1f")
     return F.array(*[F.lit(v) for v in values])
 
 
