@@ -29,7 +29,7 @@ WORDS = re.compile(r"[^\W_]+")
 #: contain, and none of the other, where about as many would be expected.
 FIRM_DOCUMENTS = 5
 
-#: One in so many sampled documents sets the scale of scores, not the counts.
+#: At most one in so many labelled documents sets the scale of scores.
 CALIBRATION = 4
 
 
@@ -65,33 +65,41 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """``(toxic, part, text)`` of up to ``per_class`` labelled documents a class.
+def labelled(labels: DataFrame, per_class: int) -> DataFrame:
+    """``(doc_id, toxic, scale)`` of all labelled documents that are not held out.
 
-    ``docs`` has ``doc_id, text``. The ids drawn are a bounded number, so they
-    are broadcast to the documents. ``part`` deals the sample into equal parts.
+    ``scale`` marks those that set the scale of scores, up to ``per_class`` a class.
     """
-    known = (
+    known = saved(
         labels.where(labels["doc_id"].isNotNull() & labels["toxic"].isNotNull() & ~held_out(labels["doc_id"]))
-        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        .groupBy("doc_id").agg(F.max("toxic").alias("toxic")),
+        "labels",
     )
     draw = F.xxhash64(F.lit("sample"), "doc_id")
+    part = known.where(F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(CALIBRATION)) == 0).select("doc_id", "toxic")
     drawn = saved(
-        known.where("toxic = 0").orderBy(draw, "doc_id").limit(per_class)
-        .unionByName(known.where("toxic = 1").orderBy(draw, "doc_id").limit(per_class)),
-        "label-sample",
+        part.where("toxic = 0").orderBy(draw, "doc_id").limit(per_class)
+        .unionByName(part.where("toxic = 1").orderBy(draw, "doc_id").limit(per_class)),
+        "scale-sample",
     )
-    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(CALIBRATION)).alias("part")
-    return saved(docs.join(F.broadcast(drawn), "doc_id").select("toxic", part, "text"), "labelled-texts")
+    marked = drawn.select("doc_id", F.lit(True).alias("scale"))
+    return known.join(F.broadcast(marked), "doc_id", "left").withColumn("scale", F.coalesce("scale", F.lit(False)))
 
 
-def _ratios(sample: DataFrame) -> dict[str, float]:
-    """Firm log-likelihood ratios of words, from documents per class and word."""
-    counts = saved(
-        sample.select("toxic", F.explode(_distinct_words("text")).alias("word"))
-        .groupBy("word").agg(*[F.count(F.when(F.col("toxic") == c, 1)).alias(f"c{c}") for c in (0, 1)]),
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Documents of each class with each word: all (``all0, all1``), and without those for the scale."""
+    return saved(
+        texts.select("toxic", "scale", F.explode(_distinct_words("text")).alias("word")).groupBy("word").agg(
+            *[F.count(F.when(F.col("toxic") == c, 1)).alias(f"all{c}") for c in (0, 1)],
+            *[F.count(F.when((F.col("toxic") == c) & ~F.col("scale"), 1)).alias(f"part{c}") for c in (0, 1)],
+        ),
         "word-counts",
     )
+
+
+def _ratios(word_counts: DataFrame, of: str) -> dict[str, float]:
+    """Firm log-likelihood ratios of words, from the counts named ``of``."""
+    counts = word_counts.select("word", *[F.col(f"{of}{c}").alias(f"c{c}") for c in (0, 1)]).where("c0 + c1 > 0")
     known = counts.agg(
         *[F.sum(f"c{c}").alias(f"total{c}") for c in (0, 1)],
         *[F.sum((F.col(f"c{c}") == n).cast("long")).alias(f"n{n}_{c}") for c in (0, 1) for n in (1, 2, 3, 4)],
@@ -139,12 +147,13 @@ def _scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int) -> Model:
-    """A model of the labelled documents; see ``labelled_sample`` for the bound."""
-    sample = labelled_sample(docs, labels, per_class)
-    ratios = _ratios(sample.where("part != 0"))
-    rows = sample.where("part = 0").select("toxic", _evidence(ratios)("text").alias("value")).collect()
+    """A model of all labelled documents; up to ``per_class`` a class set its scale."""
+    texts = docs.join(labelled(labels, per_class), "doc_id").select("toxic", "scale", "text")
+    counts = _word_counts(texts)
+    value = _evidence(_ratios(counts, "part"))("text").alias("value")
+    rows = texts.where("scale").select("toxic", value).collect()
     slope, offset = _scale(np.array([r.value for r in rows]), np.array([r.toxic == 1 for r in rows]))
-    return Model(_ratios(sample), slope, offset)
+    return Model(_ratios(counts, "all"), slope, offset)
 
 
 def score(
@@ -153,9 +162,10 @@ def score(
     """``doc_id, held_out, score, predicted`` for each row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows without either are
-    not used, and up to ``per_class`` documents of each class are. Scores lie
-    between 0 and 1 and come from the text alone; a null text is empty. Without
-    labels of both classes every text gets the same score below 0.5.
+    not used. Words are counted in all labelled documents; up to ``per_class`` of
+    each class set the scale of scores. These lie between 0 and 1 and come from
+    the text alone; a null text is empty. Without labels of both classes every
+    text gets the same score below 0.5.
     """
     texts = docs.select(docs[id_col].alias("doc_id"), text_of(docs[text_col]).alias("text"))
     model = fit(texts, labels, per_class)

@@ -46,3 +46,13 @@ def test_without_labels_and_without_documents(tables):
     docs, labels = tables
     assert {r.predicted for r in score(docs, labels.limit(0)).collect()} == {0}
     assert score(docs.limit(0), labels).count() == 0
+
+
+def test_words_count_from_all_labelled_documents(spark):
+    rng = random.Random(4)
+    common = [f"w{i}" for i in range(100)]
+    # Each made-up insult is known from few documents.
+    docs = [(i, " ".join(rng.choices(common, k=12) + [f"insult{i // 2 % 40}"] * (i % 2)), "x", 1) for i in range(1600)]
+    labels = spark.createDataFrame([(i, i % 2, "x") for i in range(1600)], LABELS)
+    rows = [r for r in score(spark.createDataFrame(docs, DOCS), labels, per_class=20).collect() if r.held_out]
+    assert sum(r.predicted == r.doc_id % 2 for r in rows) / len(rows) > 0.95
