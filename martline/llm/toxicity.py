@@ -4,8 +4,9 @@ One model is fitted to toxic and one to ordinary documents, over the documents
 in which each word occurs. What the discounts take off the counts goes to one
 distribution that both share, so a word that only a few documents know is about
 as likely in either model. A text's score compares its two log-likelihoods,
-normalised by length. Words whose ratio is not firm are ties: they would
-otherwise add up to noise in long texts.
+normalised by length. Words that differ between the classes by no more than
+chance are ties: they would otherwise add up to noise in long texts. The more
+documents are labelled, the smaller the differences that count.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from martline.llm.tables import saved, text_of
 
 WORDS = re.compile(r"[^\W_]+")
 
-#: A ratio is firm from what a word gets that this many documents of one class
-#: contain, and none of the other, where about as many would be expected.
+#: A ratio is firm if so many labelled documents have the word, and the classes
+#: differ by so many standard deviations.
 FIRM_DOCUMENTS = 5
+FIRM_DEVIATIONS = 3
 
 #: At most one in so many labelled documents sets the scale of scores.
 CALIBRATION = 4
@@ -125,11 +127,11 @@ def _ratios(word_counts: DataFrame, of: str) -> dict[str, float]:
         shared = (F.col("c0") / totals[0] + F.col("c1") / totals[1]) / 2
         return F.greatest(seen - less, F.lit(0.0)) / totals[c] + share[c] * shared
 
-    firm = [math.log(1 + 2 * (1 - off[c][2] / FIRM_DOCUMENTS) / share[1 - c]) for c in (0, 1)]
-    ratio = F.log(likelihood(1) / likelihood(0))
-    expected = [F.col(f"c{c}") / totals[c] * totals[1 - c] >= FIRM_DOCUMENTS for c in (0, 1)]
-    found = counts.where((ratio >= firm[1]) & expected[1] | (ratio <= -firm[0]) & expected[0]).select(
-        "word", ratio.alias("ratio")
+    # Toxic documents among those with the word, against the share expected by chance.
+    toxic, seen = totals[1] / (totals[0] + totals[1]), F.col("c0") + F.col("c1")
+    deviations = F.abs(F.col("c1") - seen * toxic) / F.sqrt(seen * toxic * (1 - toxic))
+    found = counts.where((seen >= FIRM_DOCUMENTS) & (deviations >= FIRM_DEVIATIONS)).select(
+        "word", F.log(likelihood(1) / likelihood(0)).alias("ratio")
     )
     return {r.word: r.ratio for r in found.toLocalIterator()}
 

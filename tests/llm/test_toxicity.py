@@ -56,3 +56,13 @@ def test_words_count_from_all_labelled_documents(spark):
     labels = spark.createDataFrame([(i, i % 2, "x") for i in range(1600)], LABELS)
     rows = [r for r in score(spark.createDataFrame(docs, DOCS), labels, per_class=20).collect() if r.held_out]
     assert sum(r.predicted == r.doc_id % 2 for r in rows) / len(rows) > 0.95
+
+
+def test_toxic_words_that_ordinary_documents_know_too(spark):
+    rng = random.Random(5)
+    common = [f"w{i}" for i in range(100)]
+    # The made-up insult is in all toxic documents and in one of 25 ordinary ones.
+    docs = [(i, " ".join(rng.choices(common, k=12) + ["grotbag"] * (i % 5 == 0 or i % 25 == 1)), "x", 1) for i in range(2000)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0), "x") for i in range(2000)], LABELS)
+    rows = [r for r in score(spark.createDataFrame(docs, DOCS), labels).collect() if r.held_out]
+    assert sum(r.predicted for r in rows if r.doc_id % 5 == 0) / sum(r.doc_id % 5 == 0 for r in rows) > 0.9
