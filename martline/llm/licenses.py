@@ -6,6 +6,10 @@ other text. It is trained on variations of the statements below, mixed with
 paragraphs of the corpus. A family it predicts must be confirmed by a statement
 of that family, most of whose word triples the paragraph has to contain;
 otherwise the paragraph counts as an unknown licence.
+
+Every line is read as a paragraph first. Statements wrapped over several lines are
+then looked for in the lines between blank ones, where words of a statement follow
+each other.
 """
 
 from __future__ import annotations
@@ -127,6 +131,12 @@ TRIPLES = {
 }
 
 
+#: All word triples of the statements, and how many words may lie between two of
+#: them in one wrapped statement.
+STATED = frozenset().union(*[triples for own in TRIPLES.values() for triples in own])
+GAP = 12
+
+
 def confirmed(text: str, label: str) -> bool:
     """Whether the paragraph has most of one of the family's statements in it."""
     own = _triples(text)
@@ -195,11 +205,49 @@ def classify(paragraph: str, model: Classifier) -> tuple[str, float]:
     return label, chance
 
 
+def _wrapped(lines: list[tuple[int, str]], model: Classifier) -> list[tuple[int, int, str, float]]:
+    """``(first, last, family, probability)`` of statements that run over several of these lines."""
+    words = [(w, at) for at, (_, line) in enumerate(lines) for w in WORDS.findall(line.lower())]
+    plain = [w for w, _ in words]
+    hits = [i for i, triple in enumerate(zip(plain, plain[1:], plain[2:])) if triple in STATED]
+    found, start = [], 0
+    for end in range(1, len(hits) + 1):
+        if end == len(hits) or hits[end] - hits[end - 1] > GAP:
+            first, last = words[hits[start]][1], words[hits[end - 1] + 2][1]
+            if first < last:
+                family, chance = classify(" ".join(plain[hits[start] : hits[end - 1] + 3]), model)
+                if family in TRIPLES:
+                    found.append((lines[first][0], lines[last][0], family, chance))
+            start = end
+    return found
+
+
+def statements(text: str, model: Classifier) -> list[tuple[int, str, float]]:
+    """``(line, family, probability)`` of each statement; a wrapped one has its first line."""
+    single, rows, runs = model.weights.keys(), {}, [[]]
+    for number, line in enumerate(text.split("\n")):
+        family, chance = NONE, 1.0
+        if not single.isdisjoint(WORDS.findall(line.lower())):
+            family, chance = classify(line, model)
+        if family != NONE:
+            rows[number] = (family, chance)
+        if family in TRIPLES or not line.strip():
+            runs.append([])
+        else:
+            runs[-1].append((number, line))
+    for run in runs:
+        for first, last, family, chance in _wrapped(run, model) if len(run) > 1 else []:
+            for number in range(first, last + 1):
+                rows.pop(number, None)
+            rows[first] = (family, chance)
+    return [(number, *rows[number]) for number in sorted(rows)]
+
+
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, licenses`` for each row of ``docs``.
 
-    ``licenses`` lists the paragraphs (lines, numbered from 0) that state a
-    licence, as ``(paragraph, family, probability)``; it is empty for most
+    ``licenses`` lists the lines (numbered from 0) in which a licence statement
+    begins, as ``(paragraph, family, probability)``; it is empty for most
     texts, also for null ones. Other columns are ignored.
     """
     texts = docs.select(docs[id_col].alias("doc_id"), text_of(docs[text_col]).alias("text"))
@@ -211,19 +259,11 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where("p is not null").distinct().orderBy("draw", "p").limit(CORPUS_PARAGRAPHS)
     )
     model = train([r.p for r in paragraphs.collect()])
-    single = frozenset(f for f in model.weights if " " not in f)
 
     @F.pandas_udf("array<struct<paragraph:int,family:string,probability:double>>")
     def of_texts(texts: pd.Series) -> pd.Series:
         def found(text: str) -> list[dict]:
-            rows = []
-            for number, paragraph in enumerate(text.split("\n")):
-                if single.isdisjoint(WORDS.findall(paragraph.lower())):
-                    continue
-                family, chance = classify(paragraph, model)
-                if family != NONE:
-                    rows.append({"paragraph": number, "family": family, "probability": chance})
-            return rows
+            return [{"paragraph": n, "family": f, "probability": p} for n, f, p in statements(text, model)]
 
         return pd.Series([found(t) for t in texts], dtype=object)
 

@@ -1,10 +1,11 @@
 """Licence families of statements that the classifier was not trained on."""
 
 import random
+import textwrap
 
 import pytest
 
-from martline.llm.licenses import NONE, UNKNOWN, classify, find_licenses, train
+from martline.llm.licenses import NONE, UNKNOWN, classify, find_licenses, statements, train
 
 PROSE = [f"{a} {b} of the {c} is {d}." for a in ("The", "A", "Every") for b in ("colour", "size", "use", "work")
          for c in ("river", "public", "software", "version") for d in ("free", "green", "under water", "known to all")]
@@ -45,3 +46,21 @@ def test_paragraphs_of_documents(spark):
     listed = [[(x.paragraph, x.family) for x in r.licenses] for r in found if r.licenses]
     assert listed == [[(2, "MIT"), (3, "reserved")], [(0, "MIT")]]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("family, text", [
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met:"),
+    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+            "option) any later version."),
+])
+@pytest.mark.parametrize("width", [50, 72])
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_wrapped_statements(model, family, text, width, gap):
+    whole = gap.join([PROSE[0], textwrap.fill(text, width), PROSE[1]])
+    assert family in [f for _, f, _ in statements(whole, model)]
+    assert {f for _, f, _ in statements(whole, model)} <= {family, UNKNOWN}
