@@ -1,6 +1,6 @@
 """Secrets in texts: known formats, and strings that look random.
 
-Known formats are found by patterns. For other long strings, two character
+Known formats are found by patterns. For other strings, two character
 Markov models are compared, one of random strings and one of ordinary words and
 identifiers; a string that is far likelier under the first one is reported.
 Everything is a Spark expression, without user functions.
@@ -22,8 +22,9 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 
-#: Strings that the models judge, and the characters they tell apart.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Strings that the models judge, and the characters they tell apart. Shorter
+#: ones seldom have enough characters for the ratio below.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: Log-likelihood ratio from which a string counts as random.

@@ -62,3 +62,15 @@ def test_no_user_functions(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert "Python" not in find_secrets(docs)._jdf.queryExecution().executedPlan().toString()
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_short_random_strings(spark, data_dir):
+    # Ordinary text to learn from, with as many different words as a corpus has.
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
+    rng = random.Random(2)
+    made = ["".join(rng.choices(string.ascii_letters + string.digits, k=16)) for _ in range(100)]
+    names = ["neighbourhood", "extraordinarily", "well-established", "conversation_ids", "photographsAndTemperature"]
+    more = spark.createDataFrame([(-1 - i, f"see {s} there") for i, s in enumerate(made + names)], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in find_secrets(docs.unionByName(more)).collect()}
+    assert sum("random:4:20" in found[-1 - i] for i in range(100)) >= 95
+    assert [found[-101 - i] for i in range(len(names))] == [""] * len(names)
