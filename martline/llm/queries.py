@@ -12,7 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import exact_dedup, licenses, mixing, packing, page_text, quality_rules, secrets, simhash, token_counts, toxicity
+from martline.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    nearest,
+    packing,
+    page_text,
+    quality_rules,
+    secrets,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 
 #: DuckDB SQL that states the rows of ``exact_copies``.
@@ -105,3 +117,8 @@ def license_statements(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_join(F.col("licenses.paragraph").cast("array<string>"), ",").alias("lines"),
         F.array_min("licenses.probability").alias("lowest_probability"),
     )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.find_nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
