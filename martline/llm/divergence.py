@@ -232,9 +232,8 @@ def compare_sources(
         ),
         "sources",
     )
-    cells = cells.join(sources, ["lang", "source"]).withColumn(
-        "share", share(F.col("count"), F.col("total"), F.col("kept"))
-    )
+    shares = share(F.col("count"), F.col("total"), F.col("kept"))
+    cells = saved(cells.join(sources, ["lang", "source"]).withColumn("share", shares), "shares")
     usual = share(F.col("lang_count"), F.col("lang_total"), F.col("kept"))
     telling_terms = cells.withColumn("usual", usual).where("share > usual").select(
         "lang", "source", F.col("term").alias("item"), price(F.col("share"), F.col("usual")).alias("value")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from martline.llm.tables import text_of
-from martline.llm.tokens import byte_level_encoder, read_vocabulary
+from martline.llm.tokens import byte_level_ids, read_vocabulary
 
 SCHEMA = (
     "id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -127,13 +127,10 @@ def pack(
     id_type = to_arrow_type(docs.schema[id_col].dataType)
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(vocabulary)
-
         def tokenised() -> Iterator[tuple[object, np.ndarray]]:
             for batch in batches:
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = encoder.encode(text.as_py(), allowed_special="all", disallowed_special=())
-                    yield doc, np.array([*ids, end_id], dtype="<u4")
+                    yield doc, np.array([*byte_level_ids(vocabulary, text.as_py()), end_id], dtype="<u4")
 
         made = []
         for row in _pack_task(tokenised(), size):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.llm import (
+    divergence,
     exact_dedup,
     licenses,
     mixing,
@@ -29,6 +30,8 @@ from martline.llm import (
 
 #: DuckDB SQL that states the rows of ``exact_copies``.
 EXACT_COPIES_SQL = (Path(__file__).parent / "exact_copies.sql").read_text()
+#: DuckDB SQL that states the rows of ``source_distances``.
+SOURCE_DISTANCES_SQL = (Path(__file__).parent / "source_divergence.sql").read_text()
 
 #: Sources weigh 5, 2 and 1 in turn and share half as many words again as there are.
 CORPUS_MIX = mixing.Mix(weights=(5, 2, 1), share=1.5, max_epochs=2)
@@ -122,3 +125,8 @@ def license_statements(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest.find_nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def source_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and ten telling terms of each."""
+    return divergence.compare_sources(_table(spark, source_dir, "documents"))

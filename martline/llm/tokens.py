@@ -12,6 +12,7 @@ from pathlib import Path
 
 import sentencepiece
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level vocabularies of this kind cut text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -55,6 +56,23 @@ def byte_level_encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=2)
+def _patient_encoder(vocabulary: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(vocabulary)
+
+
+def byte_level_ids(vocabulary: bytes, text: str) -> list[int]:
+    """The ids of ``text``, special tokens in it as their own.
+
+    The fast encoder gives up on about a million white-space characters in a
+    row; such texts go to a slower one with the same ids.
+    """
+    try:
+        return byte_level_encoder(vocabulary).encode(text, allowed_special="all", disallowed_special=())
+    except ValueError:
+        return _patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def whole_tokens(model: sentencepiece.SentencePieceProcessor) -> frozenset[str]:
     """The words that the model encodes as one token, each one proven by encoding it.
 

@@ -45,6 +45,16 @@ def test_byte_level_ids_equal_the_tokenizer(texts):
     assert [encoder.encode(t, allowed_special="all", disallowed_special=()) for t in texts] == expected
 
 
+@pytest.mark.parametrize("run", [" " * 2_000_000, "\n" * 2_000_000, "\t\n " * 700_000])
+def test_pack_very_long_white_space(spark, run):
+    file = path("byte_bpe_50k.json")
+    text = f"before{run}behind"
+    docs = spark.createDataFrame([(1, "short", "x", 1), (2, text, "x", 1)], SCHEMA)
+    pieces = pack(docs, file, end_id=1, size=2048).where("id = 2").orderBy("start").collect()
+    ids = [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 1]
+    assert b"".join(bytes(r.ids) for r in pieces) == b"".join(n.to_bytes(4, "little") for n in ids)
+
+
 def test_count_tokens(spark):
     docs = spark.createDataFrame([(1, "é b", "x", 1), (1, None, "x", 1), (None, "word " * 5000, "x", 1)], SCHEMA)
     rows = count_tokens(docs, path("piece_bpe_32k.model"), limit=4096).collect()
