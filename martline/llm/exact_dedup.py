@@ -81,15 +81,17 @@ def find_copies(
     text_col: str = "text",
     digest: Callable[[Column], Column] = sha256,
     batch_bytes: int = BATCH_BYTES,
+    stored: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: which document stands for its text.
 
     Returns ``doc_id, keep_id, group_size, kept, digest, place``. Of equal
     texts the smallest id stays; null ids come after all others, and of rows
     that share the smallest id one stays. Null and empty texts are equal.
-    Empty tables give no rows; other columns are ignored.
+    Empty tables give no rows; other columns are ignored. Set ``stored`` if
+    ``docs`` is a Parquet table as it was read, which saves writing it again.
     """
-    return _find_copies(placed(docs), id_col, text_col, digest, batch_bytes)
+    return _find_copies(placed(docs, stored), id_col, text_col, digest, batch_bytes)
 
 
 def _find_copies(
@@ -138,11 +140,14 @@ def _find_copies(
     return decided(by_digest).unionByName(decided(by_text))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stored: bool = False
+) -> DataFrame:
     """``docs`` without the rows whose text another row stands for.
 
-    Columns stay as they are; see ``find_copies`` for which row stays.
+    Columns stay as they are; see ``find_copies`` for which row stays and for
+    ``stored``.
     """
-    rows = placed(docs)
+    rows = placed(docs, stored)
     found = _find_copies(rows, id_col, text_col, sha256, BATCH_BYTES)
     return without_places(rows, saved(found.where("not kept").select("place"), "dropped"))

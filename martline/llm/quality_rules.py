@@ -18,6 +18,9 @@ from martline.llm.tables import SPACE_CHARS, SPACES, text_of
 #: Words in a window; windows found twice or more in a text are repeats.
 WINDOW = 5
 
+#: Languages whose stop words are known.
+LANGUAGES = ("en", "de", "fr", "es")
+
 #: Very frequent short words of English, German, French and Spanish prose.
 STOP_WORDS = (
     "a and are as at be by for from in is it of on that the this to was with "
@@ -113,8 +116,11 @@ def measures(text: Column) -> Column:
     )
 
 
-def passes(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The threshold table as one expression over a struct of ``measures``."""
+def passes(measured: Column, rules: tuple[Rule, ...] = RULES, foreign: Column | None = None) -> Column:
+    """The threshold table as one expression over a struct of ``measures``.
+
+    Texts for which ``foreign`` holds need no stop words.
+    """
     def value(name: str) -> Column:
         part = {"n_words": "words", "n_stop_words_plus_1": "words", "n_repeat_words": "words",
                 "n_lines": "lines", "n_dup_lines": "lines"}.get(name)
@@ -125,27 +131,40 @@ def passes(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         amount = value(rule.measure)
         scale = value(rule.per) if rule.per else F.lit(1)
         if rule.low > 0:
-            verdict &= amount >= scale * rule.low
+            enough = amount >= scale * rule.low
+            verdict &= enough | foreign if foreign is not None and rule.measure == "n_stop_words_plus_1" else enough
         if rule.high < float("inf"):
             verdict &= amount <= scale * rule.high
     return verdict
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _foreign(docs: DataFrame, lang_col: str | None) -> Column:
+    """Whether a text is said to be in a language whose stop words are not known."""
+    if lang_col is None or lang_col not in docs.columns:
+        return F.lit(False)
+    code = F.lower(F.substring_index(F.regexp_replace(F.trim(text_of(docs[lang_col])), "_", "-"), "-", 1))
+    return (code != "") & ~code.isin(*LANGUAGES)
+
+
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
     """Measures and verdict of each row of ``docs``.
 
     ``base_failed`` marks texts of under ten words, or with over a fifth of
     their words in repeated windows; ``kept`` means that every rule holds. A
-    null text has no words and is rejected. Other columns are ignored.
+    null text has no words and is rejected. Texts need stop words, unless
+    ``lang_col`` (which may be missing) names a language that is not among
+    ``LANGUAGES``. Repeated rows are judged each, an empty table gives no rows,
+    and other columns are ignored.
     """
     judged = _let(measures(text_of(docs[text_col])), lambda m: F.struct(
         m["words"]["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
         m["lines"]["n_dup_lines"].alias("n_dup_lines"), m["words"]["n_repeat_words"].alias("n_repeat_words"),
-        (~passes(m, (RULES[0], RULES[-1]))).alias("base_failed"), passes(m).alias("kept"),
+        (~passes(m, (RULES[0], RULES[-1]))).alias("base_failed"), passes(m, foreign=_foreign(docs, lang_col)).alias("kept"),
     ))
     return docs.select(docs[id_col].alias("doc_id"), F.inline(F.array(judged)))
 
 
-def drop_poor(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass every rule, columns unchanged."""
-    return docs.where(_let(measures(text_of(docs[text_col])), lambda m: passes(m)))
+def drop_poor(docs: DataFrame, text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, columns unchanged."""
+    foreign = _foreign(docs, lang_col)
+    return docs.where(_let(measures(text_of(docs[text_col])), lambda m: passes(m, foreign=foreign)))

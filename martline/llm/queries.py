@@ -48,7 +48,7 @@ def _vocabulary(name: str) -> str:
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each document: which document stands for its text, and how many share it."""
-    found = exact_dedup.find_copies(_table(spark, source_dir, "documents"))
+    found = exact_dedup.find_copies(_table(spark, source_dir, "documents"), stored=True)
     return found.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
@@ -57,7 +57,7 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each document: its fingerprint and the smallest id of its near copies."""
     found = simhash.find_near_copies(
-        _table(spark, source_dir, "documents"), shingle_words=3, max_distance=3
+        _table(spark, source_dir, "documents"), shingle_words=3, max_distance=3, stored=True
     )
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

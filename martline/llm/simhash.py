@@ -126,7 +126,8 @@ def link(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def find_near_copies(
-    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str = "doc_id", text_col: str = "text",
+    stored: bool = False,
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id, kept, place`` for each row of ``docs``.
 
@@ -135,8 +136,10 @@ def find_near_copies(
     each component is kept, the one with that id (null ids come last). A null
     text is empty; texts without words have fingerprint 0 and are linked like
     any other. Other columns are ignored; an empty table gives no rows.
+    Set ``stored`` if ``docs`` is a Parquet table as it was read, which saves
+    writing it again.
     """
-    return _find_near_copies(placed(docs), shingle_words, max_distance, id_col, text_col)
+    return _find_near_copies(placed(docs, stored), shingle_words, max_distance, id_col, text_col)
 
 
 def _find_near_copies(
@@ -164,9 +167,13 @@ def _find_near_copies(
 
 
 def drop_near_copies(
-    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str = "doc_id", text_col: str = "text",
+    stored: bool = False,
 ) -> DataFrame:
-    """``docs`` with one document of each group of near copies, columns unchanged."""
-    rows = placed(docs)
+    """``docs`` with one document of each group of near copies, columns unchanged.
+
+    See ``find_near_copies`` for which one stays and for ``stored``.
+    """
+    rows = placed(docs, stored)
     found = _find_near_copies(rows, shingle_words, max_distance, id_col, text_col)
     return without_places(rows, saved(found.where("not kept").select("place"), "dropped"))

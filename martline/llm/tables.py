@@ -28,12 +28,13 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def placed(docs: DataFrame) -> DataFrame:
+def placed(docs: DataFrame, stored: bool = False) -> DataFrame:
     """``(row, place)``: each row as a struct, and the file and row it lies in.
 
     A place tells rows apart even when ids are null or repeated, and stays the
-    same when a lost task is run again. Rows that don't come straight from
-    files are written to the shared folder first.
+    same when a lost task is run again. Rows are written to the shared folder
+    first, unless ``stored`` says that ``docs`` is a table read from Parquet as
+    it is: rows made from one row of a file would share its place.
     """
     def with_place(df: DataFrame) -> DataFrame:
         meta = df.metadataColumn("_metadata")
@@ -42,10 +43,12 @@ def placed(docs: DataFrame) -> DataFrame:
         found.schema  # resolves the columns
         return found
 
-    try:
-        return with_place(docs)
-    except AnalysisException:
-        return with_place(saved(docs, "rows"))
+    if stored:
+        try:
+            return with_place(docs)
+        except AnalysisException:
+            pass  # not read from files after all
+    return with_place(saved(docs, "rows"))
 
 
 def text_of(column: Column) -> Column:

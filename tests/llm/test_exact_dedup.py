@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martline.llm.exact_dedup import drop_copies, find_copies
+from martline.llm.simhash import drop_near_copies
 
 SCHEMA = "doc_id long, text string, digest string, place int"
 ROWS = [
@@ -66,3 +67,11 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert find_copies(docs).count() == 0
     assert drop_copies(docs).count() == 0
+
+
+def test_rows_made_from_one_row_are_told_apart(spark, scratch):
+    docs = spark.createDataFrame([(1, "one text"), (2, "quite another text")], "doc_id long, text string")
+    docs.write.parquet(scratch)
+    doubled = spark.read.parquet(scratch).withColumn("part", F.explode(F.array(F.lit(1), F.lit(2))))
+    assert sorted(r.doc_id for r in drop_copies(doubled).collect()) == [1, 2]
+    assert sorted(r.doc_id for r in drop_near_copies(doubled, shingle_words=3, max_distance=3).collect()) == [1, 2]

@@ -54,3 +54,16 @@ def test_verdicts(spark):
 def test_no_user_functions_and_no_shuffle(spark):
     plan = judge(spark.createDataFrame([(1, "a", "x")], SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_stop_words_are_asked_of_known_languages_only(spark):
+    # Made-up Polish prose; it has no stop word of the known languages.
+    text = "Rano wiatr ucichł, więc rybacy wypłynęli przed świtem i wrócili dopiero wieczorem, kiedy nad portem zapalono światła. "
+    text += "Starsza kobieta sprzedawała jabłka obok mostu, dzieci biegały wokół fontanny, sąsiedzi rozmawiali długo przed piekarnią."
+    docs = spark.createDataFrame(
+        [(i, text, lang) for i, lang in enumerate(["pl", "PL-pl", "en", "de_AT", None, ""])], "doc_id long, text string, lang string"
+    )
+    kept = {r.doc_id: r.kept for r in judge(docs).collect()}
+    assert kept == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}
+    assert sorted(r.doc_id for r in drop_poor(docs).collect()) == [0, 1]
+    assert drop_poor(docs.drop("lang")).count() == 0
