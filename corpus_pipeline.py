@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage works on everything the one before it kept. Stages take
-``(spark, docs, source_dir)``; all but the last return the columns of
-``documents``.
+``(spark, docs, source_dir)``, where ``docs`` is a table as it was read; all but
+the last return the columns of ``documents``.
+
+Every stage takes null texts as empty ones, judges repeated rows each on its
+own, and returns no rows for an empty table. Ties go to the smaller ``doc_id``,
+null ids last.
 """
 
 from __future__ import annotations
@@ -16,18 +20,18 @@ from martline.llm.tables import saved
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts don't."""
     return quality_rules.drop_poor(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document for each text."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(docs, stored=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document for each group of near copies."""
-    return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
+    return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3, stored=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -62,6 +62,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("source")
     p.add_argument("output")
 
+    p = sub.add_parser("old-versions", help="list the folders of a table's versions that newer ones replace")
+    p.add_argument("table", help="folder of a warehouse table")
+    p.add_argument("--keep", type=int, default=2, help="newest complete versions to leave out")
+
     args = parser.parse_args(argv)
     spark = build_session(f"martline-{args.command}")
 
@@ -98,6 +102,10 @@ def main(argv: list[str] | None = None) -> int:
         daily = daily_mean(read_readings(spark, args.source))
         write_day_report(hottest_days(daily), f"{args.output}/hot_days")
         write_day_report(coldest_days(daily), f"{args.output}/cold_days")
+    elif args.command == "old-versions":
+        from martline.sources.versions import superseded_versions
+
+        print("\n".join(superseded_versions(spark, args.table, args.keep)))
     return 0
 
 

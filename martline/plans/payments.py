@@ -9,7 +9,7 @@ messages and consumed from the topic by the archive and streaming jobs.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from martline.sources.files import (
     PLAIN_TIME,
     ZONED_OR_PLAIN_TIME,
     append_text,
-    csv_data_lines,
+    csv_records,
     read_csv,
     read_text,
     write_csv,
@@ -41,7 +41,6 @@ TOPIC = "payments"
 # as many batches as that needs, and repeats at most one of them after a failure.
 FILES_PER_BATCH = 16
 TOPIC_FILE = "topic_messages.parquet"
-TRANSACTIONS_HEADER = ",".join(TRANSACTION_COLUMNS)
 
 FRAUD_STATS = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -102,10 +101,10 @@ def fraud_stats_by_currency_job(spark: SparkSession, source_dir: str) -> DataFra
 
 @utc_job
 def export_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the transactions table as CSV; return its data lines as ``line``."""
+    """Export the transactions table as CSV; return its records as ``line``."""
     out = run_folder(spark, "transactions-csv")
     export_transactions_csv(read_transactions(spark, source_dir), out)
-    return csv_data_lines(spark, out, TRANSACTIONS_HEADER)
+    return csv_records(spark, out, TRANSACTION_COLUMNS)
 
 
 def encode_transactions(df: DataFrame) -> DataFrame:
@@ -157,17 +156,29 @@ def _read_or_empty(spark: SparkSession, read, schema: T.StructType) -> DataFrame
 TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
 
 
+def _is_text(message: Column, field: str) -> Column:
+    """Whether a JSON object holds text in ``field``; null if the message can't tell."""
+    return F.schema_of_variant(F.try_variant_get(message, f"$.{field}", "variant")) == "STRING"
+
+
 def loaded_transactions(transactions: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per transaction id from the table and the topic, and unreadable messages.
 
     The table's row wins over messages; of those the latest wins, by time,
-    partition and offset. Messages without a readable id are returned apart, as
+    partition and offset. A message's field of another type than the table's is
+    null; numbers are not taken for texts or times. Messages without a readable id are returned apart, as
     ``(partition, offset, value)``; null values are skipped.
     """
     values = messages.where("value IS NOT NULL").select(
         F.col("value").cast("string").alias("value"), "timestamp", "partition", "offset"
     )
     parsed = values.withColumn("t", F.from_json("value", TRANSACTIONS, {"mode": "PERMISSIVE"}))
+    # The reader turns any value into text, and numbers into times.
+    typed = F.col("t")
+    for field in ("currency", "transaction_date"):
+        kept = F.when(F.coalesce(_is_text(F.try_parse_json("value"), field), F.lit(True)), F.col(f"t.{field}"))
+        typed = typed.withField(field, kept)
+    parsed = parsed.withColumn("t", F.when(F.col("t.transaction_id").isNotNull(), typed))
     unreadable = parsed.where("t.transaction_id IS NULL").select("partition", "offset", "value")
     source = ("from_table", "timestamp", "partition", "offset")
     stored = transactions.select(

@@ -288,7 +288,7 @@ def warehouse_refresh_jdbc(spark: SparkSession, source_dir: str, url: str | None
     store = JdbcStore(spark, url or _embedded_database(), lists_as_json=True)
     written = daily_refresh(spark, source_dir, store)
     rows = [
-        jdbc.read_jdbc(spark, store.url, jdbc.qualified_name(layer, table)).agg(F.count(F.lit(1)).alias("row_count"))
+        jdbc.count_rows(spark, store.url, jdbc.qualified_name(layer, table))
         .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count")
         for layer, table, _ in written
     ]
@@ -406,5 +406,5 @@ def jdbc_roundtrip_users(spark: SparkSession, source_dir: str, url: str | None =
     # Only the never-null key gets a bounded text type, so it can be compared
     # in the split predicates; the other texts keep the dialect's default.
     jdbc.write_jdbc(users, url, table, createTableColumnTypes="_id VARCHAR(64)")
-    ranges = jdbc.key_ranges(jdbc.read_jdbc(spark, url, table), "_id", splits=16)
+    ranges = jdbc.key_ranges(spark, url, table, "_id", splits=16)
     return jdbc.read_jdbc(spark, url, table, predicates=ranges)

@@ -9,6 +9,8 @@ parallel, one task per file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,12 +97,15 @@ def write_csv(
     writer.csv(path)
 
 
-def csv_data_lines(spark: SparkSession, path: str, header_line: str | None = None) -> DataFrame:
-    """The lines of a CSV folder as ``line`` text, header lines left out."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    if header_line is not None:
-        lines = lines.where(F.col("line") != F.lit(header_line))
-    return lines
+def csv_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of a CSV folder with header lines, as ``line`` text.
+
+    A record's fields are joined by commas as they were stored, without quotes;
+    nulls are empty. A record stays one row if its texts hold line breaks.
+    """
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+    fields = [F.coalesce(F.col(f"`{name}`"), F.lit("")) for name in columns]
+    return read_csv(spark, path, texts, header=True).select(F.concat_ws(",", *fields).alias("line"))
 
 
 def append_text(df: DataFrame, path: str, column: str = "value") -> None:

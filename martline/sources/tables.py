@@ -72,5 +72,5 @@ class JdbcStore:
         whole = jdbc.read_jdbc(self.spark, self.url, name, **self.options)
         if "_id" not in whole.columns:
             return whole
-        ranges = jdbc.key_ranges(whole, "_id", self.splits)
+        ranges = jdbc.key_ranges(self.spark, self.url, name, "_id", self.splits, **self.options)
         return jdbc.read_jdbc(self.spark, self.url, name, predicates=ranges, **self.options)

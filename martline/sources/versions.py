@@ -40,6 +40,19 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return f"{path}/v{max(complete):06d}" if complete else None
 
 
+def superseded_versions(spark: SparkSession, path: str, keep: int = KEPT) -> list[str]:
+    """Folders of versions that the ``keep`` newest complete ones replace, oldest first.
+
+    Whichever run wrote them, nothing reads them any more once its plans have
+    ended. They are only listed: removing them is up to the folder's owner.
+    """
+    if keep < 1:
+        raise ValueError("at least one version has to stay")
+    found = _folders(spark, path)
+    newest = sorted(number for number, done in found.items() if done)[-keep:]
+    return [f"{path}/v{number:06d}" for number in sorted(found) if len(newest) == keep and number < newest[0]]
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the table's new version.
 
