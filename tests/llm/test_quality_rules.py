@@ -59,7 +59,8 @@ def test_no_user_functions_and_no_shuffle(spark):
 def test_stop_words_are_asked_of_known_languages_only(spark):
     # Made-up Polish prose; it has no stop word of the known languages.
     text = "Rano wiatr ucichł, więc rybacy wypłynęli przed świtem i wrócili dopiero wieczorem, kiedy nad portem zapalono światła. "
-    text += "Starsza kobieta sprzedawała jabłka obok mostu, dzieci biegały wokół fontanny, sąsiedzi rozmawiali długo przed piekarnią."
+    text += "Starsza kobieta sprzedawała jabłka obok mostu, dzieci biegały wokół fontanny, sąsiedzi rozmawiali długo przed piekarnią. "
+    text += "Nocą spadł pierwszy śnieg, więc drogi opustoszały, pociągi stanęły, miasto ucichło całkiem."
     docs = spark.createDataFrame(
         [(i, text, lang) for i, lang in enumerate(["pl", "PL-pl", "en", "de_AT", None, ""])], "doc_id long, text string, lang string"
     )
