@@ -1,4 +1,4 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models.
+"""Toxicity scores from discounted word counts of toxic and of ordinary documents.
 
 One model is fitted to toxic and one to ordinary documents, over the documents
 in which each word occurs. What the discounts take off the counts goes to one
