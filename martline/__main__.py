@@ -1,6 +1,7 @@
 """Command-line entry point for scheduled runs.
 
     spark-submit --py-files martline.zip martline/__main__.py daily-refresh SOURCE WAREHOUSE
+    python -m martline refresh-marts WAREHOUSE --marts dm_user_activity dm_product_stats
     python -m martline fraud-job INPUT_CSV OUTPUT_CSV
     python -m martline archive TOPIC_FOLDER ARCHIVE CHECKPOINT
     python -m martline fraud-stream TOPIC_FOLDER OUTPUT CHECKPOINT
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of the source")
     p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="option of the database")
 
+    p = sub.add_parser("refresh-marts", help="rebuild marts from the cleaned tables of a warehouse")
+    p.add_argument("warehouse", help="root folder of the tables")
+    p.add_argument("--marts", nargs="+", default=None, help="rebuild only these marts")
+
     p = sub.add_parser("fraud-job", help="per-user fraud statistics from transaction CSV")
     p.add_argument("input")
     p.add_argument("output")
@@ -79,6 +84,12 @@ def main(argv: list[str] | None = None) -> int:
         source = DocumentSource(args.source, args.format, _options(args.option))
         rows = daily_refresh(spark, source, store, args.tables)
         print(json.dumps([{"layer": a, "table_name": b, "row_count": c} for a, b, c in rows]))
+    elif args.command == "refresh-marts":
+        from martline.plans.warehouse import refresh_marts
+        from martline.session import utc_job
+        from martline.sources.tables import ParquetStore
+
+        print(json.dumps(utc_job(lambda spark: refresh_marts(ParquetStore(spark, args.warehouse), args.marts))(spark)))
     elif args.command == "fraud-job":
         from martline.plans.payments import run_fraud_job
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,3 +52,30 @@ def fraud_stats_by_currency(transactions: DataFrame) -> DataFrame:
             F.sum("amount").cast("long").alias("total_fraud_amount_sent"),
         )
     )
+
+
+def fraud_bursts(transactions: DataFrame, gap: timedelta = timedelta(hours=24), min_count: int = 2) -> DataFrame:
+    """``(user_id, burst_start, burst_end, fraud_count)`` of frauds in close succession.
+
+    In a burst each fraudulent transaction comes less than ``gap`` after the one
+    before. Those in one slot of that length always belong together, so slots are
+    summed up first, and a user's slots are put in order, not the transactions.
+    """
+    width = gap // timedelta(microseconds=1)
+    if width < 1:
+        raise ValueError("the gap has to be positive")
+    time = F.unix_micros("transaction_date")
+    slots = (
+        filter_flagged(transactions, "is_fraud").where("user_id IS NOT NULL AND transaction_date IS NOT NULL")
+        .groupBy("user_id", (time - F.pmod(time, F.lit(width))).alias("slot"))
+        .agg(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"), F.count("*").alias("n"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) >= width
+    return (
+        slots.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("long"))
+        .withColumn("burst", F.sum("apart").over(in_order))
+        .groupBy("user_id", "burst")
+        .agg(F.min("first").alias("burst_start"), F.max("last").alias("burst_end"), F.sum("n").alias("fraud_count"))
+        .where(F.col("fraud_count") >= min_count).drop("burst")
+    )

@@ -8,14 +8,17 @@ messages and consumed from the topic by the archive and streaming jobs.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martline.functions.json_text import encode_messages
-from martline.operators.fraud import fraud_stats, fraud_stats_by_currency
-from martline.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+from martline.operators.fraud import fraud_bursts, fraud_stats, fraud_stats_by_currency
+from martline.operators.statements import account_statements
+from martline.schemas import FRAUD_STATS, TRANSACTION_COLUMNS, TRANSACTIONS
 from martline.session import run_folder, utc_job
 from martline.sources.files import (
     PLAIN_TIME,
@@ -27,28 +30,22 @@ from martline.sources.files import (
     write_csv,
 )
 from martline.sources.topic import folder_and_pattern, message_values, publish_messages, read_topic
-from martline.sources.versions import current_version, read_table, replace_table
+from martline.sources.versions import read_table, replace_table
 from martline.streaming.messages import (
     archive_stream,
     drain_batches,
+    read_fraud_stats_stream,
     read_message_stream,
     write_fraud_stats_stream,
 )
 
 TOPIC = "payments"
 
-# Files of a topic folder that one micro-batch takes. A run drains the topic in
-# as many batches as that needs, and repeats at most one of them after a failure.
-FILES_PER_BATCH = 16
+# Bytes of a topic folder's files that one micro-batch takes. A run drains the topic
+# in as many batches as that needs, and repeats at most one of them after a failure.
+BATCH_BYTES = 10 << 30
 TOPIC_FILE = "topic_messages.parquet"
 
-FRAUD_STATS = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("fraud_transactions_sent", T.LongType()),
-    T.StructField("total_fraud_amount_sent", T.LongType()),
-])
-
-
 def read_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transactions table with its declared schema."""
     return spark.read.schema(TRANSACTIONS).parquet(f"{source_dir.rstrip('/')}/transactions.parquet")
@@ -136,10 +133,10 @@ def topic_values_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return message_values(read_topic(spark, TOPIC, folder, file_pattern=pattern))
 
 
-def _topic_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+def _topic_stream(spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
     folder, pattern = _topic_messages(spark, source_dir)
     return read_message_stream(
-        spark, TOPIC, folder, file_pattern=pattern, max_files_per_trigger=files_per_batch
+        spark, TOPIC, folder, file_pattern=pattern, max_bytes_per_trigger=batch_bytes
     )
 
 
@@ -161,13 +158,11 @@ def _is_text(message: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(message, f"$.{field}", "variant")) == "STRING"
 
 
-def loaded_transactions(transactions: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per transaction id from the table and the topic, and unreadable messages.
+def _parsed_messages(messages: DataFrame) -> DataFrame:
+    """``(value, timestamp, partition, offset, t)``: each message as a transaction.
 
-    The table's row wins over messages; of those the latest wins, by time,
-    partition and offset. A message's field of another type than the table's is
-    null; numbers are not taken for texts or times. Messages without a readable id are returned apart, as
-    ``(partition, offset, value)``; null values are skipped.
+    ``t`` is null without a readable id. A field of another type than the table's
+    is null; numbers are not taken for texts or times.
     """
     values = messages.where("value IS NOT NULL").select(
         F.col("value").cast("string").alias("value"), "timestamp", "partition", "offset"
@@ -178,7 +173,17 @@ def loaded_transactions(transactions: DataFrame, messages: DataFrame) -> tuple[D
     for field in ("currency", "transaction_date"):
         kept = F.when(F.coalesce(_is_text(F.try_parse_json("value"), field), F.lit(True)), F.col(f"t.{field}"))
         typed = typed.withField(field, kept)
-    parsed = parsed.withColumn("t", F.when(F.col("t.transaction_id").isNotNull(), typed))
+    return parsed.withColumn("t", F.when(F.col("t.transaction_id").isNotNull(), typed))
+
+
+def loaded_transactions(transactions: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per transaction id from the table and the topic, and unreadable messages.
+
+    The table's row wins over messages; of those the latest wins, by time,
+    partition and offset. Messages without a readable id are returned apart, as
+    ``(partition, offset, value)``; null values are skipped.
+    """
+    parsed = _parsed_messages(messages)
     unreadable = parsed.where("t.transaction_id IS NULL").select("partition", "offset", "value")
     source = ("from_table", "timestamp", "partition", "offset")
     stored = transactions.select(
@@ -209,17 +214,17 @@ def load_transactions_table(spark: SparkSession, source_dir: str, root: str | No
 
 @utc_job
 def archive_messages(
-    spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Drain the payments topic into a text archive; return its lines."""
     run = run_folder(spark, "archive")
-    archive_stream(_topic_stream(spark, source_dir, files_per_batch), f"{run}/archive", f"{run}/checkpoint")
+    archive_stream(_topic_stream(spark, source_dir, batch_bytes), f"{run}/archive", f"{run}/checkpoint")
     return _read_or_empty(spark, lambda: read_text(spark, f"{run}/archive"), TEXT_LINES)
 
 
 @utc_job
 def drain_message_batches(
-    spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Hand each micro-batch of topic values to a text-appending writer."""
     run = run_folder(spark, "drain")
@@ -228,7 +233,7 @@ def drain_message_batches(
     def append(batch: DataFrame, _batch_id: int) -> None:
         append_text(batch, target)
 
-    drain_batches(message_values(_topic_stream(spark, source_dir, files_per_batch)), append, f"{run}/checkpoint")
+    drain_batches(message_values(_topic_stream(spark, source_dir, batch_bytes)), append, f"{run}/checkpoint")
     return _read_or_empty(spark, lambda: read_text(spark, target), TEXT_LINES)
 
 
@@ -248,11 +253,55 @@ def publish_archive_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
 
 @utc_job
 def stream_fraud_stats(
-    spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Fraud statistics over the payments topic, computed as a stream."""
     run = run_folder(spark, "stream-fraud")
-    write_fraud_stats_stream(_topic_stream(spark, source_dir, files_per_batch), f"{run}/stats", f"{run}/checkpoint")
-    version = current_version(spark, f"{run}/stats")
-    return spark.read.schema(FRAUD_STATS).parquet(version) if version else spark.createDataFrame([], FRAUD_STATS)
+    write_fraud_stats_stream(_topic_stream(spark, source_dir, batch_bytes), f"{run}/stats", f"{run}/checkpoint")
+    return _read_or_empty(spark, lambda: read_fraud_stats_stream(spark, f"{run}/stats"), FRAUD_STATS)
+
 
+def store_sent_transactions(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append the transactions of all available messages, with their place in the topic.
+
+    A batch that is run again appends the same rows, which ``read_sent_transactions``
+    takes as one.
+    """
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        sent = _parsed_messages(batch).where("t.transaction_id IS NOT NULL")
+        sent.select("timestamp", "partition", "offset", "t").write.mode("append").parquet(path)
+
+    drain_batches(stream, append, checkpoint)
+
+
+def read_sent_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """One row per transaction id: that of its latest message."""
+    latest = F.max(F.struct("timestamp", "partition", "offset", "t")).alias("last")
+    return spark.read.parquet(path).groupBy(F.col("t.transaction_id").alias("id")).agg(latest).select("last.t.*")
+
+
+@utc_job
+def stream_fraud_bursts(
+    spark: SparkSession, source_dir: str, gap: timedelta = timedelta(hours=24), min_count: int = 2,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Users' fraudulent transactions in close succession, from the payments topic as a stream."""
+    run = run_folder(spark, "fraud-bursts")
+    store_sent_transactions(_topic_stream(spark, source_dir, batch_bytes), f"{run}/sent", f"{run}/checkpoint")
+    sent = _read_or_empty(spark, lambda: read_sent_transactions(spark, f"{run}/sent"), TRANSACTIONS)
+    return fraud_bursts(sent, gap, min_count)
+
+
+@utc_job
+def account_statements_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly statements of each user's account in each currency.
+
+    Replaces the tables ``account_statements`` and ``unbooked_transactions`` below
+    ``root`` (a new folder by default), beside the loaded transactions, and
+    returns the first.
+    """
+    root = root or run_folder(spark, "payments")
+    statements, unbooked = account_statements(load_transactions_table(spark, source_dir, root))
+    replace_table(unbooked, f"{root}/unbooked_transactions")
+    replace_table(statements, f"{root}/account_statements")
+    return read_table(spark, f"{root}/account_statements")

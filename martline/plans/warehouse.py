@@ -1,7 +1,7 @@
 """Shop warehouse loads: collections -> stage -> cleaned -> data marts.
 
 ``replicate_tables`` stages collections, ``clean_tables`` rebuilds the
-cleaned layer and ``refresh_marts`` rebuilds both marts; ``daily_refresh``
+cleaned layer and ``refresh_marts`` rebuilds marts; ``daily_refresh``
 runs the three strictly in order, so no mart reads a stale layer. Every
 table is replaced as a whole, so rerunning over the same input gives the
 same tables. Each step reads what the step before wrote, which keeps plans
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martline.operators.behaviour_marts import purchase_funnel, search_words, user_retention
 from martline.operators.cleaning import CLEAN_RULES
 from martline.operators.customer_marts import ACTIVITIES, price_periods, product_stats, support_backlog, user_activity
 from martline.operators.dedupe import dedupe_reviews
@@ -160,20 +161,44 @@ def clean_tables(
     })
 
 
-# Each mart: the cleaned table it reads, and how it is built.
-MART_RECIPES: dict[str, tuple[str, Transform]] = {
-    ACTIONS_MART: ("UserSessions", top_user_actions),
-    SUPPORT_MART: ("SupportTickets", ticket_status_by_month),
+Marts = Callable[[dict[str, DataFrame]], DataFrame]
+
+
+def _of(table: str, build: Transform) -> tuple[list[str], Marts]:
+    return [table], lambda tables: build(tables[table])
+
+
+# Each mart: the cleaned tables it reads, and how it is built from them.
+MART_RECIPES: dict[str, tuple[list[str], Marts]] = {
+    ACTIONS_MART: _of("UserSessions", top_user_actions),
+    SUPPORT_MART: _of("SupportTickets", ticket_status_by_month),
+    "dm_user_activity": (["Users", *ACTIVITIES], user_activity),
+    "dm_product_stats": (
+        ["Products", "ProductPriceHistory", "ModerationQueue", "UserRecommendations"], product_stats
+    ),
+    "dm_support_backlog": _of("SupportTickets", support_backlog),
+    "dm_user_retention": (["Users", "UserSessions"], user_retention),
+    "dm_purchase_funnel": _of("UserSessions", purchase_funnel),
+    "dm_search_words": _of("SearchQueries", search_words),
 }
+#: Marts that a daily refresh rebuilds, and those that a refresh of marts does by default.
+DAILY_MARTS = [ACTIONS_MART, SUPPORT_MART]
+USUAL_MARTS = [*DAILY_MARTS, "dm_user_activity", "dm_product_stats", "dm_support_backlog"]
 
 
 def refresh_marts(store: TableStore, names: Iterable[str] | None = None) -> dict[str, int]:
-    """Rebuild the marts of the named cleaned tables (default all) in ``store``."""
-    wanted = set(_requested(names, CLEAN_RULES))
-    return run_concurrently({
-        mart: partial(_replace_and_count, store, MARTS, mart, store.read(CLEANED, table).transform(build))
-        for mart, (table, build) in MART_RECIPES.items() if table in wanted
-    })
+    """Rebuild the named marts (default ``USUAL_MARTS``) from the cleaned tables of ``store``.
+
+    Returns the rows each mart holds. Unknown names fail before anything is
+    written; other tables stay as they are.
+    """
+    wanted = _requested(USUAL_MARTS if names is None else names, MART_RECIPES)
+
+    def rebuild(mart: str) -> int:
+        tables, build = MART_RECIPES[mart]
+        return _replace_and_count(store, MARTS, mart, build({t: store.read(CLEANED, t) for t in tables}))
+
+    return run_concurrently({mart: partial(rebuild, mart) for mart in wanted})
 
 
 @utc_job
@@ -189,7 +214,7 @@ def daily_refresh(
     wanted = _requested(names, STAGE_RECIPES)
     staged = replicate_tables(spark, source, store, wanted)
     cleaned = clean_tables(store, wanted)
-    marts = refresh_marts(store, wanted)
+    marts = refresh_marts(store, [m for m in DAILY_MARTS if set(MART_RECIPES[m][0]) <= set(wanted)])
     return (
         [(STAGE, t, n) for t, n in staged.items()]
         + [(CLEANED, t, n) for t, n in cleaned.items()]
@@ -308,26 +333,6 @@ def refresh_from_documents(
     return spark.createDataFrame(rows, LAYER_REPORT)
 
 
-@utc_job
-def dm_actions_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Actions mart through stage and cleaned: top three actions per user."""
-    store = new_store(spark)
-    replicate_tables(spark, source_dir, store, ["UserSessions"], count=False)
-    clean_tables(store, ["UserSessions"], count=False)
-    store.replace(MARTS, ACTIONS_MART, top_user_actions(store.read(CLEANED, "UserSessions")))
-    return store.read(MARTS, ACTIONS_MART)
-
-
-@utc_job
-def dm_support_tickets_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Support mart through stage and cleaned: tickets per month and status."""
-    store = new_store(spark)
-    replicate_tables(spark, source_dir, store, ["SupportTickets"], count=False)
-    clean_tables(store, ["SupportTickets"], count=False)
-    store.replace(MARTS, SUPPORT_MART, ticket_status_by_month(store.read(CLEANED, "SupportTickets")))
-    return store.read(MARTS, SUPPORT_MART)
-
-
 def _sessions_with_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions with plain ids, their actions still a list rather than JSON text."""
     sessions = read_collection(spark, source_dir, "UserSessions")
@@ -353,29 +358,38 @@ def first_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedupe_reviews(reviews.transform(STAGE_RECIPES["ModerationQueue"]))
 
 
-
-def _mart_job(mart: str, tables: Iterable[str], build: Callable[[dict[str, DataFrame]], DataFrame]):
-    """A job that stages and cleans ``tables``, then replaces one mart built from them."""
+def _mart_job(mart: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that stages and cleans the tables of one mart, then replaces the mart."""
     @utc_job
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        store, names = new_store(spark), list(tables)
-        replicate_tables(spark, source_dir, store, names, count=False)
-        clean_tables(store, names, count=False)
-        store.replace(MARTS, mart, build({t: store.read(CLEANED, t) for t in names}))
+        store, tables = new_store(spark), MART_RECIPES[mart][0]
+        replicate_tables(spark, source_dir, store, tables, count=False)
+        clean_tables(store, tables, count=False)
+        refresh_marts(store, [mart])
         return store.read(MARTS, mart)
 
     job.__name__ = mart
-    job.__doc__ = build.__doc__
+    job.__doc__ = f"Stage and clean the tables of {mart}, then rebuild and return it."
     return job
 
 
-dm_user_activity = _mart_job("dm_user_activity", ["Users", *ACTIVITIES], user_activity)
-dm_product_stats = _mart_job(
-    "dm_product_stats", ["Products", "ProductPriceHistory", "ModerationQueue", "UserRecommendations"], product_stats
-)
-dm_support_backlog = _mart_job(
-    "dm_support_backlog", ["SupportTickets"], lambda tables: support_backlog(tables["SupportTickets"])
-)
+dm_actions_stats = _mart_job(ACTIONS_MART)
+dm_support_tickets_status = _mart_job(SUPPORT_MART)
+dm_user_activity = _mart_job("dm_user_activity")
+dm_product_stats = _mart_job("dm_product_stats")
+dm_support_backlog = _mart_job("dm_support_backlog")
+dm_user_retention = _mart_job("dm_user_retention")
+dm_purchase_funnel = _mart_job("dm_purchase_funnel")
+dm_search_words = _mart_job("dm_search_words")
+
+
+@utc_job
+def refresh_all_marts(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Fill the cleaned tables, then rebuild the named marts from them; report rows per mart."""
+    store = new_store(spark)
+    replicate_tables(spark, source_dir, store, count=False)
+    clean_tables(store, count=False)
+    return report(spark, refresh_marts(store, names))
 
 
 @utc_job

@@ -85,6 +85,9 @@ TRANSACTIONS = T.StructType([
 ])
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
+# Fraudulent transactions that each user sent: how many, and their signed total.
+FRAUD_STATS = _struct(("user_id", _L), ("fraud_transactions_sent", _L), ("total_fraud_amount_sent", _L))
+
 # Rows of a message topic, as Spark's Kafka source presents them.
 TOPIC_MESSAGES = T.StructType([
     T.StructField("key", T.BinaryType()),

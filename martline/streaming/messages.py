@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martline.operators.fraud import filter_flagged, sender_totals
-from martline.schemas import TOPIC_MESSAGES, TRANSACTIONS
+from martline.schemas import FRAUD_STATS, TOPIC_MESSAGES, TRANSACTIONS
 from martline.sources.files import TEXT_END
 from martline.sources.topic import message_values
-from martline.sources.versions import replace_table
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -29,13 +28,15 @@ def read_message_stream(
     location: str | None = None,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Subscribe to ``topic`` from the earliest offset.
 
     ``kafka.*`` options read from a broker; otherwise the topic folder
     ``location`` is read as a file stream with the Kafka source's columns
-    (``file_pattern`` restricts which files of the folder belong to it).
+    (``file_pattern`` restricts which files of the folder belong to it). A
+    micro-batch takes at most so many files or so many bytes, not both.
     """
     if any(k.startswith("kafka.") for k in options):
         return (
@@ -45,6 +46,8 @@ def read_message_stream(
     reader = spark.readStream.schema(TOPIC_MESSAGES)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(location).where(F.col("topic").isNull() | (F.col("topic") == topic))
@@ -133,21 +136,30 @@ def fraud_stats_stream(stream: DataFrame) -> DataFrame:
 
 
 def write_fraud_stats_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Run the streaming fraud statistics until drained; replace the table at ``path``.
+    """Run the streaming fraud statistics until drained; append the changes at ``path``.
 
-    Each batch emits the complete result table as a new version, which
-    ``sources.versions.read_table`` reads once it is complete; re-running a batch after a failure rewrites the same
-    rows, and the state restored from the checkpoint keeps a restart from
-    counting any transaction twice.
+    Each batch appends the new totals of the users it changed, which
+    ``read_fraud_stats_stream`` merges. A batch that is run again after a failure
+    appends the same rows, and the state restored from the checkpoint keeps a
+    restart from counting any transaction twice.
     """
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        replace_table(batch, path)
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("append").parquet(path)
 
     query = (
-        fraud_stats_stream(stream).writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        fraud_stats_stream(stream).writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def read_fraud_stats_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Each user's newest totals among the changes at ``path``.
+
+    Counts only grow, so the newest row of a user has the largest.
+    """
+    totals = F.max(F.struct("fraud_transactions_sent", "total_fraud_amount_sent")).alias("newest")
+    return spark.read.schema(FRAUD_STATS).parquet(path).groupBy("user_id").agg(totals).select("user_id", "newest.*")

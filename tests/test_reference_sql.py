@@ -36,10 +36,16 @@ CASES = [
     (warehouse.dm_user_activity, "user_activity"),
     (warehouse.dm_product_stats, "product_stats"),
     (warehouse.dm_support_backlog, "support_backlog"),
+    (warehouse.dm_user_retention, "user_retention"),
+    (warehouse.dm_purchase_funnel, "purchase_funnel"),
+    (warehouse.dm_search_words, "search_words"),
+    (warehouse.refresh_all_marts, "mart_sizes"),
     (warehouse.product_price_periods, "price_periods"),
     (warehouse.warehouse_refresh_jdbc, "daily_refresh_report"),
     (quality.check_references, "reference_counts"),
     (payments.load_transactions_table, "loaded_transactions"),
+    (payments.account_statements_job, "account_statements"),
+    (payments.stream_fraud_bursts, "fraud_bursts"),
     (warehouse.export_session_documents, "session_documents"),
     (warehouse.jdbc_roundtrip_users, "staged_users"),
     (payments.fraud_stats_job, "fraud_stats"),

@@ -12,11 +12,11 @@ from martline.streaming.messages import (
     archive_stream,
     decode_transactions,
     drain_batches,
+    read_fraud_stats_stream,
     read_message_stream,
     write_fraud_stats_stream,
 )
 from martline.sources.files import append_text, read_text
-from martline.sources.versions import read_table
 from martline.sources.topic import message_values, publish_messages, read_topic
 
 TOPIC = "payments"
@@ -80,7 +80,7 @@ def test_stream_fraud_stats_restart_counts_each_transaction_once(spark, scratch)
     # Redelivery of id 1, a new fraud row and a fraud row without an amount.
     _deliver(spark, topic, [_tx(1, 7, 100, True), _tx(5, 8, 9, True), _tx(6, 9, None, True)], 10)
     write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck)
-    got = {r[0]: (r[1], r[2]) for r in read_table(spark, out).collect()}
+    got = {r[0]: (r[1], r[2]) for r in read_fraud_stats_stream(spark, out).collect()}
     assert got == {7: (2, 70), 8: (1, 9), 9: (1, None)}
 
     batch = fraud_stats(
@@ -133,7 +133,36 @@ def test_late_frauds_count_after_a_restart(spark, scratch):
     _deliver(spark, topic, [_tx(2, 7, -30, True)], 10, day=2)
     _deliver(spark, topic, [_tx(3, 8, 4, True)], 20, day=11)
     write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck)
-    assert {r[0]: (r[1], r[2]) for r in read_table(spark, out).collect()} == {7: (2, 70), 8: (1, 4)}
+    assert {r[0]: (r[1], r[2]) for r in read_fraud_stats_stream(spark, out).collect()} == {7: (2, 70), 8: (1, 4)}
+
+
+def test_batches_write_only_the_users_they_change(spark, scratch):
+    topic, out, ck = f"{scratch}/topic", f"{scratch}/stats", f"{scratch}/ck"
+    _deliver(spark, topic, [_tx(i, i, 1, True) for i in range(20)], 0)
+    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic), out, ck)
+    _deliver(spark, topic, [_tx(50, 7, 5, True), _tx(7, 7, 1, True)], 30)
+    write_fraud_stats_stream(read_message_stream(spark, TOPIC, topic, max_bytes_per_trigger=1), out, ck)
+    assert spark.read.parquet(out).count() == 21
+    # A batch may be written again after a failure.
+    spark.read.parquet(out).where("user_id = 7").write.mode("append").parquet(out)
+    got = {r[0]: (r[1], r[2]) for r in read_fraud_stats_stream(spark, out).collect()}
+    assert got == {i: (1, 1) for i in range(20)} | {7: (2, 6)}
+
+
+def test_bursts_of_fraud_across_restarts(spark, scratch):
+    from martline.operators.fraud import fraud_bursts
+    from martline.plans.payments import read_sent_transactions, store_sent_transactions
+
+    def sent(number, time, fraud="true"):
+        return f'{{"transaction_id":{number},"user_id":1,"amount":1,"transaction_date":"2026-03-{time}:00Z","is_fraud":{fraud}}}'
+
+    topic, out, ck = f"{scratch}/topic", f"{scratch}/sent", f"{scratch}/ck"
+    days = [sent(1, "01T08:00"), sent(4, "04T06:00"), sent(3, "03T06:00"), "cut off", sent(2, "02T07:00"), sent(5, "02T09:00", "false")]
+    for first, values in ((0, days[:3]), (10, days[3:]), (20, days[:2])):
+        _deliver(spark, topic, values, first)
+        store_sent_transactions(read_message_stream(spark, TOPIC, topic), out, ck)
+    rows = fraud_bursts(read_sent_transactions(spark, out)).collect()
+    assert [tuple(r) for r in rows] == [(1, dt.datetime(2026, 3, 1, 8), dt.datetime(2026, 3, 3, 6), 3)]
 
 
 def test_values_with_line_breaks_stay_whole(spark, scratch):
