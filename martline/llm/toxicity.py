@@ -1,55 +1,97 @@
-"""Toxicity scores from discounted word counts of toxic and of ordinary documents.
-
-One model is fitted to toxic and one to ordinary documents, over the documents
-in which each word occurs. What the discounts take off the counts goes to one
-distribution that both share, so a word that only a few documents know is about
-as likely in either model. A text's score compares its two log-likelihoods,
-normalised by length. Words that differ between the classes by no more than
-chance are ties: they would otherwise add up to noise in long texts. The more
-documents are labelled, the smaller the differences that count.
+"""Toxicity scores from class-conditional Kneser-Ney models of word pairs.
+
+One model is fitted to toxic and one to ordinary documents, over the documents in
+which each word and each pair of neighbouring words occurs. Counts are discounted,
+and what the discounts take off goes to one distribution that both models share:
+the number of different words each word follows. So an expression that only a few
+documents know is about as likely in either model. A text's score compares its two
+log-likelihoods, normalised by length; each word is conditioned on the one before
+it. A longer word that tells nothing itself is read by its first letters, since
+inflected and compound forms are rare one by one. Expressions that differ between the classes by no more than chance are ties:
+they would otherwise add up to noise in long texts. The more documents are
+labelled, the smaller the differences that count.
+
+Words go by 31-bit numbers, pairs by those of both words in one integer, and
+beginnings of words by negative numbers.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType
 
-from martline.llm.tables import saved, text_of
+from martline.llm.tables import saved, text_of, with_likely
 
 WORDS = re.compile(r"[^\W_]+")
 
-#: A ratio is firm if so many labelled documents have the word, and the classes
-#: differ by so many standard deviations.
-FIRM_DOCUMENTS = 5
-FIRM_DEVIATIONS = 3
+#: Standard deviations by which the classes must differ in an expression. Among
+#: millions of expressions hardly any gets there by chance.
+DEVIATIONS = 4
+
+#: Letters of a longer word's beginning.
+BEGINNING = 5
 
 #: At most one in so many labelled documents sets the scale of scores.
 CALIBRATION = 4
 
 
+class Ratios(NamedTuple):
+    """Log-likelihood ratios of words and pairs, by their numbers in order."""
+
+    numbers: np.ndarray
+    values: np.ndarray
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """The ratio of each number; NaN for ties."""
+        if not len(self.numbers):
+            return np.full(len(wanted), np.nan)
+        places = np.minimum(np.searchsorted(self.numbers, wanted), len(self.numbers) - 1)
+        return np.where(self.numbers[places] == wanted, self.values[places], np.nan)
+
+
 class Model(NamedTuple):
-    """Log-likelihood ratios of the firm words, and how evidence becomes a score."""
+    """Ratios of expressions, and how evidence becomes a score."""
 
-    ratios: dict[str, float]
+    ratios: Ratios
     slope: float
     offset: float
 
 
-def evidence(text: str, ratios: dict[str, float]) -> float:
-    """Toxic less ordinary log-likelihood over the square root of the length."""
-    words = WORDS.findall(text.lower())
-    return sum(map(ratios.get, filter(ratios.__contains__, words))) / math.sqrt(len(words) + 1)
+def _numbers(words: list[str]) -> np.ndarray:
+    numbers = np.fromiter((crc32(w.encode("utf-8", "replace")) for w in words), dtype=np.int64, count=len(words))
+    return (numbers >> 1) + 1
+
 
+def expressions(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of a text's words, of its pairs of neighbours, and of each word's beginning.
 
-def _evidence(ratios: dict[str, float]):
+    A word that is no longer than a beginning has its own number there.
+    """
+    found = WORDS.findall(text.lower())
+    words = _numbers(found)
+    longer = np.fromiter((len(w) > BEGINNING for w in found), dtype=bool, count=len(found))
+    return words, (words[:-1] << 32) | words[1:], np.where(longer, -_numbers([w[:BEGINNING] for w in found]), words)
+
+
+def evidence(text: str, ratios: Ratios) -> float:
+    """Toxic less ordinary log-likelihood for a hundred words of the text."""
+    words, pairs, beginnings = expressions(text)
+    alone = ratios.of(words)
+    total = np.nan_to_num(np.where(np.isnan(alone), ratios.of(beginnings), alone))
+    # A pair's ratio less that of its first word is the second word's, given the first.
+    given = ratios.of(pairs) - total[:-1]
+    total[1:] = np.where(np.isnan(given), total[1:], given)
+    return float(100 * total.sum() / (len(words) + 1))
+
+
+def _evidence(ratios: Ratios):
     @F.pandas_udf("double")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series([evidence(t, ratios) for t in texts], dtype="float64")
@@ -57,9 +99,9 @@ def _evidence(ratios: dict[str, float]):
     return of_texts
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _distinct_words(texts: pd.Series) -> pd.Series:
-    return pd.Series([sorted(set(WORDS.findall(t.lower()))) for t in texts], dtype=object)
+@F.pandas_udf(ArrayType(LongType()))
+def _distinct_expressions(texts: pd.Series) -> pd.Series:
+    return pd.Series([np.unique(np.concatenate(expressions(t))) for t in texts], dtype=object)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -88,52 +130,82 @@ def labelled(labels: DataFrame, per_class: int) -> DataFrame:
     return known.join(F.broadcast(marked), "doc_id", "left").withColumn("scale", F.coalesce("scale", F.lit(False)))
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """Documents of each class with each word: all (``all0, all1``), and without those for the scale."""
+def _counts(texts: DataFrame) -> DataFrame:
+    """Documents of each class with each expression: all (``all0, all1``), and without those for the scale."""
     return saved(
-        texts.select("toxic", "scale", F.explode(_distinct_words("text")).alias("word")).groupBy("word").agg(
+        texts.select("toxic", "scale", F.explode(_distinct_expressions("text")).alias("number")).groupBy("number").agg(
             *[F.count(F.when(F.col("toxic") == c, 1)).alias(f"all{c}") for c in (0, 1)],
             *[F.count(F.when((F.col("toxic") == c) & ~F.col("scale"), 1)).alias(f"part{c}") for c in (0, 1)],
         ),
-        "word-counts",
+        "expression-counts",
     )
 
 
-def _ratios(word_counts: DataFrame, of: str) -> dict[str, float]:
-    """Firm log-likelihood ratios of words, from the counts named ``of``."""
-    counts = word_counts.select("word", *[F.col(f"{of}{c}").alias(f"c{c}") for c in (0, 1)]).where("c0 + c1 > 0")
-    known = counts.agg(
+WORD, PAIR, START = "word", "pair", "beginning"
+
+
+def _kind(number: Column) -> Column:
+    return F.when(number < 0, START).when(number > 0xFFFFFFFF, PAIR).otherwise(WORD)
+
+
+def _second(number: Column) -> Column:
+    return number.bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def _followed(counts: DataFrame) -> DataFrame:
+    """``(word, shared)``: how many different words each word follows, as a share of all pairs."""
+    pairs = counts.where(_kind(F.col("number")) == PAIR)
+    found = saved(pairs.groupBy(_second(F.col("number")).alias("word")).agg(F.count("*").alias("n")), "followed")
+    total = found.agg(F.sum("n")).first()[0] or 1
+    return found.select("word", (F.col("n") / total).alias("shared"))
+
+
+def _ratios(counts: DataFrame, followed: DataFrame, of: str) -> Ratios:
+    """Log-likelihood ratios of all expressions but ties, from the counts named ``of``."""
+    counts = counts.select("number", _kind(F.col("number")).alias("kind"), *[F.col(f"{of}{c}").alias(f"c{c}") for c in (0, 1)]).where("c0 + c1 > 0")
+    known = {row.kind: row.asDict() for row in counts.groupBy("kind").agg(
         *[F.sum(f"c{c}").alias(f"total{c}") for c in (0, 1)],
         *[F.sum((F.col(f"c{c}") == n).cast("long")).alias(f"n{n}_{c}") for c in (0, 1) for n in (1, 2, 3, 4)],
         *[F.sum((F.col(f"c{c}") > 0).cast("long")).alias(f"types{c}") for c in (0, 1)],
-    ).first().asDict()
-    if not known["total0"] or not known["total1"]:
-        return {}
+    ).collect()}
+    found = []
+    for kind, sums in known.items():
+        if sums["total0"] and sums["total1"]:
+            found += _told_apart(counts.where(F.col("kind") == kind), sums, followed, kind)
+    found.sort()
+    return Ratios(np.array([n for n, _ in found], dtype=np.int64), np.array([r for _, r in found], dtype=np.float64))
+
+
+def _told_apart(counts: DataFrame, sums: dict, followed: DataFrame, kind: str) -> list[tuple[int, float]]:
+    """``(number, ratio)`` of the expressions of one kind that are no ties."""
+    total, seen = sums["total0"] + sums["total1"], F.col("c0") + F.col("c1")
+
+    def surprise(c: int) -> Column:
+        count = F.col(f"c{c}")
+        return F.when(count > 0, count * F.log(count / seen / (sums[f"total{c}"] / total))).otherwise(0.0)
+
+    # Likelihood-ratio test: do the classes share the documents with the expression as expected by chance?
+    firm = counts.where(2 * (surprise(0) + surprise(1)) >= DEVIATIONS**2).withColumn(
+        "word", F.when(F.col("number") > 0, _second(F.col("number")))
+    )
+    firm = firm.join(followed, "word", "left").withColumn("shared", F.coalesce("shared", F.lit(0.0)))
+    if kind == PAIR:
+        first = followed.select(F.col("word").alias("first"), F.col("shared").alias("first_shared"))
+        firm = firm.withColumn("first", _second(F.shiftright("number", 32))).join(first, "first", "left")
+        firm = firm.withColumn("shared", F.col("shared") * F.coalesce("first_shared", F.lit(0.0)))
 
-    totals, off, share = [], [], []
-    for c in (0, 1):
-        n = [known[f"n{i}_{c}"] for i in (1, 2, 3, 4)]
+    def likelihood(c: int) -> Column:
+        n = [sums[f"n{i}_{c}"] for i in (1, 2, 3, 4)]
         rare = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-        # Discounts for words seen once, twice, and more often.
-        discount = [min(i, max(0.1, i - (i + 1) * rare * n[i] / max(1, n[i - 1]))) for i in (1, 2, 3)]
-        often = known[f"types{c}"] - n[0] - n[1]
-        totals.append(known[f"total{c}"])
-        off.append(discount)
-        share.append((discount[0] * n[0] + discount[1] * n[1] + discount[2] * often) / totals[c])
+        # Discounts for expressions seen once, twice, and more often.
+        less = [min(i, max(0.1, i - (i + 1) * rare * n[i] / max(1, n[i - 1]))) for i in (1, 2, 3)]
+        left = less[0] * n[0] + less[1] * n[1] + less[2] * (sums[f"types{c}"] - n[0] - n[1])
+        count = F.col(f"c{c}")
+        discount = F.when(count == 1, less[0]).when(count == 2, less[1]).otherwise(less[2])
+        # A hundredth of a document keeps what nothing follows from being impossible.
+        return (F.greatest(count - discount, F.lit(0.01)) + left * F.col("shared")) / sums[f"total{c}"]
 
-    def likelihood(c: int) -> Column:
-        seen = F.col(f"c{c}")
-        less = F.when(seen == 1, off[c][0]).when(seen == 2, off[c][1]).otherwise(off[c][2])
-        shared = (F.col("c0") / totals[0] + F.col("c1") / totals[1]) / 2
-        return F.greatest(seen - less, F.lit(0.0)) / totals[c] + share[c] * shared
-
-    # Toxic documents among those with the word, against the share expected by chance.
-    toxic, seen = totals[1] / (totals[0] + totals[1]), F.col("c0") + F.col("c1")
-    deviations = F.abs(F.col("c1") - seen * toxic) / F.sqrt(seen * toxic * (1 - toxic))
-    found = counts.where((seen >= FIRM_DOCUMENTS) & (deviations >= FIRM_DEVIATIONS)).select(
-        "word", F.log(likelihood(1) / likelihood(0)).alias("ratio")
-    )
-    return {r.word: r.ratio for r in found.toLocalIterator()}
+    return [tuple(row) for row in firm.select("number", F.log(likelihood(1) / likelihood(0))).toLocalIterator()]
 
 
 def _scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -150,12 +222,16 @@ def _scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int) -> Model:
     """A model of all labelled documents; up to ``per_class`` a class set its scale."""
-    texts = docs.join(labelled(labels, per_class), "doc_id").select("toxic", "scale", "text")
-    counts = _word_counts(texts)
-    value = _evidence(_ratios(counts, "part"))("text").alias("value")
+    known = labelled(labels, per_class)
+    # Only labelled documents are shuffled, once.
+    likely = with_likely(docs, "doc_id", known.select("doc_id")).where("likely")
+    texts = saved(likely.join(known, "doc_id").select("toxic", "scale", "text"), "labelled-texts")
+    counts = _counts(texts)
+    followed = _followed(counts)
+    value = _evidence(_ratios(counts, followed, "part"))("text").alias("value")
     rows = texts.where("scale").select("toxic", value).collect()
     slope, offset = _scale(np.array([r.value for r in rows]), np.array([r.toxic == 1 for r in rows]))
-    return Model(_ratios(counts, "all"), slope, offset)
+    return Model(_ratios(counts, followed, "all"), slope, offset)
 
 
 def score(
@@ -164,7 +240,7 @@ def score(
     """``doc_id, held_out, score, predicted`` for each row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows without either are
-    not used. Words are counted in all labelled documents; up to ``per_class`` of
+    not used. Expressions are counted in all labelled documents; up to ``per_class`` of
     each class set the scale of scores. These lie between 0 and 1 and come from
     the text alone; a null text is empty. Without labels of both classes every
     text gets the same score below 0.5.

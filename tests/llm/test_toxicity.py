@@ -66,3 +66,28 @@ def test_toxic_words_that_ordinary_documents_know_too(spark):
     labels = spark.createDataFrame([(i, int(i % 5 == 0), "x") for i in range(2000)], LABELS)
     rows = [r for r in score(spark.createDataFrame(docs, DOCS), labels).collect() if r.held_out]
     assert sum(r.predicted for r in rows if r.doc_id % 5 == 0) / sum(r.doc_id % 5 == 0 for r in rows) > 0.9
+
+
+def test_phrases_count_by_the_order_of_their_words(spark):
+    rng = random.Random(8)
+    common = [f"w{i}" for i in range(100)]
+    docs = []
+    for i in range(2000):
+        words, phrase = rng.choices(common, k=20), ["drop", "dead", "now"]
+        # Ordinary documents hold the same three words in another order.
+        phrase = phrase if i % 5 == 0 else rng.choice([["now", "dead", "drop"], ["dead", "drop", "now"]])
+        words[7:7] = phrase
+        docs.append((i, " ".join(words), "x", 1))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0), "x") for i in range(2000)], LABELS)
+    rows = [r for r in score(spark.createDataFrame(docs, DOCS), labels).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 5 == 0) for r in rows) / len(rows) > 0.95
+
+
+def test_rare_forms_count_by_their_beginning(spark):
+    rng = random.Random(9)
+    common, ends = [f"w{i}" for i in range(100)], ["".join(rng.choices("aeioudnrst", k=4)) for _ in range(3000)]
+    # Every toxic document has a made-up insult in a form of its own.
+    docs = [(i, " ".join(rng.choices(common, k=20) + [("snivel" if i % 5 == 0 else "marble") + ends[i]]), "x", 1) for i in range(2000)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0), "x") for i in range(2000)], LABELS)
+    rows = [r for r in score(spark.createDataFrame(docs, DOCS), labels).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 5 == 0) for r in rows) / len(rows) > 0.95
