@@ -3,9 +3,10 @@
 A logistic regression over a paragraph's words and word pairs tells the licence
 families apart, with one class for licences of no known family and one for all
 other text. It is trained on variations of the statements below, mixed with
-paragraphs of the corpus. A family it predicts must be confirmed by a statement
-of that family, most of whose word triples the paragraph has to contain;
-otherwise the paragraph counts as an unknown licence.
+paragraphs of the corpus. A licence it predicts is compared with the statements:
+the family is that of the statement most of whose word triples the paragraph
+contains. Without one the paragraph counts as an unknown licence if it speaks of a
+licence at all.
 
 Every line is read as a paragraph first. Statements wrapped over several lines are
 then looked for in the lines between blank ones, where words of a statement follow
@@ -33,9 +34,12 @@ STATEMENTS = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "This project is released under the Apache 2.0 license.",
+        "SPDX-License-Identifier: Apache",
     ],
     "MIT": [
         "Released under the MIT License.",
+        "MIT License",
+        "SPDX-License-Identifier: MIT",
         "This software is distributed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
@@ -43,19 +47,30 @@ STATEMENTS = {
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license.",
+        "SPDX-License-Identifier: BSD",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GPL version 2 or later.",
+        "SPDX-License-Identifier: GPL",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "Released under the LGPL.",
+        "SPDX-License-Identifier: LGPL",
+    ],
+    "AGPL": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Released under the AGPL.",
+        "SPDX-License-Identifier: AGPL",
     ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL",
     ],
     "CC BY": [
         "Licensed under CC BY 4.0.",
@@ -92,6 +107,7 @@ STATEMENTS = {
         "You need the permission of your parents to use this software at school.",
         "Version 2.0 of the engine was released under great pressure.",
         "He was free to use the work of the foundation for all.",
+        "The new version was released under the terms of a public contract.",
     ],
 }
 LABELS = list(STATEMENTS)
@@ -102,8 +118,6 @@ WORDS = re.compile(r"[^\W_]+")
 #: each statement.
 CORPUS_PARAGRAPHS = 4_000
 VARIATIONS = 60
-#: A prediction below this probability is an unknown licence.
-SURE = 0.6
 #: Part of a statement's word triples that a paragraph must have to confirm it.
 CONFIRMED = 0.7
 
@@ -137,16 +151,25 @@ STATED = frozenset().union(*[triples for own in TRIPLES.values() for triples in
 GAP = 12
 
 
-def confirmed(text: str, label: str) -> bool:
-    """Whether the paragraph has most of one of the family's statements in it."""
+#: Words of which one has to be there for an unknown licence.
+NAMING = frozenset(["license", "licence", "licensed", "licenced", "licenses", "licences"])
+
+
+def closest(text: str) -> str | None:
+    """The family with the statement that the paragraph has most of, if that is enough.
+
+    Related licences share most of their words, so the whole statement decides;
+    of statements that are there to the same part the longest does.
+    """
     own = _triples(text)
-    return any(len(own & s) >= CONFIRMED * len(s) for s in TRIPLES[label])
+    part, _, label = max((len(own & s) / len(s), len(s), label) for label, known in TRIPLES.items() for s in known)
+    return label if part >= CONFIRMED else None
 
 
 def samples(paragraphs: list[str], seed: int = 1) -> list[tuple[set[str], int]]:
     """Labelled features: statements with words missing, alone or within other text."""
     rng, made = random.Random(seed), []
-    plain = [p for p in paragraphs if not any(confirmed(p, label) for label in TRIPLES)]
+    plain = [p for p in paragraphs if not closest(p)]
     for number, label in enumerate(LABELS):
         for statement in STATEMENTS[label]:
             for variation in range(VARIATIONS):
@@ -200,8 +223,10 @@ def classify(paragraph: str, model: Classifier) -> tuple[str, float]:
     scores = np.exp((total := model.bias + np.sum(found, axis=0)) - total.max())
     best = int(scores.argmax())
     label, chance = LABELS[best], float(scores[best] / scores.sum())
-    if label in TRIPLES and (chance < SURE or not confirmed(paragraph, label)):
-        label = UNKNOWN
+    if label != NONE:
+        label = closest(paragraph) or UNKNOWN
+    if label == UNKNOWN and NAMING.isdisjoint(WORDS.findall(paragraph.lower())):
+        label = NONE
     return label, chance
 
 

@@ -24,6 +24,11 @@ def model():
     ("Licensed under CC BY 4.0.", "CC BY"),
     ("© 1999 Example Press. All rights reserved.", "reserved"),
     ("Licensed under the Zorblatt License.", UNKNOWN),
+    ("SPDX-License-Identifier: MIT", "MIT"),
+    ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL"),
+    ("// SPDX-License-Identifier: GPL-2.0-only", "GPL"),
+    ("MIT License", "MIT"),
+    ("The band released a new version of the song under the terms of the public contract.", NONE),
     ("My licence to drive expired under the bridge.", NONE),
     ("", NONE),
 ])
@@ -57,6 +62,12 @@ def test_paragraphs_of_documents(spark):
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
             "option) any later version."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+             "option) any later version."),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+             "option) any later version."),
 ])
 @pytest.mark.parametrize("width", [50, 72])
 @pytest.mark.parametrize("gap", ["\n", "\n\n"])
