@@ -6,7 +6,7 @@ import glob
 
 from martline.__main__ import _kafka_options, main
 from martline.sources.files import read_text
-from martline.sources.versions import read_table
+from martline.streaming.messages import read_fraud_stats_stream
 
 
 def test_cli_temperature_and_fraud_stream(spark, data_dir, scratch):
@@ -19,7 +19,7 @@ def test_cli_temperature_and_fraud_stream(spark, data_dir, scratch):
             assert len(fh.read().splitlines()) == 6
     topic = f"{data_dir}/odd/topic_messages.parquet"
     assert main(["fraud-stream", topic, f"{out}/fs", f"{out}/ck"]) == 0
-    assert read_table(spark, f"{out}/fs").count() > 0
+    assert read_fraud_stats_stream(spark, f"{out}/fs").count() > 0
     assert main(["archive", topic, f"{out}/a", f"{out}/ck2"]) == 0
     assert read_text(spark, f"{out}/a").count() == spark.read.parquet(topic).where("value is not null").count()
 
