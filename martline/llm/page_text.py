@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache, reduce
 from hashlib import blake2b
 from html.parser import HTMLParser
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +54,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 #: Elements nested deeper than this are read as part of those around them.
 DEPTH = 150
-#: Pairs of children up to which the best matching is searched; longer lists
-#: are paired in order.
-SEARCHED_PAIRS = 40_000
+#: Children from which a row of the matching table is worked out as an array; the results are the same.
+LONG_ROW = 60
 
 SPACE = re.compile(SPACES)
 NUMBERS = re.compile(r"[0-9]+")
@@ -185,50 +186,85 @@ def _free_article(root: Node) -> Node | None:
     return None
 
 
+def _numbered(nodes: list[Node], known: dict[tuple, int]) -> list[int]:
+    """A number for each element; trees with equal labels throughout share one."""
+    return [known.setdefault((n.label, *_numbered(n.children, known)), len(known)) for n in nodes]
+
+
 def matching(a: list[Node], b: list[Node]) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching of two child lists: matched nodes, and which children pair up.
 
-    Order is kept, and only elements with equal labels match.
+    Order is kept, and only elements with equal labels match. Equal trees are
+    compared once, however often they occur.
+    """
+    known: dict[tuple, int] = {}
+    ours, theirs = _numbered(a, known), _numbered(b, known)
+    trees = list(known)
+
+    @cache
+    def gain(x: int, y: int) -> int:
+        """Nodes that match if these two trees are paired."""
+        (label, *inside), (other, *others) = trees[x], trees[y]
+        return 1 + sum(gain(inside[i], others[j]) for i, j in paired(inside, others)) if label == other else 0
+
+    def paired(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+        # Equal elements without children that both lists start with are always a best pair,
+        # and so are equal trees that both end with.
+        start, i, j = 0, len(a), len(b)
+        while start < min(i, j) and a[start] == b[start] and len(trees[a[start]]) == 1:
+            start += 1
+        while min(i, j) > start and a[i - 1] == b[j - 1]:
+            i, j = i - 1, j - 1
+        between = _best_pairs(a[start:i], b[start:j], gain) if min(i, j) > start else []
+        return [
+            *((k, k) for k in range(start)),
+            *((k + start, m + start) for k, m in between),
+            *zip(range(i, len(a)), range(j, len(b))),
+        ]
+
+    pairs = paired(ours, theirs)
+    return sum(gain(ours[i], theirs[j]) for i, j in pairs), pairs
+
+
+def _best_pairs(a: list[int], b: list[int], gain: Callable[[int, int], int]) -> list[tuple[int, int]]:
+    """The pairs of two lists, in order, that gain most.
+
+    Row ``i`` of the table has the most that the first ``i`` of ``a`` gain with the
+    first ones of ``b``. Only some rows are kept; those between are worked out again
+    on the way back, so long lists need little memory.
     """
-    # Equal elements without children that both lists start with are always a best pair.
-    same = 0
-    while same < min(len(a), len(b)) and a[same].label == b[same].label and not (a[same].children or b[same].children):
-        same += 1
-    if same:
-        count, pairs = matching(a[same:], b[same:])
-        return same + count, [(i, i) for i in range(same)] + [(i + same, j + same) for i, j in pairs]
-    if not a or not b:
-        return 0, []
-    if len(a) * len(b) > SEARCHED_PAIRS:
-        return _in_order(a, b)
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    gain = {}
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            if x.label == y.label:
-                gain[i, j] = 1 + matching(x.children, y.children)[0]
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain.get((i, j), 0))
+    kinds, places = np.unique(b, return_inverse=True) if len(b) > LONG_ROW else ([], [])
+
+    def after(row: Sequence[int], x: int) -> Sequence[int]:
+        if len(b) > LONG_ROW:
+            gains = np.array([gain(x, y) for y in kinds.tolist()], dtype=np.int32)[places]
+            return np.maximum.accumulate(np.concatenate([row[:1], np.maximum(row[1:], row[:-1] + gains)]))
+        best = [0]
+        for k, y in enumerate(b):
+            best.append(max(best[k], row[k + 1], row[k] + gain(x, y)))
+        return best
+
+    step = 50 + isqrt(len(a))
+    kept = [np.zeros(len(b) + 1, dtype=np.int32) if len(b) > LONG_ROW else [0] * (len(b) + 1)]
+    for first in range(0, len(a) - step, step):
+        kept.append(reduce(after, a[first:first + step], kept[-1]))
     pairs, i, j = [], len(a), len(b)
     while i and j:
-        if (i - 1, j - 1) in gain and best[i][j] == best[i - 1][j - 1] + gain[i - 1, j - 1]:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return best[-1][-1], pairs[::-1]
-
-
-def _in_order(a: list[Node], b: list[Node]) -> tuple[int, list[tuple[int, int]]]:
-    """Pair each child with the next one of its label."""
-    pairs, i = [], 0
-    for j, y in enumerate(b):
-        after = next((k for k in range(i, min(i + DEPTH, len(a))) if a[k].label == y.label), None)
-        if after is not None:
-            pairs.append((after, j))
-            i = after + 1
-    return len(pairs), pairs
+        first = (i - 1) // step * step
+        rows = [kept[first // step]]
+        for x in a[first:i]:
+            rows.append(after(rows[-1], x))
+        while i > first and j:
+            here, above = rows[i - first], rows[i - first - 1]
+            gained = gain(a[i - 1], b[j - 1])
+            if gained and here[j] == above[j - 1] + gained:
+                i, j = i - 1, j - 1
+                pairs.append((i, j))
+            elif here[j] == above[j]:
+                i -= 1
+            else:
+                j -= 1
+    return pairs[::-1]
 
 
 def _template(node: Node) -> Node:

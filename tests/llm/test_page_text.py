@@ -47,6 +47,15 @@ def test_tree_matching_keeps_order():
     assert matching(a, b) == (4, [(0, 1), (1, 2)])
 
 
+@pytest.mark.parametrize("n", [4, 100, 1000])
+def test_long_lists_match_as_well_as_short_ones(n):
+    divs = ["<div>x</div>"] * n
+    a = Tree("".join([*divs, "<section>y</section>", *divs])).root.children
+    b = Tree("".join(["<section>y</section>", *divs, *divs])).root.children
+    # Pairing the sections would leave the first divs without a partner.
+    assert matching(a, b) == (2 * n, [(i + (i >= n), i + 1) for i in range(2 * n)])
+
+
 def test_constant_elements_are_no_slots():
     pages = [f"<div class=a><p>same</div><div class=b><p>text {i}</div>" for i in range(3)]
     assert induce(pages) == ["body/div.b"]
