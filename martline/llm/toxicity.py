@@ -18,6 +18,7 @@ beginnings of words by negative numbers.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -25,7 +26,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from martline.llm.tables import saved, text_of, with_likely
 
@@ -41,6 +41,13 @@ BEGINNING = 5
 #: At most one in so many labelled documents sets the scale of scores.
 CALIBRATION = 4
 
+#: Expressions of documents that a task holds before it hands their counts on.
+HELD_EXPRESSIONS = 500_000
+
+#: Ordinary and toxic documents, without those for the scale and only those.
+KINDS = ("part0", "part1", "scale0", "scale1")
+TALLY = ", ".join(f"{name} long" for name in ("number", *KINDS))
+
 
 class Ratios(NamedTuple):
     """Log-likelihood ratios of words and pairs, by their numbers in order."""
@@ -99,9 +106,29 @@ def _evidence(ratios: Ratios):
     return of_texts
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _distinct_expressions(texts: pd.Series) -> pd.Series:
-    return pd.Series([np.unique(np.concatenate(expressions(t))) for t in texts], dtype=object)
+def _tallies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``TALLY`` rows from ``toxic, scale, text``: documents of each kind with an expression.
+
+    Each expression has one row for all documents that are held at a time.
+    """
+    held, kinds, size = [], [], 0
+
+    def tally() -> pd.DataFrame:
+        numbers, places = np.unique(np.concatenate(held), return_inverse=True)
+        cells = 4 * places + np.repeat(kinds, [len(h) for h in held])
+        counts = np.bincount(cells, minlength=4 * len(numbers)).reshape(-1, 4)
+        return pd.DataFrame({"number": numbers, **dict(zip(KINDS, counts.T))})
+
+    for batch in batches:
+        for toxic, scale, text in zip(batch["toxic"], batch["scale"], batch["text"]):
+            held.append(np.unique(np.concatenate(expressions(text))))
+            kinds.append(int(toxic) + 2 * int(scale))
+            size += len(held[-1])
+            if size >= HELD_EXPRESSIONS:
+                yield tally()
+                held, kinds, size = [], [], 0
+    if held:
+        yield tally()
 
 
 def held_out(doc_id: Column) -> Column:
@@ -132,10 +159,11 @@ def labelled(labels: DataFrame, per_class: int) -> DataFrame:
 
 def _counts(texts: DataFrame) -> DataFrame:
     """Documents of each class with each expression: all (``all0, all1``), and without those for the scale."""
+    tallies = texts.where("toxic in (0, 1)").select("toxic", "scale", "text").mapInPandas(_tallies, TALLY)
+    summed = tallies.groupBy("number").agg(*[F.sum(kind).alias(kind) for kind in KINDS])
     return saved(
-        texts.select("toxic", "scale", F.explode(_distinct_expressions("text")).alias("number")).groupBy("number").agg(
-            *[F.count(F.when(F.col("toxic") == c, 1)).alias(f"all{c}") for c in (0, 1)],
-            *[F.count(F.when((F.col("toxic") == c) & ~F.col("scale"), 1)).alias(f"part{c}") for c in (0, 1)],
+        summed.select(
+            "number", *[(F.col(f"part{c}") + F.col(f"scale{c}")).alias(f"all{c}") for c in (0, 1)], "part0", "part1"
         ),
         "expression-counts",
     )

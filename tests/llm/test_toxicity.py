@@ -3,8 +3,10 @@
 import random
 import zlib
 
+import pandas as pd
 import pytest
 
+from martline.llm import toxicity
 from martline.llm.toxicity import score
 
 DOCS = "doc_id long, text string, toxic string, score int"
@@ -91,3 +93,14 @@ def test_rare_forms_count_by_their_beginning(spark):
     labels = spark.createDataFrame([(i, int(i % 5 == 0), "x") for i in range(2000)], LABELS)
     rows = [r for r in score(spark.createDataFrame(docs, DOCS), labels).collect() if r.held_out]
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in rows) / len(rows) > 0.95
+
+
+def test_counts_leave_a_task_added_up(monkeypatch):
+    monkeypatch.setattr(toxicity, "HELD_EXPRESSIONS", 20)
+    # Two words and one pair a text; the same word twice counts once.
+    docs = pd.DataFrame([(i % 2, i % 3 == 0, "one two" if i else "one one") for i in range(60)], columns=["toxic", "scale", "text"])
+    parts = list(toxicity._tallies(iter([docs[:7], docs[7:]])))
+    assert len(parts) == 9 and all(len(p) <= 4 for p in parts)
+    sums = pd.concat(parts).groupby("number").sum()
+    one, two = toxicity._numbers(["one", "two"])
+    assert list(sums.loc[one]) == [20, 20, 10, 10] and list(sums.loc[two]) == [20, 20, 9, 10]
