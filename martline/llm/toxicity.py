@@ -154,23 +154,32 @@ def labelled(labels: DataFrame, per_class: int) -> DataFrame:
         "scale-sample",
     )
     marked = drawn.select("doc_id", F.lit(True).alias("scale"))
-    return known.join(F.broadcast(marked), "doc_id", "left").withColumn("scale", F.coalesce("scale", F.lit(False)))
+    found = known.join(F.broadcast(marked), "doc_id", "left").withColumn("scale", F.coalesce("scale", F.lit(False)))
+    # Written, so that Spark knows how small it is and need not shuffle texts to join it.
+    return saved(found, "marked-labels")
 
 
 def _counts(texts: DataFrame) -> DataFrame:
     """Documents of each class with each expression: all (``all0, all1``), and without those for the scale."""
     tallies = texts.where("toxic in (0, 1)").select("toxic", "scale", "text").mapInPandas(_tallies, TALLY)
     summed = tallies.groupBy("number").agg(*[F.sum(kind).alias(kind) for kind in KINDS])
-    return saved(
+    # Apart, the two words of a pair take half the space: Parquet keeps each word once.
+    stored = saved(
         summed.select(
-            "number", *[(F.col(f"part{c}") + F.col(f"scale{c}")).alias(f"all{c}") for c in (0, 1)], "part0", "part1"
+            F.shiftright("number", 32).cast("int").alias("high"), (_second(F.col("number")) - HALF).cast("int").alias("low"),
+            *[(F.col(f"part{c}") + F.col(f"scale{c}")).alias(f"all{c}") for c in (0, 1)], "part0", "part1",
         ),
         "expression-counts",
     )
+    number = F.shiftleft(F.col("high").cast("long"), 32).bitwiseOR(F.col("low").cast("long") + HALF)
+    return stored.select(number.alias("number"), "all0", "all1", "part0", "part1")
 
 
 WORD, PAIR, START = "word", "pair", "beginning"
 
+#: Takes the lower half of a number into the range of an integer.
+HALF = 1 << 31
+
 
 def _kind(number: Column) -> Column:
     return F.when(number < 0, START).when(number > 0xFFFFFFFF, PAIR).otherwise(WORD)
@@ -251,13 +260,12 @@ def _scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, per_class: int) -> Model:
     """A model of all labelled documents; up to ``per_class`` a class set its scale."""
     known = labelled(labels, per_class)
-    # Only labelled documents are shuffled, once.
+    # Only labelled documents are shuffled, if any.
     likely = with_likely(docs, "doc_id", known.select("doc_id")).where("likely")
-    texts = saved(likely.join(known, "doc_id").select("toxic", "scale", "text"), "labelled-texts")
-    counts = _counts(texts)
+    counts = _counts(likely.join(known, "doc_id"))
     followed = _followed(counts)
     value = _evidence(_ratios(counts, followed, "part"))("text").alias("value")
-    rows = texts.where("scale").select("toxic", value).collect()
+    rows = docs.join(F.broadcast(known.where("scale")), "doc_id").select("toxic", value).collect()
     slope, offset = _scale(np.array([r.value for r in rows]), np.array([r.toxic == 1 for r in rows]))
     return Model(_ratios(counts, followed, "all"), slope, offset)
 
