@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 from zlib import crc32
 
@@ -42,11 +43,25 @@ BEGINNING = 5
 CALIBRATION = 4
 
 #: Expressions of documents that a task holds before it hands their counts on.
-HELD_EXPRESSIONS = 500_000
+HELD_EXPRESSIONS = 2_000_000
+
+#: Up to so many labels are broadcast, about 20 bytes each; with more, texts are shuffled to their labels.
+BROADCAST_LABELS = 8_000_000
+
+#: Lists that broadcast labels are kept in, by a hash of their document's id.
+LABEL_LISTS = 1 << 16
 
 #: Ordinary and toxic documents, without those for the scale and only those.
 KINDS = ("part0", "part1", "scale0", "scale1")
-TALLY = ", ".join(f"{name} long" for name in ("number", *KINDS))
+
+#: Counts on their way between tasks: one row for many expressions of one kind of documents.
+LISTS = "share int, kind string, high array<int>, low array<int>, documents array<int>"
+
+#: Expressions are dealt by their last word. Those of a frequent word go to several shares.
+SHARES, SHARES_OF_WORD = 1024, 16
+
+#: Takes the lower half of a number into the range of an integer.
+HALF = 1 << 31
 
 
 class Ratios(NamedTuple):
@@ -107,30 +122,57 @@ def _evidence(ratios: Ratios):
 
 
 def _tallies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``TALLY`` rows from ``toxic, scale, text``: documents of each kind with an expression.
+    """``number`` and ``KINDS`` from ``toxic, scale, text``: documents of each kind with an expression.
 
     Each expression has one row for all documents that are held at a time.
     """
-    held, kinds, size = [], [], 0
+    held, size = [[] for _ in KINDS], 0
 
     def tally() -> pd.DataFrame:
-        numbers, places = np.unique(np.concatenate(held), return_inverse=True)
-        cells = 4 * places + np.repeat(kinds, [len(h) for h in held])
-        counts = np.bincount(cells, minlength=4 * len(numbers)).reshape(-1, 4)
-        return pd.DataFrame({"number": numbers, **dict(zip(KINDS, counts.T))})
+        found = []
+        for texts in held:
+            found.append(np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_counts=True))
+            texts.clear()
+        numbers = np.unique(np.concatenate([n for n, _ in found]))
+        columns = {"number": numbers}
+        for kind, (known, counts) in zip(KINDS, found):
+            columns[kind] = np.zeros(len(numbers), dtype=np.int32)
+            columns[kind][np.searchsorted(numbers, known)] = counts
+        return pd.DataFrame(columns, copy=False)
 
     for batch in batches:
         for toxic, scale, text in zip(batch["toxic"], batch["scale"], batch["text"]):
-            held.append(np.unique(np.concatenate(expressions(text))))
-            kinds.append(int(toxic) + 2 * int(scale))
-            size += len(held[-1])
+            found = np.unique(np.concatenate(expressions(text)))
+            held[int(toxic) + 2 * int(scale)].append(found)
+            size += len(found)
             if size >= HELD_EXPRESSIONS:
                 yield tally()
-                held, kinds, size = [], [], 0
-    if held:
+                size = 0
+    if any(held):
         yield tally()
 
 
+def _lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``_tallies`` as ``LISTS``, which take about half the space in a shuffle.
+
+    Lists are in order of the last word, so that equal ones are neighbours.
+    """
+    for tally in _tallies(batches):
+        numbers = tally["number"].to_numpy()
+        high, second = numbers >> 32, numbers & 0xFFFFFFFF
+        shares = (second + high % SHARES_OF_WORD) % SHARES
+        order = np.lexsort((high, second, shares))
+        shares, high, low = shares[order], high[order].astype(np.int32), (second[order] - HALF).astype(np.int32)
+        for kind in KINDS:
+            counts = tally[kind].to_numpy()[order]
+            there = np.flatnonzero(counts)
+            found, starts = np.unique(shares[there], return_index=True)
+            if len(found):
+                columns = {"high": high, "low": low, "documents": counts}
+                lists = {name: np.split(values[there], starts[1:]) for name, values in columns.items()}
+                yield pd.DataFrame({"share": found, "kind": kind, **lists})
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of the documents, whose labels no model is fitted to."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -155,19 +197,35 @@ def labelled(labels: DataFrame, per_class: int) -> DataFrame:
     )
     marked = drawn.select("doc_id", F.lit(True).alias("scale"))
     found = known.join(F.broadcast(marked), "doc_id", "left").withColumn("scale", F.coalesce("scale", F.lit(False)))
-    # Written, so that Spark knows how small it is and need not shuffle texts to join it.
     return saved(found, "marked-labels")
 
 
+def _with_labels(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The documents that ``known`` has labels of, with their ``toxic`` and ``scale``."""
+    if known.count() > BROADCAST_LABELS:
+        # Only labelled documents are shuffled, if any.
+        return with_likely(docs, "doc_id", known.select("doc_id")).where("likely").join(known, "doc_id")
+    # Lists take a fraction of the memory that a row for each label would.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_LISTS))
+    lists = known.groupBy(place.alias("list")).agg(F.collect_list(F.struct("doc_id", "toxic", "scale")).alias("labels"))
+    lists = lists.select("list", *[F.col(f"labels.{name}").alias(f"{name}s") for name in ("doc_id", "toxic", "scale")])
+    found = docs.withColumn("list", place).join(F.broadcast(lists), "list")
+    found = found.withColumn("at", F.array_position("doc_ids", F.col("doc_id")).cast("int")).where("at > 0")
+    return found.select("doc_id", "text", *[F.element_at(f"{name}s", F.col("at")).alias(name) for name in ("toxic", "scale")])
+
+
 def _counts(texts: DataFrame) -> DataFrame:
     """Documents of each class with each expression: all (``all0, all1``), and without those for the scale."""
-    tallies = texts.where("toxic in (0, 1)").select("toxic", "scale", "text").mapInPandas(_tallies, TALLY)
-    summed = tallies.groupBy("number").agg(*[F.sum(kind).alias(kind) for kind in KINDS])
+    lists = texts.where("toxic in (0, 1)").select("toxic", "scale", "text").mapInPandas(_lists, LISTS)
+    each = lists.repartition("share").select("share", "kind", F.inline(F.arrays_zip("high", "low", "documents")))
+    # An expression has one share, so its counts are in one partition already.
+    summed = each.groupBy("share", "high", "low").agg(
+        *[F.sum(F.when(F.col("kind") == kind, F.col("documents")).otherwise(0)).alias(kind) for kind in KINDS]
+    )
     # Apart, the two words of a pair take half the space: Parquet keeps each word once.
     stored = saved(
         summed.select(
-            F.shiftright("number", 32).cast("int").alias("high"), (_second(F.col("number")) - HALF).cast("int").alias("low"),
-            *[(F.col(f"part{c}") + F.col(f"scale{c}")).alias(f"all{c}") for c in (0, 1)], "part0", "part1",
+            "high", "low", *[(F.col(f"part{c}") + F.col(f"scale{c}")).alias(f"all{c}") for c in (0, 1)], "part0", "part1",
         ),
         "expression-counts",
     )
@@ -177,9 +235,6 @@ def _counts(texts: DataFrame) -> DataFrame:
 
 WORD, PAIR, START = "word", "pair", "beginning"
 
-#: Takes the lower half of a number into the range of an integer.
-HALF = 1 << 31
-
 
 def _kind(number: Column) -> Column:
     return F.when(number < 0, START).when(number > 0xFFFFFFFF, PAIR).otherwise(WORD)
@@ -205,33 +260,27 @@ def _ratios(counts: DataFrame, followed: DataFrame, of: str) -> Ratios:
         *[F.sum((F.col(f"c{c}") == n).cast("long")).alias(f"n{n}_{c}") for c in (0, 1) for n in (1, 2, 3, 4)],
         *[F.sum((F.col(f"c{c}") > 0).cast("long")).alias(f"types{c}") for c in (0, 1)],
     ).collect()}
-    found = []
-    for kind, sums in known.items():
-        if sums["total0"] and sums["total1"]:
-            found += _told_apart(counts.where(F.col("kind") == kind), sums, followed, kind)
-    found.sort()
+    firm = [
+        _told_apart(counts.where(F.col("kind") == kind), sums)
+        for kind, sums in known.items() if sums["total0"] and sums["total1"]
+    ]
+    found = sorted(_compared(reduce(DataFrame.unionByName, firm), followed)) if firm else []
     return Ratios(np.array([n for n, _ in found], dtype=np.int64), np.array([r for _, r in found], dtype=np.float64))
 
 
-def _told_apart(counts: DataFrame, sums: dict, followed: DataFrame, kind: str) -> list[tuple[int, float]]:
-    """``(number, ratio)`` of the expressions of one kind that are no ties."""
+def _told_apart(counts: DataFrame, sums: dict) -> DataFrame:
+    """The expressions of one kind that are no ties.
+
+    For each class ``c``: what discounts leave of the count (``kept{c}``), what they take
+    off all counts (``left{c}``), and the sum of counts (``total{c}``).
+    """
     total, seen = sums["total0"] + sums["total1"], F.col("c0") + F.col("c1")
 
     def surprise(c: int) -> Column:
         count = F.col(f"c{c}")
         return F.when(count > 0, count * F.log(count / seen / (sums[f"total{c}"] / total))).otherwise(0.0)
 
-    # Likelihood-ratio test: do the classes share the documents with the expression as expected by chance?
-    firm = counts.where(2 * (surprise(0) + surprise(1)) >= DEVIATIONS**2).withColumn(
-        "word", F.when(F.col("number") > 0, _second(F.col("number")))
-    )
-    firm = firm.join(followed, "word", "left").withColumn("shared", F.coalesce("shared", F.lit(0.0)))
-    if kind == PAIR:
-        first = followed.select(F.col("word").alias("first"), F.col("shared").alias("first_shared"))
-        firm = firm.withColumn("first", _second(F.shiftright("number", 32))).join(first, "first", "left")
-        firm = firm.withColumn("shared", F.col("shared") * F.coalesce("first_shared", F.lit(0.0)))
-
-    def likelihood(c: int) -> Column:
+    def discounted(c: int) -> list[Column]:
         n = [sums[f"n{i}_{c}"] for i in (1, 2, 3, 4)]
         rare = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
         # Discounts for expressions seen once, twice, and more often.
@@ -240,9 +289,27 @@ def _told_apart(counts: DataFrame, sums: dict, followed: DataFrame, kind: str) -
         count = F.col(f"c{c}")
         discount = F.when(count == 1, less[0]).when(count == 2, less[1]).otherwise(less[2])
         # A hundredth of a document keeps what nothing follows from being impossible.
-        return (F.greatest(count - discount, F.lit(0.01)) + left * F.col("shared")) / sums[f"total{c}"]
+        kept = F.greatest(count - discount, F.lit(0.01))
+        return [kept.alias(f"kept{c}"), F.lit(float(left)).alias(f"left{c}"), F.lit(sums[f"total{c}"]).cast("long").alias(f"total{c}")]
+
+    # Likelihood-ratio test: do the classes share the documents with the expression as expected by chance?
+    firm = counts.where(2 * (surprise(0) + surprise(1)) >= DEVIATIONS**2)
+    return firm.select("number", "kind", *discounted(0), *discounted(1))
 
-    return [tuple(row) for row in firm.select("number", F.log(likelihood(1) / likelihood(0))).toLocalIterator()]
+
+def _compared(firm: DataFrame, followed: DataFrame) -> Iterator[tuple[int, float]]:
+    """``(number, ratio)`` of the expressions found by ``_told_apart``."""
+    number, pair = F.col("number"), F.col("kind") == PAIR
+    firm = firm.withColumn("second", F.when(number > 0, _second(number))).withColumn(
+        "first", F.when(pair, _second(F.shiftright("number", 32)))
+    )
+    # All kinds together, so that the words are shuffled once.
+    firm = firm.join(followed.alias("a"), F.col("second") == F.col("a.word"), "left").join(
+        followed.alias("b"), F.col("first") == F.col("b.word"), "left"
+    )
+    shared = F.coalesce("a.shared", F.lit(0.0)) * F.when(pair, F.coalesce("b.shared", F.lit(0.0))).otherwise(1.0)
+    likelihood = [(F.col(f"kept{c}") + F.col(f"left{c}") * shared) / F.col(f"total{c}") for c in (0, 1)]
+    return (tuple(row) for row in firm.select("number", F.log(likelihood[1] / likelihood[0])).toLocalIterator())
 
 
 def _scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -260,9 +327,7 @@ def _scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, per_class: int) -> Model:
     """A model of all labelled documents; up to ``per_class`` a class set its scale."""
     known = labelled(labels, per_class)
-    # Only labelled documents are shuffled, if any.
-    likely = with_likely(docs, "doc_id", known.select("doc_id")).where("likely")
-    counts = _counts(likely.join(known, "doc_id"))
+    counts = _counts(_with_labels(docs, known))
     followed = _followed(counts)
     value = _evidence(_ratios(counts, followed, "part"))("text").alias("value")
     rows = docs.join(F.broadcast(known.where("scale")), "doc_id").select("toxic", value).collect()

@@ -104,3 +104,39 @@ def test_counts_leave_a_task_added_up(monkeypatch):
     sums = pd.concat(parts).groupby("number").sum()
     one, two = toxicity._numbers(["one", "two"])
     assert list(sums.loc[one]) == [20, 20, 10, 10] and list(sums.loc[two]) == [20, 20, 9, 10]
+
+
+def test_counts_take_little_space_between_tasks():
+    rng = random.Random(10)
+    docs = pd.DataFrame(
+        [(i % 2, i % 3 == 0, " ".join(f"w{rng.randrange(5000)}" for _ in range(1000))) for i in range(200)],
+        columns=["toxic", "scale", "text"],
+    )
+    parts = list(toxicity._lists(iter([docs[:90], docs[90:]])))
+    lists = pd.concat(parts)
+    size = sum(len(cell) * cell.itemsize for name in ("high", "low", "documents") for cell in lists[name])
+    each = lists.explode(["high", "low", "documents"]).astype({"high": "int64", "low": "int64", "documents": "int64"})
+    assert len(lists) < len(each) / 20 and size == 12 * len(each)
+    # An expression has one share, and its counts are those added up before.
+    assert (each.groupby(["high", "low"])["share"].nunique() == 1).all()
+    each["number"] = each["high"] * 2**32 + each["low"] + toxicity.HALF
+    found = each.pivot_table(index="number", columns="kind", values="documents", aggfunc="sum", fill_value=0)
+    tallies = pd.concat(toxicity._tallies(iter([docs]))).groupby("number").sum()
+    assert (found[list(toxicity.KINDS)] == tallies[list(toxicity.KINDS)]).all(axis=None) and len(found) == len(tallies)
+
+
+def test_texts_stay_in_place_while_labels_are_joined(spark, tables, monkeypatch):
+    docs, labels = tables
+    known = toxicity.labelled(labels, 100)
+    docs = docs.select("doc_id", "text").unionByName(docs.select("doc_id", "text").where("doc_id < 9"))
+    columns = ["doc_id", "text", "toxic", "scale"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = toxicity._with_labels(docs, known)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(found.select(columns).collect())
+        monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 10)
+        assert rows == sorted(toxicity._with_labels(docs, known).select(columns).collect()) and len(rows) > 800
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
