@@ -18,8 +18,9 @@ beginnings of words by negative numbers.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain, pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -42,6 +43,9 @@ BEGINNING = 5
 #: At most one in so many labelled documents sets the scale of scores.
 CALIBRATION = 4
 
+#: Letters of texts whose words are numbered together; a longer text is numbered alone.
+LETTERS = 1 << 17
+
 #: Expressions of documents that a task holds before it hands their counts on.
 HELD_EXPRESSIONS = 2_000_000
 
@@ -74,7 +78,11 @@ class Ratios(NamedTuple):
         """The ratio of each number; NaN for ties."""
         if not len(self.numbers):
             return np.full(len(wanted), np.nan)
-        places = np.minimum(np.searchsorted(self.numbers, wanted), len(self.numbers) - 1)
+        # Looked up in order, neighbours are found close to each other.
+        order = np.argsort(wanted)
+        places = np.empty(len(wanted), dtype=np.int64)
+        places[order] = np.searchsorted(self.numbers, wanted[order])
+        places = np.minimum(places, len(self.numbers) - 1)
         return np.where(self.numbers[places] == wanted, self.values[places], np.nan)
 
 
@@ -91,32 +99,74 @@ def _numbers(words: list[str]) -> np.ndarray:
     return (numbers >> 1) + 1
 
 
-def expressions(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of a text's words, of its pairs of neighbours, and of each word's beginning.
+class Expressions(NamedTuple):
+    """The expressions of several texts, one after the other; ``ends`` tells after how many words each text ends.
 
-    A word that is no longer than a beginning has its own number there.
+    For each word its number, that of the pair with the word before it (0 for a text's
+    first word), and that of its beginning. A word that is no longer than a beginning has
+    its own number there.
     """
-    found = WORDS.findall(text.lower())
-    words = _numbers(found)
-    longer = np.fromiter((len(w) > BEGINNING for w in found), dtype=bool, count=len(found))
-    return words, (words[:-1] << 32) | words[1:], np.where(longer, -_numbers([w[:BEGINNING] for w in found]), words)
 
+    ends: list[int]
+    words: np.ndarray
+    pairs: np.ndarray
+    beginnings: np.ndarray
+
+
+def _grouped(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of up to ``LETTERS`` letters."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > LETTERS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
 
-def evidence(text: str, ratios: Ratios) -> float:
-    """Toxic less ordinary log-likelihood for a hundred words of the text."""
-    words, pairs, beginnings = expressions(text)
-    alone = ratios.of(words)
-    total = np.nan_to_num(np.where(np.isnan(alone), ratios.of(beginnings), alone))
-    # A pair's ratio less that of its first word is the second word's, given the first.
-    given = ratios.of(pairs) - total[:-1]
-    total[1:] = np.where(np.isnan(given), total[1:], given)
-    return float(100 * total.sum() / (len(words) + 1))
+
+def expressions(texts: Iterable[str]) -> Iterator[Expressions]:
+    """The expressions of all texts, a group of texts at a time.
+
+    Most words of a group are repeats, so each different one is numbered once.
+    """
+    for group in _grouped(texts):
+        found = [WORDS.findall(text.lower()) for text in group]
+        ends = np.cumsum([len(words) for words in found]).tolist()
+        places, different = pd.factorize(np.fromiter(chain.from_iterable(found), dtype=object, count=ends[-1]))
+        numbers = _numbers(different)
+        longer = np.fromiter((len(w) > BEGINNING for w in different), dtype=bool, count=len(different))
+        beginnings = np.where(longer, -_numbers([w[:BEGINNING] for w in different]), numbers)
+        words, pairs = numbers[places], np.zeros(len(places), dtype=np.int64)
+        pairs[1:] = (words[:-1] << 32) | words[1:]
+        pairs[[start for start, end in pairwise([0, *ends]) if start < end]] = 0
+        yield Expressions(ends, words, pairs, beginnings[places])
+
+
+def different_expressions(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """For each text the numbers of its expressions, each once."""
+    for ends, words, pairs, beginnings in expressions(texts):
+        for start, end in pairwise([0, *ends]):
+            yield np.unique(np.concatenate([words[start:end], pairs[start + 1 : end], beginnings[start:end]]))
+
+
+def evidence(texts: Iterable[str], ratios: Ratios) -> Iterator[float]:
+    """Toxic less ordinary log-likelihood for a hundred words of each text."""
+    for ends, words, pairs, beginnings in expressions(texts):
+        alone = ratios.of(words)
+        total = np.nan_to_num(np.where(np.isnan(alone), ratios.of(beginnings), alone))
+        # A pair's ratio less that of its first word is the second word's, given the first.
+        given = ratios.of(pairs) - np.roll(total, 1)
+        total = np.where(np.isnan(given), total, given)
+        for start, end in pairwise([0, *ends]):
+            yield float(100 * total[start:end].sum() / (end - start + 1))
 
 
 def _evidence(ratios: Ratios):
     @F.pandas_udf("double")
     def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series([evidence(t, ratios) for t in texts], dtype="float64")
+        return pd.Series([*evidence(texts, ratios)], dtype="float64")
 
     return of_texts
 
@@ -141,8 +191,7 @@ def _tallies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame(columns, copy=False)
 
     for batch in batches:
-        for toxic, scale, text in zip(batch["toxic"], batch["scale"], batch["text"]):
-            found = np.unique(np.concatenate(expressions(text)))
+        for toxic, scale, found in zip(batch["toxic"], batch["scale"], different_expressions(batch["text"])):
             held[int(toxic) + 2 * int(scale)].append(found)
             size += len(found)
             if size >= HELD_EXPRESSIONS:

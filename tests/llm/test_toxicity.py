@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -95,6 +96,31 @@ def test_rare_forms_count_by_their_beginning(spark):
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in rows) / len(rows) > 0.95
 
 
+def test_words_are_numbered_once_for_many_texts(monkeypatch):
+    numbered = []
+    numbers = toxicity._numbers
+    monkeypatch.setattr(toxicity, "_numbers", lambda words: numbered.extend(words) or numbers(words))
+    list(toxicity.different_expressions(["one two three"] * 500))
+    assert sorted(numbered) == ["one", "one", "three", "three", "two", "two"]  # words and their beginnings
+
+
+@pytest.mark.parametrize("letters", [1, 40, 1 << 17])
+def test_texts_do_not_mix(monkeypatch, letters):
+    monkeypatch.setattr(toxicity, "LETTERS", letters)
+    texts = ["", "Two words", "", "_", "one", "one one", "longerword longerwords, nan None", "\ud800x İ ß", "two", ""]
+    number = lambda word: int(toxicity._numbers([word])[0])
+    wanted = []
+    for text in texts:
+        words = toxicity.WORDS.findall(text.lower())
+        starts = [-number(w[:5]) if len(w) > 5 else number(w) for w in words]
+        pairs = [(number(a) << 32) + number(b) for a, b in zip(words, words[1:])]
+        wanted.append(sorted({*map(number, words), *starts, *pairs}))
+    assert [found.tolist() for found in toxicity.different_expressions(texts)] == wanted
+    # "one" tells 1, "one one" 3: the second word 2 more, given the first.
+    ratios = toxicity.Ratios(np.array([number("one"), (number("one") << 32) + number("one")]), np.array([1.0, 3.0]))
+    assert list(toxicity.evidence(texts, ratios)) == [0, 0, 0, 0, 50, 100, 0, 0, 0, 0]
+
+
 def test_counts_leave_a_task_added_up(monkeypatch):
     monkeypatch.setattr(toxicity, "HELD_EXPRESSIONS", 20)
     # Two words and one pair a text; the same word twice counts once.
