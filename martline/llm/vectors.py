@@ -47,18 +47,24 @@ def meet(
     """``answer(segment, block)`` for every segment of ``vectors`` and block of ``queries``.
 
     ``vectors`` has a column ``segment``; each segment has to fit into a task.
-    Queries are dealt into blocks by their ``id``. Either table may be empty.
+    Queries are dealt into blocks by their ``id``. Either table may be empty. Each
+    segment and block have a task of their own; only beyond ``TASKS`` pairs of them does a
+    task take several, all as many as the others or one more.
     """
     last, asked = vectors.agg(F.max("segment")).first()[0], queries.count()
     segments, blocks = (0 if last is None else last + 1), -(-asked // BLOCK)
     if not segments or not blocks:
         return vectors.sparkSession.createDataFrame([], schema)
-    keys, tasks = ("segment", "block"), min(TASKS, 4 * segments * blocks)
+    tasks = min(TASKS, segments * blocks)
+    task = F.pmod(F.col("segment").cast("long") * blocks + F.col("block"), F.lit(tasks)).cast("int")
     left = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
         "segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1)))
     )
 
-    return left.repartition(tasks, *keys).groupBy(*keys).cogroup(
-        right.repartition(tasks, *keys).groupBy(*keys)
-    ).applyInArrow(answer, schema)
+    # Dealt by a hash of their keys, some pairs would share a task while other tasks have none.
+    left, right = [
+        side.withColumn("task", task).repartitionById(tasks, F.col("task")).groupBy("task", "segment", "block")
+        for side in (left, right)
+    ]
+    return left.cogroup(right).applyInArrow(answer, schema)

@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from martline.llm import vectors as searches
 from martline.llm.hard_negatives import mine, tiles
 from martline.llm.nearest import InvertedFiles, find_nearest
 
@@ -69,6 +72,21 @@ def test_recall_without_any_structure_in_the_vectors(spark, lengths):
     assert len(found) == 1000 and len(hits & wanted) >= 900
 
 
+@pytest.mark.parametrize("most", [20_000, 5])
+def test_segments_and_blocks_are_spread_evenly(spark, monkeypatch, most):
+    monkeypatch.setattr(searches, "BLOCK", 100)
+    monkeypatch.setattr(searches, "TASKS", most)
+    table = spark.range(700).select("id", (F.col("id") % 7).cast("int").alias("segment"))
+
+    def sizes(segment, block):
+        return pa.table({"task": [TaskContext.get().partitionId()], "rows": [segment.num_rows], "asked": [block.num_rows]})
+
+    found = searches.meet(table, spark.range(250), sizes, "task long, rows long, asked long").collect()
+    assert len(found) == 7 * 3 and {r.rows for r in found} == {100} and sum(r.asked for r in found) == 7 * 250
+    pairs = np.bincount([r.task for r in found])
+    assert len(pairs) == min(most, 21) and max(pairs) - min(pairs) <= 1
+
+
 def test_footrule_equals_its_definition():
     orders = np.array([RNG.permutation(12)[:5] for _ in range(200)])
     files = InvertedFiles(orders, 12)
